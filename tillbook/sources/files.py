@@ -1,0 +1,89 @@
+"""Small file operations on any file system Spark can reach."""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The session's Hadoop file systems, addressed by path strings."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _locate(self, path: str):
+        location = self._path(path)
+        return location.getFileSystem(self._configuration), location
+
+    def exists(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.exists(location)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, in name order."""
+        system, location = self._locate(pattern)
+        return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a new, uniquely named folder that is removed when the application ends."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return path
+
+    def move(self, source: str, target: str) -> None:
+        system, location = self._locate(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path(source), location):
+            raise OSError(f"could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        system, location = self._locate(path)
+        stream = system.open(location)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that readers see either whole or not at all."""
+        draft = _hidden_sibling(path, "draft")
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self._swap(draft, path)
+
+    def publish(self, path: str, write: Callable[[str], None]) -> None:
+        """Put what ``write`` produces at ``path``, in place of anything that is there.
+
+        Spark's overwrite mode deletes before it writes, so a failed rerun would lose the last
+        good output. Here the old output stays in place until the new one is whole, and is then
+        kept beside it under a name that readers skip.
+        """
+        if not self.exists(path):
+            write(path)
+            return
+        draft = _hidden_sibling(path, "draft")
+        write(draft)
+        self._swap(draft, path)
+
+    def _swap(self, draft: str, path: str) -> None:
+        if self.exists(path):
+            self.move(path, _hidden_sibling(path, "previous"))
+        self.move(draft, path)
+
+
+def _hidden_sibling(path: str, role: str) -> str:
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}.{role}-{name}-{uuid.uuid4().hex[:12]}"

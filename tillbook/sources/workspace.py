@@ -1,0 +1,47 @@
+"""Where jobs keep intermediate tables and write their results."""
+
+import tempfile
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.sources.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder all executors can reach. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage that lasts until the application ends."""
+    return Files(spark).make_temporary_folder(shared_folder(spark), "tillbook")
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder a caller chose for a job's results, or else a scratch folder."""
+    return chosen or scratch_folder(spark)
+
+
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as a Parquet dataset, superseding an earlier one, and return them as stored."""
+    spark = rows.sparkSession
+    Files(spark).publish(path, rows.write.partitionBy(*partition_by).parquet)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several uses, by way of a table on shared storage.
+
+    Unlike a cache, the table outlives lost executors and cuts the lineage. It also gives Spark
+    the rows' true size for choosing joins, and lets each use read only its own columns.
+    """
+    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
