@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import period_length, period_start
+from tillbook.operators.unions import one_row
 
 PERIOD = "period_start"
 
@@ -17,7 +18,7 @@ PERIOD = "period_start"
 def all_periods(spark: SparkSession, grain: str, first: date, last: date) -> DataFrame:
     """One row per period from the one that holds ``first`` to the one that holds ``last``."""
     starts = F.sequence(period_start(F.lit(first), grain), F.lit(last), period_length(grain))
-    return spark.range(0, 1, numPartitions=1).select(F.explode(starts).alias(PERIOD))
+    return one_row(spark).select(F.explode(starts).alias(PERIOD))
 
 
 def fill_periods(

@@ -1,0 +1,16 @@
+"""Stacking DataFrames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, from which to generate labels or dates that must always show."""
+    return spark.range(0, 1, numPartitions=1).drop("id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import CLV_TIERS
 from tillbook.functions.money import growth_pct, or_zero, pct_or_zero, ratio_or_zero
 from tillbook.operators.top import top_rows
+from tillbook.operators.unions import one_row, union_all
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.report.choices import ALL, MONTH, TOTAL, Choices
 from tillbook.report.measures import AVG_CLV, TOP_CUSTOMER_CLV
@@ -157,10 +158,8 @@ def customer_page(model: ReportModel, slicers: Slicers = EVERYTHING) -> DataFram
         return customers.withColumn("tier_slicer", F.explode(F.array("clv_tier", F.lit(ALL))))
 
     tiers = F.explode(F.lit([*CLV_TIERS, ALL])).alias("tier_slicer")
-    every_choice = selected.sparkSession.range(0, 1, numPartitions=1).select(tiers)
     values = (
-        per_choice(selected)
-        .unionByName(every_choice, allowMissingColumns=True)
+        union_all([per_choice(selected), one_row(selected.sparkSession).select(tiers)])
         .groupBy(*choice, F.lit(TOTAL).alias("label"))
         .agg(AVG_CLV.column(), TOP_CUSTOMER_CLV.column().alias("top_clv"))
     )
@@ -177,13 +176,13 @@ def customer_page(model: ReportModel, slicers: Slicers = EVERYTHING) -> DataFram
     cards = Visual("cards", everything, _columns("avg_clv", "top_clv"))
     counts = Visual("rfm_segment", everything, {"customers": F.col("count")})
     top_list = Visual("top_customers", everything, _columns("clv_estimate"))
-    return (
-        lay_out(values, choice, [cards])
-        .unionByName(lay_out(segments, choice, [counts]))
-        .unionByName(buyer_breakdowns(per_choice(buyers), choice, ["age_group", "segment"]))
-        .unionByName(lay_out(best, [*choice, "customer_id"], [top_list]), allowMissingColumns=True)
-        .select(*choice, "visual", "label", "customer_id", "measure", "value")
-    )
+    visuals = [
+        lay_out(values, choice, [cards]),
+        lay_out(segments, choice, [counts]),
+        lay_out(best, [*choice, "customer_id"], [top_list]),
+        buyer_breakdowns(per_choice(buyers), choice, ["age_group", "segment"]),
+    ]
+    return union_all(visuals).select(*choice, "visual", "label", "customer_id", "measure", "value")
 
 
 def _store_page(page: DataFrame, name: str, output: str | None) -> DataFrame:

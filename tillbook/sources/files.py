@@ -2,10 +2,18 @@
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder made by this application. It is the only kind of path the library removes."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 class Files:
     """The session's Hadoop file systems, addressed by path strings."""
 
@@ -27,17 +35,24 @@ class Files:
         system, location = self._locate(pattern)
         return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
-    def make_folder(self, path: str) -> None:
+    def make_folder(self, path: str) -> str:
+        """Make a folder if it is missing, and return its full address."""
         system, location = self._locate(path)
         system.mkdirs(location)
+        return system.makeQualified(location).toString()
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new, uniquely named folder that is removed when the application ends."""
+    def make_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
+        """Make a new, uniquely named folder that lasts at most until the application ends."""
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return path
+
+        def remove() -> None:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+        return TemporaryFolder(path, remove)
 
     def move(self, source: str, target: str) -> None:
         system, location = self._locate(target)

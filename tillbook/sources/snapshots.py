@@ -6,6 +6,7 @@ from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.sources.files import Files
 
@@ -78,13 +79,20 @@ class SnapshotFolder:
     def file_name(mart: str, run_date: date) -> str:
         return f"{mart}_{run_date:%Y%m%d}.csv"
 
+    def write(self, marts: Marts, run_date: date) -> None:
+        """Write a complete snapshot: :meth:`begin`, four exports and :meth:`complete`."""
+        self.begin(run_date)
+        for mart, rows in marts._asdict().items():
+            self.export(mart, rows, run_date)
+        self.complete(run_date, report={})
+
     def begin(self, run_date: date) -> None:
         """Withdraw the date from readers while its exports are being replaced."""
         self._write_status(run_date, {"complete": False})
 
     def export(self, mart: str, rows: DataFrame, run_date: date) -> None:
         """Write one mart in place of any earlier export of the same date."""
-        header = self.spark.createDataFrame([], SNAPSHOT_SCHEMAS[mart]).columns
+        header = StructType.fromDDL(SNAPSHOT_SCHEMAS[mart]).names
         writer = rows.select(*header).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
         Files(self.spark).publish(f"{self.path}/{self.file_name(mart, run_date)}", writer.csv)
 

@@ -1,14 +1,18 @@
 """Where jobs keep intermediate tables and write their results."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import Files
+from tillbook.sources.files import Files, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a one-machine session may leave it unset."""
@@ -23,7 +27,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that lasts until the application ends."""
-    return Files(spark).make_temporary_folder(shared_folder(spark), "tillbook")
+    folder = Files(spark).make_temporary_folder(shared_folder(spark), "tillbook")
+    _short_lived.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as a stream must per batch."""
+    made: list[TemporaryFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
