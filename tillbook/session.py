@@ -8,20 +8,24 @@ from pyspark.sql import SparkSession
 # Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
 ALWAYS_SPLIT_HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_SESSION_SETTINGS = {
+    **ALWAYS_SPLIT_HOT_JOIN_KEYS,
+    # Join by hashing instead of sorting wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A job has one session and no one at a prompt, so these two only slow down planning.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     app_name: str = "tillbook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` unset to take it from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **ALWAYS_SPLIT_HOT_JOIN_KEYS,
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
