@@ -21,7 +21,7 @@ from tillbook.schemas import (
 AWKWARD_TEXT = [
     *("a, b", 'say "hi"', '"', '""', "back\\slash", "ends in \\", '\\"', "#hash", "null", "\\N"),
     *("two\nlines", "two\r\nlines", "carriage\rreturn", "\n", "ends in\r"),
-    *("  padded  ", "\ttabbed", " ", "no-break ", "Zoë 🌿", "ｚ", "名前", "﻿mark"),
+    *("  padded  ", "\ttabbed", " ", "no-break\u00a0", "Zoë 🌿", "ｚ", "名前", "\ufeffmark"),
 ]
 
 _DAYS = [
@@ -29,12 +29,15 @@ _DAYS = [
     *(date(2024, 2, 28), date(2024, 2, 29), date(2024, 6, 30), date(2024, 7, 1)),
     *(date(2024, 11, 30), date(2024, 12, 1), date(2024, 12, 31), date(2025, 1, 5)),
 ]
-_GENDERS = ["Male", "Female", "Female", "Other", " male", "FEMALE ", "", None]
+_GENDERS = ["Male", "Female", "Female", "Other", " male", "FEMALE\u00a0", "", None]
 _SEGMENTS = ["Consumer", "Corporate", "Corporate", "Home Office", "\tCORPORATE", "vip", None]
 _REGIONS = ["Coast", "Highlands", "Highlands", " hIGHLANDS ", "mid-lakes", "All", " ", "", None]
 _SHIP_MODES = ["Standard Class", "Standard Class", "Same Day", "same day", "", None]
 _CATEGORIES = ["Apparel", "Gadgets", "Pantry", "apparel ", "toys & games", "*", "", None]
 _SUB_CATEGORIES = ["t-shirts", "4k tv", "men's wear", "CAFÉ ROASTS", "T-Shirts", "", None]
+_PRICES = [None, "-5", "-0.01", "0", "0.01", *["10.05"] * 6, "20", "999.99"]
+_DISCOUNTS = [None, "-0.05", *["0"] * 6, "0.1", "0.1", "0.5", "0.99", "1", "5"]
+_DELAYS = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=6)]
 
 _CUSTOMER_IDS = [-3, 0, *range(1, 58), 2**53 + 1]
 _PRODUCT_IDS = [*(f"P{n}" for n in range(300)), "p1", "P1 ", "", "ｚ", "🌿", "P" * 21]
@@ -123,15 +126,17 @@ def _items(rng: random.Random) -> list[dict]:
             "order_id": rng.choice([*_ORDER_IDS[5:], None, "unknown", "N1", "N2"]),
             "product_id": rng.choice(["P0", *rng.choices(popular, k=2)]),
             "quantity": rng.choice([None, -1, 0, *[1] * 6, 2, 2, 3, 3, 7, 100_000]),
-            "unit_price": rng.choice([None, "-5", "-0.01", "0", "0.01", *["10.05"] * 6, "20", "999.99"]),
-            "discount": rng.choice([None, "-0.05", *["0"] * 6, "0.1", "0.1", "0.5", "0.99", "1", "5"]),
+            "unit_price": rng.choice(_PRICES),
+            "discount": rng.choice(_DISCOUNTS),
         }
         for _ in range(900)
     ]
     plain = {"quantity": 1, "unit_price": "20", "discount": "0"}
     lines += [{"order_id": _HUGE_ORDER, "product_id": product, **plain} for product in _PRODUCT_IDS]
-    lines += [{"order_id": f"O{o}", "product_id": f"P{p}", **plain} for o in range(9, 17) for p in range(5)]
-    lines.append({**plain, "order_id": _HUGE_ORDER, "product_id": "P9", "unit_price": "99999999.99"})
+    for order in _ORDER_IDS[9:17]:
+        lines += [{"order_id": order, "product_id": f"P{n}", **plain} for n in range(5)]
+    dearest = {**plain, "unit_price": "99999999.99"}
+    lines.append({"order_id": _HUGE_ORDER, "product_id": "P9", **dearest})
     lines += rng.choices(lines, k=60)
     return [{**line, "item_id": 3 * number - 10} for number, line in enumerate(lines)]
 
@@ -142,7 +147,7 @@ def _returns(rng: random.Random) -> list[dict]:
             "return_id": number,
             "order_id": rng.choice([*_ORDER_IDS[::3], *["O9"] * 20, None, "unknown"]),
             "return_date": rng.choice(_DAYS),
-            "reason": rng.choice([None, "", " ", "Too small", " TOO SMALL\n", "why " * 900]),
+            "reason": rng.choice([None, "", "\u2003", "Too small", " TOO SMALL\n", "why " * 900]),
         }
         for number in range(90)
     ]
@@ -150,7 +155,7 @@ def _returns(rng: random.Random) -> list[dict]:
 
 def _updates(rng: random.Random) -> list[dict]:
     start, few_states = datetime(2025, 1, 11, tzinfo=UTC), [_order(rng) for _ in range(3)] + [{}]
-    delays = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=6)]
+    recent_orders = [*_ORDER_IDS[-30:], "N1", "N2"]
     changes = []
     for update_id in range(240):
         changed_at = start + timedelta(minutes=30 * rng.randrange(40))
@@ -158,10 +163,10 @@ def _updates(rng: random.Random) -> list[dict]:
         changes.append(
             {
                 "update_id": update_id,
-                "order_id": rng.choice([_STUCK_ORDER, *rng.choices([*_ORDER_IDS[-30:], "N1", "N2"], k=2)]),
+                "order_id": rng.choice([_STUCK_ORDER, *rng.choices(recent_orders, k=2)]),
                 "change_type": change_type,
                 "changed_at": changed_at,
-                "received_at": changed_at + rng.choice(delays),
+                "received_at": changed_at + rng.choice(_DELAYS),
                 **({} if change_type == "delete" else rng.choice(few_states)),
             }
         )
@@ -182,7 +187,7 @@ def _forms(rng: random.Random) -> list[dict]:
         + ["0000-01-01", "1582-10-10", "9999-12-31", "2025-13-01", "2025-01-15\n", "2025"],
     }
     forms = [{**valid, name: value} for name, options in variations.items() for value in options]
-    numbered = [{**form, "intake_id": 2 * number} for number, form in enumerate([valid, valid, *forms])]
+    numbered = [{**form, "intake_id": 2 * n} for n, form in enumerate([valid, valid, *forms])]
     return numbered + rng.choices(numbered, k=8)
 
 
@@ -191,9 +196,9 @@ def _text_lines(rng: random.Random) -> list[dict]:
         *(None, "", ",,", ",,,", ",,,,", ",,,,,", "O1;P1;1;10", "x," * 5000),
         "order_id,product_id,quantity,unit_price,discount",
         *("O1,P1,1,10", "O1,P1,1,10,", "O1,P1,1,10,0.1", "O1,P1,-2,-0.50,-0.05", "O1,P1,,,"),
-        *("O1,P1,1.0,10", "O1,P1,1,10.", "O1,P1,1,.5", "O1,P1,1,1.234", "O1,P1,1,1e3", "O1,P1,1,10\n"),
+        *("O1,P1,1.0,10", "O1,P1,1,10.", "O1,P1,1,.5", "O1,P1,1,1.234", "O1,P1,1,1e3"),
         *("O1,P1,2147483648,1", "O1,P1,1,99999999.99,99.99", "O1,P1,1,100000000", "O1,P1,1,1,100"),
-        *("O1,P1,1," + "0" * 60 + "1.5", "O1,P1,1," + "9" * 60, "O1,P1,-0,-0.00"),
+        *("O1,P1,1," + "0" * 60 + "1.5", "O1,P1,1," + "9" * 60, "O1,P1,-0,-0.00", "O1,P1,1,10\n"),
         *("unknown,unknown,1,10", "unknown,P1,x,10", " O1,P1,1,10", "O1,P1  ,1,10", "O1 ,p1,1,10"),
     ]
     numbered = [{"intake_id": 100 - number, "line": line} for number, line in enumerate(lines)]

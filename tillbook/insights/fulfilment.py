@@ -56,7 +56,8 @@ def returns_by_product(fact: DataFrame) -> DataFrame:
 
 def returns_by_reason(fact: DataFrame, returns: DataFrame) -> DataFrame:
     """Returned orders per reason, ignoring its case and padding. An order's first return counts."""
-    first_returns = top_rows(returns, 1, ["order_id"], [F.asc_nulls_last("return_date"), "return_id"])
+    earliest_first = [F.asc_nulls_last("return_date"), "return_id"]
+    first_returns = top_rows(returns, 1, ["order_id"], earliest_first)
     return (
         fact.where(F.col("is_returned") == 1)
         .groupBy("order_id", "order_date")

@@ -14,14 +14,14 @@ OUTCOMES = ["no_order", "no_customer", "no_product", "duplicate", "invalid", KEP
 
 
 def with_outcome(lines: DataFrame, shop: Shop) -> DataFrame:
-    """Add each distinct line's ``outcome``: ``kept``, or the first reason the clean fact lacks it."""
+    """Add each distinct line's ``outcome``: ``kept``, or the first reason for dropping it."""
     orders = with_match_flag(shop.orders, shop.customers, "customer_id", "has_customer")
     outcome = (
         F.when(F.col("has_customer").isNull(), "no_order")
         .when(~F.col("has_customer"), "no_customer")
         .when(~F.col("has_product"), "no_product")
-        .when(~is_valid_line(to_money(net_amount())), "invalid")
-        .otherwise(KEPT)
+        .when(is_valid_line(to_money(net_amount())), KEPT)
+        .otherwise("invalid")
     )
     return (
         with_match_flag(lines, shop.products, "product_id", "has_product")

@@ -53,7 +53,10 @@ def segment_moves(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def rfm_quarterly_history(
-    spark: SparkSession, source: str, output: str | None = None, dates: Sequence[date] = QUARTER_ENDS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    dates: Sequence[date] = QUARTER_ENDS,
 ) -> DataFrame:
     """Store every buyer's scores at each quarter end. Snapshots of other dates are left alone."""
     scored = segments_at(read_shop(spark, source), dates)

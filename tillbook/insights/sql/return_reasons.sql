@@ -1,6 +1,7 @@
 -- uses: clean_sales_fact
 SELECT
-    nullif(lower(regexp_replace(reason, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), '') AS reason,
+    nullif(lower(regexp_replace(reason, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')), '')
+        AS reason,
     count(*) AS returned_orders,
     sum(revenue) AS returned_revenue,
     avg(return_date - order_date) AS avg_days_to_return

@@ -33,6 +33,11 @@ scored AS (
 SELECT
     *,
     r_score + f_score + m_score AS rfm_score,
-    ['Lost Customers', 'At Risk', 'Potential Loyalists', 'Loyal Customers', 'Champions', 'Champions']
-        [rfm_score // 2] AS rfm_segment
+    CASE
+        WHEN rfm_score IN (10, 11, 12) THEN 'Champions'
+        WHEN rfm_score IN (8, 9) THEN 'Loyal Customers'
+        WHEN rfm_score IN (6, 7) THEN 'Potential Loyalists'
+        WHEN rfm_score IN (4, 5) THEN 'At Risk'
+        WHEN rfm_score = 3 THEN 'Lost Customers'
+    END AS rfm_segment
 FROM scored

@@ -54,7 +54,8 @@ def restate_fact(table: PartitionedTable, shop: Shop, changes: DataFrame) -> Dat
     new = stage(monthly_raw_fact(shop._replace(orders=orders, items=items)))
 
     # One column of the whole table tells which months have to be read in full.
-    held_in = table.partitions_of(table.read().join(latest, "order_id", "left_semi"))
+    stored_orders = table.read().select(MONTH, "order_id").distinct()
+    held_in = table.partitions_of(stored_orders.join(latest, "order_id", "left_semi"))
     old = table.read(held_in).join(latest, "order_id", "left_semi")
     affected = stage(_unequal_rows(old, new).select(MONTH, "order_id").distinct())
 

@@ -7,18 +7,9 @@ from tillbook.functions.text import empty_as_null, parse_strictly
 from tillbook.operators.constraints import Rule, broken_rules, value_rules, with_generated_ids
 from tillbook.operators.joins import with_match_flag
 from tillbook.operators.unions import union_all
-from tillbook.schemas import (
-    CUSTOMER_INTAKE,
-    CUSTOMERS,
-    ITEM_INTAKE,
-    ITEMS,
-    ORDERS,
-    PRODUCTS,
-    Field,
-    Table,
-)
+from tillbook.schemas import CUSTOMER_INTAKE, CUSTOMERS, ITEM_INTAKE, ITEMS, Field, Table
 from tillbook.sources.stored import AppendTable
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_shop, read_table
 from tillbook.sources.workspace import output_folder, stage
 
 
@@ -67,11 +58,12 @@ def _typed_values(table: Table) -> Column:
 
 
 def _type_rules(table: Table) -> list[Rule]:
-    return [
-        Rule(f.name, "type", F.col(f.name).isNotNull() & parse_strictly(F.col(f.name), f.type).isNull())
-        for f in table.fields[1:]
-        if f.type != "string"
-    ]
+    def must_parse(field: Field) -> Rule:
+        text = F.col(field.name)
+        unreadable = text.isNotNull() & parse_strictly(text, field.type).isNull()
+        return Rule(field.name, "type", unreadable)
+
+    return [must_parse(field) for field in table.fields[1:] if field.type != "string"]
 
 
 def check_forms(forms: DataFrame) -> DataFrame:
@@ -105,7 +97,8 @@ def check_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
         .when(F.col("order_id").isNotNull() & ~F.col("has_order"), "unknown_order")
         .when(F.col("product_id").isNotNull() & ~F.col("has_product"), "unknown_product")
     )
-    return parsed.select(*lines.columns, _typed_values(ITEMS).alias("typed"), reason.alias("reason"))
+    typed = _typed_values(ITEMS)
+    return parsed.select(*lines.columns, typed.alias("typed"), reason.alias("reason"))
 
 
 def customer_intake_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -119,9 +112,9 @@ def customer_intake_load(spark: SparkSession, source: str, output: str | None =
 def item_intake_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn valid text lines into order lines with new ids, and return every line's fate."""
     intake = Intake(spark, output_folder(spark, output), ITEMS, ITEM_INTAKE)
-    intake.start_from(read_table(spark, source, ITEMS))
-    lines, orders, products = (read_table(spark, source, t) for t in (ITEM_INTAKE, ORDERS, PRODUCTS))
-    intake.load(check_lines(lines, orders, products))
+    shop = read_shop(spark, source)
+    intake.start_from(shop.items)
+    intake.load(check_lines(read_table(spark, source, ITEM_INTAKE), shop.orders, shop.products))
 
     loaded = intake.appended().select("intake_id", F.lit("loaded").alias("status"), *ITEMS.columns)
     refused = intake.quarantine.read().select("intake_id", F.col("reason").alias("status"))

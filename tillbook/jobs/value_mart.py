@@ -67,9 +67,8 @@ def changed_customers(old: DataFrame, new: DataFrame) -> DataFrame:
     figures = ["total_orders", "total_revenue", "clv_estimate"]
 
     def side(mart: DataFrame, name: str) -> DataFrame:
-        return mart.select(
-            "customer_id", F.struct(*figures).alias(name), F.col("clv_tier").alias(f"{name}_clv_tier")
-        )
+        tier = F.col("clv_tier").alias(f"{name}_clv_tier")
+        return mart.select("customer_id", F.struct(*figures).alias(name), tier)
 
     change = (
         F.when(F.col("old").isNull(), "added")
@@ -77,7 +76,7 @@ def changed_customers(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("old") != F.col("new"), "changed")
         .when(F.col("old_clv_tier") != F.col("new_clv_tier"), "tier_only")
     )
-    values = [F.col(f"{age}.{name}").alias(f"{age}_{name}") for name in figures for age in ("old", "new")]
+    values = [F.col(age)[name].alias(f"{age}_{name}") for name in figures for age in ("old", "new")]
     return (
         side(old, "old")
         .join(side(new, "new"), "customer_id", "full")

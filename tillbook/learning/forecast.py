@@ -70,6 +70,7 @@ def _day_factors(history: DataFrame, horizon: Horizon) -> DataFrame:
     days = all_periods(history.sparkSession, "day", horizon.history_start, horizon.last_day)
 
     timeline = Window.orderBy(day)
+    week_mean = F.avg("total").over(timeline.rowsBetween(-3, 3))
     is_anniversary = F.date_format(day, "MM-dd") == f"{horizon.first_day:%m-%d}"
     level_then = F.when(is_anniversary, F.avg("total").over(timeline.rowsBetween(-LEVEL_DAYS, -1)))
 
@@ -84,7 +85,7 @@ def _day_factors(history: DataFrame, horizon: Horizon) -> DataFrame:
         days.toDF("day")
         .join(totals, "day", "left")
         .withColumn("total", F.when(known, or_zero("total")))
-        .withColumns({"week_mean": F.avg("total").over(timeline.rowsBetween(-3, 3)), "level": level_then})
+        .withColumns({"week_mean": week_mean, "level": level_then})
         .withColumn("level", F.nullif(F.last("level", ignorenulls=True).over(timeline), F.lit(0.0)))
         .select(day, (season * weekday).alias("factor"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_sum, or_zero
 from tillbook.learning.quality import amount_quality, probability_quality, report_quality
 from tillbook.learning.regression import predict, train
+from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import read_report_fact
 from tillbook.schemas import SEGMENTS
 from tillbook.sources.workspace import output_folder, stage, store
@@ -84,7 +85,7 @@ def _usual_orders() -> Column:
 def _known_outcomes(orders: DataFrame, cut_off: date) -> DataFrame:
     """Training rows: the latest finished half year, and the same season as the one to predict."""
     known = orders.where(F.col("order_date") <= cut_off)
-    return customers_at(known, cut_off, HORIZON_MONTHS).unionByName(customers_at(known, cut_off, 12))
+    return union_all(customers_at(known, cut_off, months) for months in (HORIZON_MONTHS, 12))
 
 
 def score_churn(fact: DataFrame, model_path: str, cut_off: date = CUT_OFF) -> DataFrame:

@@ -24,7 +24,8 @@ def probability_quality(scored: DataFrame, outcome: str, probability: str) -> Da
     """How well probabilities of a 0/1 outcome rank (``auc``) and how well they are calibrated."""
     happened = F.col(outcome).cast("double")
     positives, negatives, rate = F.sum(happened), F.sum(1 - happened), F.avg(happened)
-    pairs_in_order = F.sum(happened * F.col(f"{probability}_rank")) - positives * (positives + 1) / 2
+    rank_sum = F.sum(happened * F.col(f"{probability}_rank"))
+    pairs_in_order = rank_sum - positives * (positives + 1) / 2
     return with_mean_rank(scored, probability).agg(
         F.count("*").alias("n_rows"),
         F.try_divide(pairs_in_order, positives * negatives).alias("auc"),

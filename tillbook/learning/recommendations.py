@@ -78,14 +78,18 @@ def _in_shelf_order(demand: DataFrame) -> DataFrame:
     return stage(order.running_sums(order.split(demand), {"place": F.lit(1)}).drop(RANGE))
 
 
-def _best_new_products(visits: DataFrame, shelves: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+def _best_new_products(
+    visits: DataFrame, shelves: DataFrame, owned: DataFrame, n: int
+) -> DataFrame:
     """Read each shelf as deep as the customer owns products on it, plus ``n``; keep the best."""
     depth, first = F.col("n_owned") + n, F.col("first_place")
+    stretches = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
+    last = F.least(depth, first + _PLACES_PER_ROW - 1)
     places = (
-        visits.withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+        visits.withColumn("first_place", F.explode(stretches))
         # An account that owns much of the catalogue is read in stretches, by several tasks.
         .repartition("customer_id", "first_place")
-        .withColumn("place", F.explode(F.sequence(first, F.least(depth, first + _PLACES_PER_ROW - 1))))
+        .withColumn("place", F.explode(F.sequence(first, last)))
     )
     candidates = (
         places.join(shelves, ["shelf", "place"])

@@ -5,16 +5,18 @@ counted first, the counts are cut into sorted ranges, and only the ranges that h
 position are searched. Just the values at those positions are collected.
 """
 
+import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import accumulate
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ranges import RANGE, RangeWindow
 
 QUARTILES = (Decimal("0.25"), Decimal("0.5"), Decimal("0.75"))
@@ -28,6 +30,13 @@ class _Bracket(NamedTuple):
     high: Any
 
 
+class _Place(NamedTuple):
+    """A zero-based position among the values of one series in one range."""
+
+    range_number: int
+    offset: int
+
+
 def exact_quantiles(
     rows: DataFrame, fractions: Mapping[str, Decimal], weight: str | None = None
 ) -> dict[str, Decimal | None]:
@@ -81,28 +90,25 @@ def _brackets(
     weight: str | None = None,
 ) -> dict[str, dict[tuple, dict[Decimal, _Bracket]]]:
     """The bracket of every column, group and fraction, nested in that order."""
-    series = [*by, "_column"]
-    window = RangeWindow(order_by=columns, by=series)
+    window = RangeWindow(order_by=columns, by=["_column", *by])
     counts = window.split(_value_counts(rows, columns, by, weight))
 
-    # At most two ranges are wanted per series and fraction, which bounds the broadcast.
-    wanted = F.broadcast(_wanted_ranges(counts, window, fractions))
-    through = F.col("_before") + F.sum("_count").over(window.within_range)
-    hits = (
-        join_null_safe(counts, wanted, [RANGE, *series])
-        .withColumn("_through", through)
-        .select(*series, *columns, "_size", F.inline(_targets_within("_targets", "_through")))
-        .collect()
-    )
+    # A series is one column within one group. There is a row for each of them, plus one per cut.
+    range_sizes = defaultdict(dict)
+    for *series, number, size in counts.groupBy(*window.by, RANGE).sum("_count").collect():
+        range_sizes[tuple(series)][number] = size
+    wanted = {
+        (series, fraction): _places_around(fraction, sizes)
+        for series, sizes in range_sizes.items()
+        for fraction in fractions
+    }
+    values = _values_at(counts, window, {place for pair in wanted.values() for place in pair})
 
-    values = {(hit[: len(series)], hit["_fraction"], hit["_side"]): hit for hit in hits}
     brackets = defaultdict(lambda: defaultdict(dict))
-    for (one_series, fraction, side), low in values.items():
-        if side == "low":
-            *group, column = one_series
-            high = values[one_series, fraction, "high"]
-            bracket = _Bracket(low["_size"], low[column], high[column])
-            brackets[column][tuple(group)][fraction] = bracket
+    for (series, fraction), (low, high) in wanted.items():
+        column, group, size = series[0], series[1:], sum(range_sizes[series].values())
+        bracket = _Bracket(size, values[series, low], values[series, high])
+        brackets[column][group][fraction] = bracket
     return brackets
 
 
@@ -119,39 +125,39 @@ def _value_counts(
     )
 
 
-def _wanted_ranges(
-    counts: DataFrame, window: RangeWindow, fractions: Sequence[Decimal]
-) -> DataFrame:
-    """The ranges that hold a wanted position, with the number of values before them."""
-    targets = [
-        F.struct(
-            F.lit(fraction).alias("_fraction"),
-            F.lit(side).alias("_side"),
-            to_whole((F.col("_size") - 1) * F.lit(fraction)).cast("bigint").alias("_position"),
-        )
-        for fraction in fractions
-        for side, to_whole in (("low", F.floor), ("high", F.ceil))
-    ]
-    return (
-        counts.groupBy(RANGE, *window.by)
-        .agg(F.sum("_count").alias("_count"))
-        .withColumns(
-            {
-                "_through": F.sum("_count").over(window.across_ranges),
-                "_size": F.sum("_count").over(Window.partitionBy(*window.by)),
-            }
-        )
-        .withColumn("_targets", _targets_within(F.array(*targets), "_through"))
-        .where(F.size("_targets") > 0)
-        .withColumn("_before", F.col("_through") - F.col("_count"))
-        .drop("_count", "_through")
+def _places_around(fraction: Decimal, range_sizes: Mapping[int, int]) -> list[_Place]:
+    """Where the values just below and just above a quantile of one series are."""
+    numbers = sorted(range_sizes)
+    *starts, size = accumulate((range_sizes[number] for number in numbers), initial=0)
+    places = []
+    for position in (math.floor((size - 1) * fraction), math.ceil((size - 1) * fraction)):
+        index = bisect_right(starts, position) - 1
+        places.append(_Place(numbers[index], position - starts[index]))
+    return places
+
+
+def _values_at(
+    counts: DataFrame, window: RangeWindow, places: set[_Place]
+) -> dict[tuple[tuple, _Place], Any]:
+    """The value that each series has at each place, sorting only the ranges concerned."""
+    if not places:
+        return {}
+    covers_a_place = " OR ".join(
+        f"({RANGE} = {number} AND {offset} BETWEEN _end - _count AND _end - 1)"
+        for number, offset in places
     )
-
-
-def _targets_within(targets: Column | str, end: str) -> Column:
-    """The targets among the ``_count`` positions that come just before position ``end``."""
-    first, last = F.col(end) - F.col("_count"), F.col(end) - 1
-    return F.filter(targets, lambda target: target["_position"].between(first, last))
+    hits = (
+        counts.where(F.col(RANGE).isin({place.range_number for place in places}))
+        .withColumn("_end", F.sum("_count").over(window.within_range))
+        .where(covers_a_place)
+        .collect()
+    )
+    return {
+        (tuple(hit[name] for name in window.by), place): hit[hit["_column"]]
+        for hit in hits
+        for place in places
+        if hit[RANGE] == place.range_number and 0 < hit["_end"] - place.offset <= hit["_count"]
+    }
 
 
 def _literal(value: Any, data_type: DataType) -> Column:

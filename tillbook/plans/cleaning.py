@@ -59,8 +59,8 @@ def find_corrections(
 
 
 def is_valid_line(revenue: Column) -> Column:
-    """Whether a line sold something at a known price. Free and loss-making lines are valid."""
-    return ((revenue >= 0) & (F.col("quantity") > 0)).eqNullSafe(True)
+    """Whether a line sold something; null if that is unknown. Gifts and losses are valid."""
+    return (F.col("quantity") > 0) & (revenue >= 0)
 
 
 def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

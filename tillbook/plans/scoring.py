@@ -1,62 +1,82 @@
 """Value tiers and behaviour segments, cut at exact quartiles of all customers.
 
-The scoring functions read their input twice, first for the quartiles, so give them staged totals.
+The scoring functions read their input twice, first for the quartiles, so give them staged rows.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import CLV_TIERS, RFM_SEGMENTS, clv_tier, rfm_label
-from tillbook.functions.money import or_zero
 from tillbook.operators.quantiles import with_quartiles
-from tillbook.plans.customers import RECENCY_DATE, customer_totals, lifetime_values, rfm_values
+from tillbook.plans.customers import (
+    RECENCY_DATE,
+    customer_clv,
+    customer_totals,
+    lifetime_values,
+    rfm_base,
+)
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.sources.workspace import stage
 
 
 def assign_tiers(values: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Add ``clv_tier`` to the value mart. An unknown value or lifespan counts as 0."""
-    filled = values.withColumns(
-        {name: or_zero(name) for name in ("clv_estimate", "customer_lifespan_days")}
-    )
-    quartiles = with_quartiles(filled, {"clv_tier": F.col("clv_estimate")}, by, strict)
-    return quartiles.withColumn("clv_tier", clv_tier(F.col("clv_tier")))
+    return _name_tiers(with_quartiles(_fill_values(values), _tier_key(), by, strict))
 
 
 def assign_segments(rfm: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """Add a score from 1 to 4 for recency, frequency and spend, their sum and its segment.
+    """Add a score from 1 to 4 for recency, frequency and spend, their sum and its segment."""
+    return _name_segments(with_quartiles(rfm, _score_keys(), by, strict))
+
+
+def scored_customers(shop: Shop, as_of: date = RECENCY_DATE) -> DataFrame:
+    """The columns of the tier mart and the segment mart, from one search and without a join."""
+    customers = _fill_values(lifetime_values(customer_totals(shop))).withColumns(
+        {
+            "recency_days": F.datediff(F.lit(as_of), "last_order_date"),
+            "frequency": F.col("total_orders"),
+            "monetary": F.col("total_revenue"),
+        }
+    )
+    quartiles = with_quartiles(stage(customers), _tier_key() | _score_keys())
+    return _name_segments(_name_tiers(quartiles))
+
+
+def _fill_values(values: DataFrame) -> DataFrame:
+    return values.fillna(0, ["clv_estimate", "customer_lifespan_days"])
+
+
+def _tier_key() -> dict[str, Column]:
+    return {"clv_tier": F.col("clv_estimate")}
+
 
-    Most customers share a handful of frequencies, so that score cuts the ranking instead of the
-    values: among equal frequencies the bigger spender ranks lower, then the older account.
+def _score_keys() -> dict[str, Column]:
+    """Most customers share a handful of frequencies, so that score cuts a ranking instead.
+
+    Among equal frequencies the bigger spender ranks lower, and then the older account.
     """
     monetary = F.col("monetary")
     frequency_rank = F.struct(
         "frequency", monetary.isNull().alias("unpriced"), (-monetary).alias("thrift"), "customer_id"
     )
-    keys = {"r_score": F.col("recency_days"), "f_score": frequency_rank, "m_score": monetary}
+    return {"r_score": F.col("recency_days"), "f_score": frequency_rank, "m_score": monetary}
+
+
+def _name_tiers(quartiles: DataFrame) -> DataFrame:
+    return quartiles.withColumn("clv_tier", clv_tier(F.col("clv_tier")))
+
+
+def _name_segments(quartiles: DataFrame) -> DataFrame:
     return (
-        with_quartiles(rfm, keys, by, strict)
-        .withColumn("r_score", 5 - F.col("r_score"))
+        quartiles.withColumn("r_score", 5 - F.col("r_score"))
         .withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
         .withColumn("rfm_segment", rfm_label(F.col("rfm_score")))
     )
 
 
-def scored_customers(shop: Shop, as_of: date = RECENCY_DATE) -> DataFrame:
-    """The columns of the tier mart and the segment mart side by side, without joining them."""
-    values = lifetime_values(stage(customer_totals(shop))).withColumns(
-        {
-            "recency_days": F.datediff(F.lit(as_of), "last_order_date"),
-            "frequency": F.col("total_orders"),
-            "monetary": F.col("total_revenue"),
-        }
-    )
-    return assign_segments(assign_tiers(values))
-
-
 def count_labels(customers: DataFrame) -> DataFrame:
     """Scored customers per tier and per segment, with 0 for a label that nobody holds."""
     counts = [
@@ -73,12 +93,12 @@ def count_labels(customers: DataFrame) -> DataFrame:
 
 def clv_tiers(spark: SparkSession, source: str) -> DataFrame:
     """Place every buyer in one of four tiers by lifetime value."""
-    return assign_tiers(lifetime_values(stage(customer_totals(read_shop(spark, source)))))
+    return assign_tiers(stage(customer_clv(spark, source)))
 
 
 def rfm_segmentation(spark: SparkSession, source: str, as_of: date = RECENCY_DATE) -> DataFrame:
     """Score every buyer on recency, frequency and spend, and name their segment."""
-    return assign_segments(stage(rfm_values(customer_totals(read_shop(spark, source)), as_of)))
+    return assign_segments(stage(rfm_base(spark, source, as_of)))
 
 
 def label_counts(spark: SparkSession, source: str, as_of: date = RECENCY_DATE) -> DataFrame:

@@ -11,7 +11,9 @@ from tillbook.report.model import EVERYTHING, ReportModel, Slicers, read_model
 from tillbook.report.pages import TOP_LIST_LENGTH
 
 # The selection that the drill-through opens with.
-HIGHLANDS_CORPORATE_2024 = Slicers(order_year=(2024,), region=("Highlands",), segment=("Corporate",))
+HIGHLANDS_CORPORATE_2024 = Slicers(
+    order_year=(2024,), region=("Highlands",), segment=("Corporate",)
+)
 
 _CUSTOMER_COLUMNS = [
     *("customer_id", "customer_name", "segment", "city"),

@@ -5,11 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Without this, Spark leaves a hot join key in one task whenever the next step groups by that key.
-ALWAYS_SPLIT_HOT_JOIN_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SPLIT_HOT_JOIN_KEYS = {
+    # By default a hot join key stays in one task whenever the next step groups by that key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and rows that share a key compress well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 _SESSION_SETTINGS = {
-    **ALWAYS_SPLIT_HOT_JOIN_KEYS,
+    **SPLIT_HOT_JOIN_KEYS,
     # Join by hashing instead of sorting wherever every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",

@@ -1,10 +1,12 @@
 """Small file operations on any file system Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TemporaryFolder(NamedTuple):
@@ -30,9 +32,9 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern, in name order."""
-        system, location = self._locate(pattern)
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder that match a pattern, in name order."""
+        system, location = self._locate(f"{literal_path(folder)}/{pattern}")
         return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
     def make_folder(self, path: str) -> str:
@@ -99,6 +101,16 @@ class Files:
         self.move(draft, path)
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read Parquet datasets with a known schema; no paths give no rows."""
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
 def _hidden_sibling(path: str, role: str) -> str:
     parent, slash, name = path.rpartition("/")
     return f"{parent}{slash}.{role}-{name}-{uuid.uuid4().hex[:12]}"

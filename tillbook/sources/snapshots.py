@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import Files
+from tillbook.sources.files import Files, literal_path
 
 
 class Marts(NamedTuple):
@@ -60,6 +60,15 @@ _DIALECT = {
 ROWS_PER_FILE = 500_000
 
 
+def _header(mart: str) -> list[str]:
+    return StructType.fromDDL(SNAPSHOT_SCHEMAS[mart]).names
+
+
+def mart_columns(mart: str) -> list[str]:
+    """A mart's columns as the library names them."""
+    return [name.lower() for name in _header(mart)]
+
+
 class SnapshotError(Exception):
     """A snapshot is missing, unfinished or not in the declared form."""
 
@@ -92,8 +101,8 @@ class SnapshotFolder:
 
     def export(self, mart: str, rows: DataFrame, run_date: date) -> None:
         """Write one mart in place of any earlier export of the same date."""
-        header = StructType.fromDDL(SNAPSHOT_SCHEMAS[mart]).names
-        writer = rows.select(*header).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+        writer = rows.select(*_header(mart)).write
+        writer = writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
         Files(self.spark).publish(f"{self.path}/{self.file_name(mart, run_date)}", writer.csv)
 
     def complete(self, run_date: date, report: dict) -> None:
@@ -111,7 +120,7 @@ class SnapshotFolder:
         return sorted(
             (datetime.strptime(path.rpartition("_")[2], "%Y%m%d.csv").date(), mart)
             for mart in Marts._fields
-            for path in files.glob(f"{self.path}/{mart}_{'[0-9]' * 8}.csv")
+            for path in files.glob(self.path, f"{mart}_{'[0-9]' * 8}.csv")
         )
 
     def latest_complete(self) -> date | None:
@@ -127,8 +136,8 @@ class SnapshotFolder:
         if not Files(self.spark).exists(path):
             raise SnapshotError(f"{path} does not exist")
         strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-        rows = self.spark.read.options(**_DIALECT, **strict).csv(path, SNAPSHOT_SCHEMAS[mart])
-        return rows.toDF(*(name.lower() for name in rows.columns))
+        reader = self.spark.read.schema(SNAPSHOT_SCHEMAS[mart]).options(**_DIALECT, **strict)
+        return reader.csv(literal_path(path)).toDF(*mart_columns(mart))
 
     def read(self, run_date: date | None = None) -> Marts:
         """All four marts of a complete snapshot, by default the latest."""

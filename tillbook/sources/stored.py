@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.top import top_rows
 from tillbook.operators.unions import union_all
-from tillbook.sources.files import Files
+from tillbook.sources.files import Files, read_parquet
 
 _BATCH = "_batch"
 
@@ -38,7 +38,7 @@ class _BatchTable:
         return max(self.batches(), default=-1) + 1
 
     def _numbers(self, kind: str) -> list[int]:
-        markers = self._files.glob(f"{self.path}/{kind}_*/{self._MARKER}")
+        markers = self._files.glob(self.path, f"{kind}_*/{self._MARKER}")
         return sorted(int(marker.split("/")[-2].partition("_")[2]) for marker in markers)
 
     def _folder(self, number: int, kind: str = "batch") -> str:
@@ -52,7 +52,7 @@ class _BatchTable:
         self._files.publish(folder, writer.partitionBy(*partition_by).parquet)
 
     def _read(self, folders: Sequence[str], *extra_fields: StructField) -> DataFrame:
-        return self._spark.read.schema(StructType([*self.schema, *extra_fields])).parquet(*folders)
+        return read_parquet(self._spark, StructType([*self.schema, *extra_fields]), *folders)
 
 
 class AppendTable(_BatchTable):

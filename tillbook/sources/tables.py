@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import SHOP_TABLES, Table
-from tillbook.session import ALWAYS_SPLIT_HOT_JOIN_KEYS, set_defaults
+from tillbook.session import SPLIT_HOT_JOIN_KEYS, set_defaults
+from tillbook.sources.files import read_parquet
 
 
 class Shop(NamedTuple):
@@ -39,8 +40,8 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     Any order, customer or product may dominate these tables, so this also asks the session to
     split hot join keys, unless its owner has decided otherwise.
     """
-    set_defaults(spark, ALWAYS_SPLIT_HOT_JOIN_KEYS)
-    return spark.read.schema(table.schema).parquet(table_path(source, table))
+    set_defaults(spark, SPLIT_HOT_JOIN_KEYS)
+    return read_parquet(spark, table.schema, table_path(source, table))
 
 
 def read_shop(spark: SparkSession, source: str) -> Shop:

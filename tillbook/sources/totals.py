@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.unions import union_all
+from tillbook.sources.files import read_parquet
 from tillbook.sources.stored import UpsertTable
 from tillbook.sources.workspace import stage, store
 
@@ -62,7 +63,7 @@ class RunningTotals:
         entry = [*self._key, "order_id"]
         entries = per_order.select(*entry).dropna(subset="order_id")
         folders = [self._ledger_folder(earlier) for earlier in self.batches()]
-        ledger = self._spark.read.schema(self._ledger_schema).parquet(*folders)
+        ledger = read_parquet(self._spark, self._ledger_schema, *folders)
         # Narrowing the ledger first lets a small batch get by without shuffling it.
         counted = ledger.join(entries, "order_id", "left_semi")
         new_entries = join_null_safe(entries, counted, entry, "left_anti")

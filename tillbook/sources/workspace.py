@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import Files, TemporaryFolder
+from tillbook.sources.files import Files, TemporaryFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,7 +54,7 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     """Write rows as a Parquet dataset, superseding an earlier one, and return them as stored."""
     spark = rows.sparkSession
     Files(spark).publish(path, rows.write.partitionBy(*partition_by).parquet)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_parquet(spark, rows.schema, path).select(*rows.columns)
 
 
 def stage(rows: DataFrame) -> DataFrame:

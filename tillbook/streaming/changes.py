@@ -70,8 +70,12 @@ class LiveOrderActivity(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        hour, counts = "window_start timestamp, change_type string", "n_changes bigint, n_late bigint"
-        self._hours = RunningTotals(spark, f"{folder}/hours", hour, counts)
+        self._hours = RunningTotals(
+            spark,
+            f"{folder}/hours",
+            key="window_start timestamp, change_type string",
+            figures="n_changes bigint, n_late bigint",
+        )
         self.late_changes = AppendTable(spark, f"{folder}/late_changes", ORDER_UPDATES.schema)
 
     def transform(self, changes: DataFrame) -> DataFrame:
@@ -84,14 +88,15 @@ class LiveOrderActivity(StreamingJob):
 
         per_order = (
             rows.withColumn("window_start", F.window("changed_at", "1 hour")["start"])
-            .groupBy("window_start", "change_type", F.when(~late, F.col("order_id")).alias("order_id"))
+            .withColumn("order_id", F.when(~late, F.col("order_id")))
+            .groupBy("window_start", "change_type", "order_id")
             .agg(F.count_if(~late).alias("n_changes"), F.count_if(late).alias("n_late"))
         )
         self._hours.add(per_order, batch)
 
     def result(self) -> DataFrame:
-        n_orders = F.col("total_orders").alias("n_orders")
-        return self._hours.read().select("window_start", "change_type", "n_changes", n_orders, "n_late")
+        hours = self._hours.read().withColumnRenamed("total_orders", "n_orders")
+        return hours.select("window_start", "change_type", "n_changes", "n_orders", "n_late")
 
 
 def stream_order_state(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.batches import batch_limits, batch_number
 from tillbook.schemas import ITEMS, ORDER_UPDATES, ORDERS, RETURNS, Table
 from tillbook.session import temporary_defaults
-from tillbook.sources.files import Files
+from tillbook.sources.files import Files, literal_path, read_parquet
 from tillbook.sources.tables import read_table
 from tillbook.sources.workspace import scratch_folder, short_lived_scratch
 
@@ -67,7 +67,7 @@ class StreamingJob(ABC):
         streams = [
             self.spark.readStream.schema(table.schema)
             .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-            .parquet(Files(self.spark).make_folder(self.inbox(table)))
+            .parquet(literal_path(Files(self.spark).make_folder(self.inbox(table))))
             for table in self.inputs
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -119,4 +119,4 @@ class StreamingJob(ABC):
         with short_lived_scratch():
             landed = f"{scratch_folder(self.spark)}/rows"
             rows.write.parquet(landed)
-            self.store_batch(self.spark.read.schema(rows.schema).parquet(landed), batch)
+            self.store_batch(read_parquet(self.spark, rows.schema, landed), batch)

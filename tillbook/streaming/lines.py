@@ -42,7 +42,8 @@ class LiveSalesFact(StreamingJob):
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         self._fact.append(keep_valid_lines(tidy_fact(self._shop._replace(items=rows))), batch)
-        self.quarantine.append(with_outcome(rows, self._shop).where(F.col("outcome") != KEPT), batch)
+        refused = with_outcome(rows, self._shop).where(F.col("outcome") != KEPT)
+        self.quarantine.append(refused, batch)
 
     def result(self) -> DataFrame:
         return self._fact.read()
