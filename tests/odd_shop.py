@@ -33,7 +33,7 @@ _GENDERS = ["Male", "Female", "Female", "Other", " male", "FEMALE\u00a0", "", No
 _SEGMENTS = ["Consumer", "Corporate", "Corporate", "Home Office", "\tCORPORATE", "vip", None]
 _REGIONS = ["Coast", "Highlands", "Highlands", " hIGHLANDS ", "mid-lakes", "All", " ", "", None]
 _SHIP_MODES = ["Standard Class", "Standard Class", "Same Day", "same day", "", None]
-_CATEGORIES = ["Apparel", "Gadgets", "Pantry", "apparel ", "toys & games", "*", "", None]
+_CATEGORIES = ["Apparel", "Gadgets", "Pantry", "apparel\u00a0", "toys & games", "*", "", None]
 _SUB_CATEGORIES = ["t-shirts", "4k tv", "men's wear", "CAFÉ ROASTS", "T-Shirts", "", None]
 _PRICES = [None, "-5", "-0.01", "0", "0.01", *["10.05"] * 6, "20", "999.99"]
 _DISCOUNTS = [None, "-0.05", *["0"] * 6, "0.1", "0.1", "0.5", "0.99", "1", "5"]

@@ -18,13 +18,13 @@ def apply(spark, function, schema, inputs):
 
 
 def test_labels_are_capitalised_after_every_non_letter(spark):
-    typed = ["t-shirts", "men's wear", "4k tv", "\tHOME office ", "a  b", "Coast\n", " ", None]
+    typed = ["t-shirts", "men's wear", "4k tv", "\tHOME office\xa0", "a  b", "Coast\n", " ", None]
     tidy = ["T-Shirts", "Men'S Wear", "4K Tv", "Home Office", "A  B", "Coast", "", None]
     assert apply(spark, tidy_label, "text string", typed) == tidy
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.lists(st.text("abAB -'4\t\n  éÉßǆжЖ名🌿_", max_size=12), min_size=50))
+@given(st.lists(st.text("abAB -'4\t\n\xa0\u2003éÉßǆжЖ名🌿_", max_size=12), min_size=50))
 def test_tidy_label_agrees_with_python(spark, texts):
     assert apply(spark, tidy_label, "text string", texts) == [t.strip().title() for t in texts]
 
@@ -32,7 +32,7 @@ def test_tidy_label_agrees_with_python(spark, texts):
 def test_long_texts_are_tidied_whole(spark):
     words, gap = "Word " * 50_000, "a" + " " * 200_000 + "b"
     assert apply(spark, tidy_label, "text string", [words]) == [words.strip()]
-    assert apply(spark, strip, "text string", [f" {gap} "]) == [gap]
+    assert apply(spark, strip, "text string", [f" {gap}\xa0"]) == [gap]
 
 
 def test_blank_text_matches_nothing(spark):

@@ -20,6 +20,7 @@ from tillbook.learning.outlook import (
 )
 from tillbook.learning.recommendations import (
     HALF_LIFE_DAYS,
+    PURCHASE_POINTS,
     TASTE_PRIOR,
     product_recommendations,
 )
@@ -139,7 +140,8 @@ def test_return_risk_copes_with_odd_rows(spark, odd_source):
 def test_recommendations_equal_scoring_every_product(spark, odd_source, as_on_a_cluster):
     past = split_at_cut_off(odd_source)[0].fillna({"category": "(none)"})
     owned = past.groupby(["customer_id", "product_id", "category"], as_index=False).order_date.max()
-    owned["weight"] = [0.5 ** ((CUT_OFF - day).days / HALF_LIFE_DAYS) for day in owned.order_date]
+    half_lives = np.array([(CUT_OFF - day).days for day in owned.order_date]) / HALF_LIFE_DAYS
+    owned["weight"] = np.floor(PURCHASE_POINTS * 0.5**half_lives).clip(1)
     products = owned.groupby(["product_id", "category"], as_index=False).weight.sum()
     share_of_category = products.weight / products.groupby("category").weight.transform("sum")
 

@@ -146,6 +146,14 @@ def test_the_catalog_fills_in_defaults_and_ids(spark, folder):
         catalog.load_rows(spark.createDataFrame([(1,)], "customer_id long"), ORDERS)
 
 
+def test_the_catalog_does_not_drop_a_table_that_owns_its_files(spark, rows, folder):
+    spark.sql("CREATE NAMESPACE occupied")
+    rows(("a", 1)).write.saveAsTable(f"occupied.{ITEMS.name}")
+    with pytest.raises(ValueError, match="not an external table"):
+        ShopCatalog(spark, "occupied").create_tables(folder)
+    assert spark.table(f"occupied.{ITEMS.name}").count() == 1
+
+
 def test_database_settings_come_from_the_environment():
     # These credentials are made up for the test.
     given = {"DB_HOST": "db.example:3307", "DB_USER": "ann", "DB_PASSWORD": "s3", "DB_NAME": "live"}

@@ -10,7 +10,7 @@ from tillbook.statements import statement
 STATED_AS = {
     "approx_best_sellers": "most_ordered_products",
     "clean_sales_extract": "clean_sales_fact",
-    "custom_measure_request": "discount_review",
+    "custom_measure_request": "discount_trend",
     "customer_clv_incremental": "customer_clv",
 }
 

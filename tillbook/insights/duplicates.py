@@ -7,8 +7,9 @@ from tillbook.functions.text import match_key
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_aggregate
 from tillbook.operators.unions import union_all
+from tillbook.plans.customers import customer_totals, lifetime_values, merge_totals, with_profile
 from tillbook.schemas import CUSTOMERS
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import Shop, read_shop, read_table
 
 # Two accounts are linked when they agree in all columns of one of these, none of them null.
 IDENTITIES = (["email"], ["customer_name", "city", "age"])
@@ -43,6 +44,24 @@ def _links(customers: DataFrame, identity: list[str]) -> DataFrame:
     return join_aggregate(known, shared, identity).select("customer_id", "oldest")
 
 
+def values_per_person(shop: Shop) -> DataFrame:
+    """The value mart with each person's accounts merged under the oldest, and their number."""
+    people = (
+        customer_totals(shop)
+        .join(account_groups(shop.customers), "customer_id")
+        .withColumn("customer_id", F.col("group_id"))
+        .withColumnRenamed("group_size", "n_accounts")
+    )
+    totals = with_profile(merge_totals(people, "customer_id", "n_accounts"), shop.customers)
+    values = lifetime_values(totals, by=["n_accounts"])
+    return values.select(*values.columns[1:], "n_accounts")
+
+
 def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the accounts of one person, so that their lifetime value is not split."""
     return account_groups(read_table(spark, source, CUSTOMERS))
+
+
+def person_clv(spark: SparkSession, source: str) -> DataFrame:
+    """Give lifetime value per person instead of per account."""
+    return values_per_person(read_shop(spark, source))

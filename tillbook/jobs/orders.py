@@ -4,6 +4,8 @@ Changes to an order take effect by ``changed_at`` and then ``update_id``, whatev
 which they arrive, and all of them come after the order's row in the original table.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from tillbook.operators.joins import with_match_flag
 from tillbook.operators.ranges import RangeWindow
 from tillbook.operators.top import top_rows
 from tillbook.operators.unions import union_all
+from tillbook.plans.performance import sales_by_month
 from tillbook.schemas import ORDER_UPDATES, ORDERS
 from tillbook.sources.stored import UpsertTable
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_shop, read_table
 from tillbook.sources.workspace import output_folder, stage, store
 
+JANUARY_CLOSE = datetime(2025, 2, 1, tzinfo=UTC)
+
 
 def is_delete() -> Column:
     """Whether a change removes its order. Any other change carries the whole new order."""
@@ -88,6 +93,13 @@ def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def orders_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The order table as it stood at a moment, including the changes made at that very moment."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
+    return history.where(begun & not_ended).select(*ORDERS.columns)
+
+
 def orders_upsert(
     spark: SparkSession, source: str, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
@@ -109,3 +121,12 @@ def order_versions(spark: SparkSession, source: str, output: str | None = None)
     """Write the history of every order, from which any past report can be reproduced."""
     orders, changes = read_table(spark, source, ORDERS), read_table(spark, source, ORDER_UPDATES)
     return store(order_history(orders, changes), f"{output_folder(spark, output)}/order_versions")
+
+
+def monthly_trend_as_of(
+    spark: SparkSession, source: str, moment: datetime = JANUARY_CLOSE
+) -> DataFrame:
+    """Reproduce the monthly trend with the orders as they stood at a past moment."""
+    shop = read_shop(spark, source)
+    history = order_history(shop.orders, read_table(spark, source, ORDER_UPDATES))
+    return sales_by_month(shop._replace(orders=orders_as_of(history, moment)))

@@ -21,7 +21,9 @@ from tillbook.sources.workspace import output_folder, stage, store
 
 LIST_LENGTH = 10
 
-# A purchase counts half as much towards a product's demand after this many days.
+# A purchase adds this many points to a product's demand, and half as many after the half-life.
+# Whole points add up exactly, so a retried task ranks products as the first attempt did.
+PURCHASE_POINTS = 10_000
 HALF_LIFE_DAYS = 365
 
 # A customer's taste starts as if they had bought this many products in the shop's usual mix.
@@ -49,15 +51,15 @@ def recommend(owned: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The ``n`` best new products of each customer, from their purchases up to the cut-off."""
     own_shelf = F.concat_ws(":", F.lit("category"), "category")
     shelved = owned.withColumn("shelf", F.explode(F.array(own_shelf, F.lit(_ALL_PRODUCTS))))
-    demand = F.sum(0.5 ** (F.col("days_ago") / HALF_LIFE_DAYS)).alias("demand")
+    points = F.floor(PURCHASE_POINTS * 0.5 ** (F.col("days_ago") / HALF_LIFE_DAYS))
+    demand = F.sum(F.greatest(points, F.lit(1))).alias("demand")
     shelves = _in_shelf_order(shelved.groupBy("shelf", "product_id").agg(demand))
 
     shelf_demand = shelves.groupBy("shelf").agg(F.sum("demand").alias("shelf_demand"))
     on_all = F.col("shelf") == _ALL_PRODUCTS
     all_demand = shelf_demand.where(on_all).select("shelf_demand").scalar()
-    liking = TASTE_PRIOR / all_demand + F.when(on_all, 0).otherwise(
-        F.try_divide("n_owned", "shelf_demand")
-    )
+    own_taste = F.when(on_all, 0).otherwise(F.col("n_owned") / F.col("shelf_demand"))
+    liking = own_taste + TASTE_PRIOR / all_demand
     visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("n_owned"))
     visits = join_aggregate(visits, shelf_demand, "shelf").withColumn("liking", liking)
     return _best_new_products(visits, shelves, owned, n)

@@ -42,6 +42,15 @@ def _sum_orders(orders: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def merge_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Combine the totals of separate sets of orders."""
+    return totals.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("total_orders", "amount", "priced_lines")),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+
+
 def customer_totals(shop: Shop, amount: Column | None = None) -> DataFrame:
     """Each buyer's profile and unrounded totals, from which all customer marts derive.
 
@@ -65,19 +74,13 @@ def customer_totals_at(shop: Shop, dates: Sequence[date]) -> DataFrame:
         .join(shop.with_orders_up_to(dates[-1]).orders, "order_id")
         .withColumn("counts_from", first_date)
     )
-    totals = (
+    parts = (
         _sum_orders(orders, "customer_id", "counts_from")
         .repartition("customer_id")
         .withColumn("as_of", F.explode(F.lit(dates)))
         .where(F.col("as_of") >= F.col("counts_from"))
-        .groupBy("customer_id", "as_of")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("total_orders", "amount", "priced_lines")),
-            F.min("first_order_date").alias("first_order_date"),
-            F.max("last_order_date").alias("last_order_date"),
-        )
     )
-    return with_profile(totals, shop.customers)
+    return with_profile(merge_totals(parts, "customer_id", "as_of"), shop.customers)
 
 
 def lifetime_values(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -117,11 +117,15 @@ def profit_matrix(
 
 
 def customer_detail(
-    spark: SparkSession, source: str, calendar: Calendar = REPORT_CALENDAR
+    spark: SparkSession,
+    source: str,
+    slicers: Slicers = EVERYTHING,
+    calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
     """Give the rows of the customer table and of the frequency-against-spend chart."""
     behaviour = ["recency_days", "frequency", "monetary", "rfm_segment"]
-    return read_model(spark, source, calendar).customers.select(*_CUSTOMER_COLUMNS, *behaviour)
+    customers = read_model(spark, source, calendar).selected_customers(slicers)
+    return customers.select(*_CUSTOMER_COLUMNS, *behaviour)
 
 
 def customer_drill_through(

@@ -10,7 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.plans.cleaning import clean_fact, report_fact, standardize_text
+from tillbook.functions.text import tidy_label
+from tillbook.plans.cleaning import clean_fact, report_fact
 from tillbook.plans.customers import RECENCY_DATE
 from tillbook.plans.marts import build_marts
 from tillbook.plans.performance import sales_by_product
@@ -106,8 +107,10 @@ class ReportModel:
         return self.load_customers()
 
     def selected_customers(self, slicers: Slicers = EVERYTHING) -> DataFrame:
-        """The buyers that pass the three customer slicers, with tidy labels as in the fact."""
-        return slicers.restrict(standardize_text(self.customers))
+        """The rows of :attr:`customers` that pass the three customer slicers."""
+        typed = F.col("segment")
+        tidied = self.customers.withColumns({"_typed": typed, "segment": tidy_label(typed)})
+        return slicers.restrict(tidied).withColumn("segment", F.col("_typed")).drop("_typed")
 
     def sales(self, slicers: Slicers = EVERYTHING, columns: Iterable[str] = ()) -> DataFrame:
         """The fact rows that pass the slicers, joined only to the tables that ``columns`` need."""

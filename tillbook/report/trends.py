@@ -42,6 +42,14 @@ def compare_at_every_grain(model: ReportModel) -> DataFrame:
     return periods.select("grain", PERIOD, *comparisons)
 
 
+def _by_year(
+    model: ReportModel, measures: list[m.Measure], by: list[str], slicers: Slicers
+) -> DataFrame:
+    years = evaluate(model, measures, by, "year", slicers).withColumn(PERIOD, F.year(PERIOD))
+    names = {PERIOD: "year", "total_revenue": "revenue", "total_profit": "profit"}
+    return years.withColumnsRenamed(names)
+
+
 def year_over_year(
     spark: SparkSession, source: str, calendar: Calendar = REPORT_CALENDAR
 ) -> DataFrame:
@@ -49,6 +57,17 @@ def year_over_year(
     return compare_at_every_grain(read_model(spark, source, calendar))
 
 
+def yearly_comparison(
+    spark: SparkSession,
+    source: str,
+    slicers: Slicers = EVERYTHING,
+    calendar: Calendar = REPORT_CALENDAR,
+) -> DataFrame:
+    """Give each year's revenue and profit beside the year before's, under any slicers."""
+    measures = [m.TOTAL_REVENUE, m.REVENUE_PY, m.TOTAL_PROFIT, m.PROFIT_PY]
+    return _by_year(read_model(spark, source, calendar), measures, [], slicers)
+
+
 def monthly_revenue_vs_py(
     spark: SparkSession,
     source: str,
@@ -70,10 +89,7 @@ def yoy_profit_by_category(
 ) -> DataFrame:
     """Compare each category's yearly profit with the year before."""
     measures = [m.TOTAL_PROFIT, m.PROFIT_PY, m.YOY_PROFIT_GROWTH_PCT]
-    years = evaluate(read_model(spark, source, calendar), measures, ["category"], "year", slicers)
-    return years.withColumn(PERIOD, F.year(PERIOD)).withColumnsRenamed(
-        {PERIOD: "year", "total_profit": "profit"}
-    )
+    return _by_year(read_model(spark, source, calendar), measures, ["category"], slicers)
 
 
 def period_to_date(

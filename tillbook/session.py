@@ -13,25 +13,30 @@ SPLIT_HOT_JOIN_KEYS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
-_SESSION_SETTINGS = {
-    **SPLIT_HOT_JOIN_KEYS,
-    # Join by hashing instead of sorting wherever every partition is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A job has one session and no one at a prompt, so these two only slow down planning.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SESSION_DEFAULTS = {
+    **SPLIT_HOT_JOIN_KEYS,
+    # Join by hashing instead of sorting wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def start_session(
     app_name: str = "tillbook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` unset to take it from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    builder = builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _SESSION_DEFAULTS)
+    return spark
 
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -23,15 +23,20 @@ class ShopCatalog:
         """Create the namespace if it is missing, and replace its tables with empty ones.
 
         The tables are external and get a new location under ``folder``, so the files of the
-        tables they replace stay readable for queries that are still running.
+        tables they replace stay readable. A managed table is refused: dropping it deletes data.
         """
+        catalog = self._spark.catalog
+        for name in map(self._name, SHOP_TABLES):
+            if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table")
+
         self._spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [self.namespace])
         generation = f"{folder}/{self.namespace}-{uuid.uuid4().hex[:12]}"
         for table in SHOP_TABLES:
             location = Files(self._spark).make_folder(f"{generation}/{table.name}")
             self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self._name(table)])
             schema = StructType.fromDDL(table.schema)
-            self._spark.catalog.createTable(self._name(table), location, "parquet", schema)
+            catalog.createTable(self._name(table), location, "parquet", schema)
 
     def load_rows(self, rows: DataFrame, table: Table) -> None:
         """Append rows. Omitted columns take their default, and an omitted numeric key counts on."""

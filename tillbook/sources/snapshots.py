@@ -101,7 +101,7 @@ class SnapshotFolder:
 
     def export(self, mart: str, rows: DataFrame, run_date: date) -> None:
         """Write one mart in place of any earlier export of the same date."""
-        writer = rows.select(*_header(mart)).write
+        writer = rows.select(*mart_columns(mart)).toDF(*_header(mart)).write
         writer = writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
         Files(self.spark).publish(f"{self.path}/{self.file_name(mart, run_date)}", writer.csv)
 

@@ -60,8 +60,9 @@ class AppendTable(_BatchTable):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows, unless this batch has been applied before."""
-        if batch not in self.batches():
-            self._write(self._typed(rows), self._folder(batch))
+        folder = self._folder(batch)
+        if not self._files.exists(f"{folder}/{self._MARKER}"):
+            self._write(self._typed(rows), folder)
 
     def read(self) -> DataFrame:
         return self._read([self._folder(batch) for batch in self.batches()])
@@ -156,8 +157,9 @@ class PartitionedTable(_BatchTable):
         """The current rows of some partitions, or of all. Later changes don't affect the result."""
         parts, superseded = [], set()
         for folder in map(self._folder, reversed(self.batches())):
-            parts.append(self._read([folder]).where(~self._is_in(superseded)))
             replaced = json.loads(self._files.read_text(f"{folder}/{self._MARKER}"))
+            if replaced is None or not superseded.issuperset(replaced):
+                parts.append(self._read([folder]).where(~self._is_in(superseded)))
             if replaced is None:
                 break
             superseded.update(replaced)

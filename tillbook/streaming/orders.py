@@ -11,7 +11,7 @@ from tillbook.plans.customers import RECENCY_DATE, order_totals
 from tillbook.schemas import ORDERS, RETURNS
 from tillbook.sources.stored import AppendTable, UpsertTable
 from tillbook.sources.tables import Shop, read_shop
-from tillbook.sources.workspace import output_folder, stage
+from tillbook.sources.workspace import output_folder, stage, store
 from tillbook.streaming.job import StreamingJob
 
 RETURN_WINDOW_DAYS = 30
@@ -123,5 +123,11 @@ def stream_rfm_base(
 
 
 def stream_returns_match(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Stream orders and returns, and flag returns that are unmatched, misdated or late."""
-    return LiveReturnMatcher(spark, f"{output_folder(spark, output)}/live_returns").backfill(source)
+    """Stream orders and returns, and flag returns that are unmatched, misdated or late.
+
+    The returns that are still waiting at the end are also written as a list of their own.
+    """
+    matcher = LiveReturnMatcher(spark, f"{output_folder(spark, output)}/live_returns")
+    matches = matcher.backfill(source)
+    store(matcher.waiting(), f"{matcher.folder}/still_waiting")
+    return matches
