@@ -15,7 +15,6 @@ from tests.shops import tables_of, values, write_tables
 from tillbook.cli import main
 from tillbook.jobs.extracts import store_extracts
 from tillbook.jobs.refresh import import_snapshot, refresh, refresh_steps
-from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_marts
 from tillbook.sources.snapshots import Marts, SnapshotError, SnapshotFolder
 from tillbook.sources.tables import read_shop
@@ -73,7 +72,7 @@ def test_the_run_report_is_kept_with_the_snapshot(snapshots):
 def test_all_four_marts_survive_export_and_import(spark, source, snapshots, folder):
     main(["import", "--snapshots", snapshots.path, "--output", folder])
     shop = read_shop(spark, source)
-    for mart, rows in build_marts(shop, clean_fact(shop), date(2024, 6, 11))._asdict().items():
+    for mart, rows in build_marts(shop, date(2024, 6, 11))._asdict().items():
         imported = spark.read.parquet(f"{folder}/{mart}")
         assert imported.dtypes == rows.dtypes
         assert_same_rows(imported, rows.replace("", None))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from tests.shops import shop_of, tables_of, values, write_tables
 from tillbook.functions.money import ratio_or_zero
-from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_marts
 from tillbook.report import measures as m
 from tillbook.report.calendar import Calendar
@@ -43,7 +42,7 @@ def model(shop):
 
 @pytest.fixture(scope="module")
 def marts(shop):
-    return build_marts(shop, clean_fact(shop))
+    return build_marts(shop)
 
 
 def card(model, *measures, **request):

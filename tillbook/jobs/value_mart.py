@@ -32,7 +32,7 @@ class ValueMart:
     def __init__(self, shop: Shop, path: str):
         self._shop = shop
         self._totals = RunningTotals(
-            shop.orders.sparkSession,
+            shop.spark,
             path,
             key="customer_id bigint",
             figures=(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def batch_limits(rows: DataFrame, position: Column, n_batches: int) -> list[int]:
     """The last whole-number ``position`` in each batch; fewer if there are too few positions."""
     fractions = [number / n_batches for number in range(1, n_batches + 1)]
-    estimates, last = rows.agg(F.percentile_approx(position, fractions), F.max(position)).first()
+    rough_limits = F.percentile_approx(position, fractions, accuracy=100)
+    estimates, last = rows.agg(rough_limits, F.max(position)).first()
     if last is None:
         return []
     return sorted({limit for limit in estimates[:-1] if limit < last} | {last})

@@ -148,7 +148,7 @@ def _values_at(
     )
     hits = (
         counts.where(F.col(RANGE).isin({place.range_number for place in places}))
-        .withColumn("_end", F.sum("_count").over(window.within_range))
+        .withColumn("_end", F.sum("_count").over(window.so_far_in_range))
         .where(covers_a_place)
         .collect()
     )

@@ -29,6 +29,10 @@ class RangeWindow:
     def within_range(self) -> WindowSpec:
         return Window.partitionBy(RANGE, *self.by).orderBy(*self.order_by)
 
+    @property
+    def so_far_in_range(self) -> WindowSpec:
+        return self.within_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     @property
     def across_ranges(self) -> WindowSpec:
         """A window over summaries that have one row per range and group."""
@@ -42,7 +46,6 @@ class RangeWindow:
     def running_sums(self, ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add the sum of each non-null amount from the group's first row through this one."""
         earlier = self.across_ranges.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self.within_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         carried = self._carry(
             ranged,
             summaries={name: F.sum(amount) for name, amount in amounts.items()},
@@ -50,7 +53,7 @@ class RangeWindow:
         )
         return carried.withColumns(
             {
-                name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(so_far)
+                name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(self.so_far_in_range)
                 for name, amount in amounts.items()
             }
         )

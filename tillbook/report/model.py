@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import tidy_label
-from tillbook.plans.cleaning import clean_fact, report_fact
+from tillbook.plans.cleaning import report_fact
 from tillbook.plans.customers import RECENCY_DATE
 from tillbook.plans.marts import build_marts
 from tillbook.plans.performance import sales_by_product
@@ -19,7 +19,15 @@ from tillbook.plans.scoring import scored_customers
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.sources.snapshots import Marts
 from tillbook.sources.tables import Shop, read_shop
-from tillbook.sources.workspace import output_folder, store
+from tillbook.sources.workspace import output_folder, store_all
+
+# The tables that the fact links to, each with the key that must be unique in it.
+LINKS = {
+    "customer_clv": "customer_id",
+    "rfm_segmentation": "customer_id",
+    "product_performance": "product_id",
+    "calendar": "calendar_date",
+}
 
 # The columns that a fact row can look up. The last two groups are renamed on the way.
 CUSTOMER_LOOKUPS = (
@@ -149,13 +157,11 @@ def require_many_to_one(name: str, table: DataFrame, key: str) -> None:
 
 def store_model(marts: Marts, folder: str, calendar: Calendar = REPORT_CALENDAR) -> ReportModel:
     """Store the marts and the calendar as typed tables, check their links and model them."""
-    stored = Marts(*(store(rows, f"{folder}/{name}") for name, rows in marts._asdict().items()))
-    days = store(calendar.days(marts.sales_fact.sparkSession), f"{folder}/calendar")
-    require_many_to_one("customer_clv", stored.customer_clv, "customer_id")
-    require_many_to_one("rfm_segmentation", stored.rfm_segmentation, "customer_id")
-    require_many_to_one("product_performance", stored.product_performance, "product_id")
-    require_many_to_one("calendar", days, "calendar_date")
-    return ReportModel.from_marts(stored, calendar)
+    days = calendar.days(marts.sales_fact.sparkSession)
+    tables = store_all({**marts._asdict(), "calendar": days}, folder)
+    for name, key in LINKS.items():
+        require_many_to_one(name, tables[name], key)
+    return ReportModel.from_marts(Marts(*map(tables.get, Marts._fields)), calendar)
 
 
 def star_model(
@@ -165,8 +171,7 @@ def star_model(
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
     """Store the report's model and show what each fact row links to."""
-    shop = read_shop(spark, source)
-    marts = build_marts(shop, clean_fact(shop), calendar.end)
+    marts = build_marts(read_shop(spark, source), calendar.end)
     model = store_model(marts, f"{output_folder(spark, output)}/model", calendar)
     columns = [
         *("order_id", "order_date", "customer_id", "product_id"),

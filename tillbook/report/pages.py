@@ -15,7 +15,7 @@ from tillbook.functions.money import growth_pct, or_zero, pct_or_zero, ratio_or_
 from tillbook.operators.top import top_rows
 from tillbook.operators.unions import one_row, union_all
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
-from tillbook.report.choices import ALL, MONTH, TOTAL, Choices
+from tillbook.report.choices import ALL, MONTH, TOTAL, Choices, labels_of
 from tillbook.report.measures import AVG_CLV, TOP_CUSTOMER_CLV
 from tillbook.report.model import EVERYTHING, ReportModel, Slicers, read_model
 from tillbook.sources.workspace import output_folder, store
@@ -50,10 +50,6 @@ def lay_out(summary: DataFrame, keep: list[str], visuals: list[Visual]) -> DataF
     return summary.select(*keep, F.inline(F.concat(*map(values_of, visuals))))
 
 
-def labels_of(breakdown: str) -> Column:
-    return F.col("breakdown") == breakdown
-
-
 def _labels_sold(breakdown: str) -> Column:
     return labels_of(breakdown) & F.col("revenue").isNotNull()
 
@@ -75,7 +71,7 @@ def sales_page(fact: DataFrame, choices: Choices) -> DataFrame:
     """Headline cards, monthly revenue beside last year's, and four breakdowns of revenue."""
     splits = ["region", "segment", "ship_mode", "category"]
     figures = ["revenue", "profit", "orders", "returned_lines"]
-    totals = _with_share(choices.totals(fact, dict.fromkeys([MONTH, *splits]), figures), choices)
+    totals = _with_share(choices.totals(fact, [MONTH, *splits], figures), choices)
 
     revenue, orders = F.col("revenue"), F.col("orders")
     cards = {
@@ -94,29 +90,29 @@ def sales_page(fact: DataFrame, choices: Choices) -> DataFrame:
     return lay_out(totals, choices.columns, visuals)
 
 
-def product_page(fact: DataFrame, choices: Choices) -> DataFrame:
-    """The best products, with their names as ``caption``, and results per (sub-)category."""
-    breakdowns = {"product_id": "product_name", "category": None, "sub_category": None}
+def product_page(fact: DataFrame, choices: Choices, products: DataFrame) -> DataFrame:
+    """The best products, with their ``product_name``, and results per category and sub-category."""
+    breakdowns = ["product_id", "category", "sub_category"]
     totals = choices.totals(fact, breakdowns, ["revenue", "profit", "units"])
-    keep = [*choices.columns, "caption"]
 
-    products = totals.where(_labels_sold("product_id"))
-    best = top_rows(products, TOP_LIST_LENGTH, choices.columns, [F.desc("revenue"), "label"])
+    sold = totals.where(labels_of("product_id"))
+    best = top_rows(sold, TOP_LIST_LENGTH, choices.columns, [F.desc("revenue"), "label"])
+    named = best.join(products.select(F.col("product_id").alias("label"), "product_name"), "label")
     top_list = Visual("top_products", F.lit(True), _columns("revenue", "profit", "rank"))
 
     groups = _with_margin(_with_share(totals.where(~labels_of("product_id")), choices))
     results = _columns("revenue", "profit", "margin_pct", "share_pct")
     charts = [
-        Visual("category", _labels_sold("category"), results),
-        Visual("sub_category", _labels_sold("sub_category"), _columns("units")),
+        Visual("category", labels_of("category"), results),
+        Visual("sub_category", labels_of("sub_category"), _columns("units")),
     ]
-    return lay_out(best, keep, [top_list]).unionByName(lay_out(groups, keep, charts))
+    listed = lay_out(named, [*choices.columns, "product_name"], [top_list])
+    return union_all([lay_out(groups, choices.columns, charts), listed])
 
 
 def profit_page(fact: DataFrame, choices: Choices, target: int = TARGET_MARGIN_PCT) -> DataFrame:
     """Profit cards, the margin against its target, margin by month and a category waterfall."""
-    breakdowns = dict.fromkeys([MONTH, "category"])
-    totals = _with_margin(choices.totals(fact, breakdowns, ["revenue", "cost", "profit"]))
+    totals = _with_margin(choices.totals(fact, [MONTH, "category"], ["revenue", "cost", "profit"]))
 
     revenue, profit, margin = F.col("revenue"), F.col("profit"), F.col("margin_pct")
     cards = {
@@ -211,8 +207,8 @@ def product_performance_page(
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
     """Write the product page for every year choice, optionally sliced by category."""
-    sales = read_model(spark, source, calendar).sales(slicers)
-    page = product_page(sales, Choices(calendar)).withColumnRenamed("caption", "product_name")
+    model = read_model(spark, source, calendar)
+    page = product_page(model.sales(slicers), Choices(calendar), model.products)
     return _store_page(page, "product_performance_page", output).drop("product_name")
 
 

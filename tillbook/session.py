@@ -1,8 +1,12 @@
 """Spark sessions and the settings the library's plans rely on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SPLIT_HOT_JOIN_KEYS = {
@@ -39,6 +43,22 @@ def start_session(
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:
+    """Run independent steps at once and return their results in order.
+
+    Spark then fills the cores that one step leaves idle, while it plans or waits for its last
+    tasks, with the tasks of another.
+    """
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, in_this_job_group(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session's owner has not chosen, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -22,6 +22,10 @@ class Shop(NamedTuple):
     items: DataFrame
     returns: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.items.sparkSession
+
     def rows_of(self, table: Table) -> DataFrame:
         return self[SHOP_TABLES.index(table)]
 

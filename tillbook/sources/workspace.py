@@ -1,12 +1,14 @@
 """Where jobs keep intermediate tables and write their results."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import concurrently, runs_on_one_machine
 from tillbook.sources.files import Files, TemporaryFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,11 +18,10 @@ _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_scratc
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a one-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -57,6 +58,13 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return read_parquet(spark, rows.schema, path).select(*rows.columns)
 
 
+def store_all(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """:func:`store` several datasets at once, each under its name in a folder."""
+    spark = next(iter(datasets.values())).sparkSession
+    writes = [partial(store, rows, f"{folder}/{name}") for name, rows in datasets.items()]
+    return dict(zip(datasets, concurrently(spark, writes), strict=True))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once for several uses, by way of a table on shared storage.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.batches import batch_limits, batch_number
 from tillbook.schemas import ITEMS, ORDER_UPDATES, ORDERS, RETURNS, Table
-from tillbook.session import temporary_defaults
+from tillbook.session import runs_on_one_machine, temporary_defaults
 from tillbook.sources.files import Files, literal_path, read_parquet
 from tillbook.sources.tables import read_table
 from tillbook.sources.workspace import scratch_folder, short_lived_scratch
@@ -71,7 +71,7 @@ class StreamingJob(ABC):
             for table in self.inputs
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporary_defaults(self.spark, _STATE_ON_DISK):
+        with temporary_defaults(self.spark, self._state_settings()):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -100,6 +100,13 @@ class StreamingJob(ABC):
             self.catch_up()
         return self.result()
 
+    def _state_settings(self) -> dict[str, str]:
+        if not runs_on_one_machine(self.spark):
+            return _STATE_ON_DISK
+        # Each shuffle partition has a store to open and commit, and Spark's default is 200.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+
     def _split(self, source: str, table: Table, n_deliveries: int) -> str:
         files, folder = Files(self.spark), f"{self.folder}/backfill/{table.name}"
         if not files.exists(f"{folder}/_ready"):
