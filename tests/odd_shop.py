@@ -19,15 +19,15 @@ from tillbook.schemas import (
 )
 
 AWKWARD_TEXT = [
-    *("a, b", 'say "hi"', '"', '""', "back\\slash", "ends in \\", '\\"', "#hash", "null", "\\N"),
-    *("two\nlines", "two\r\nlines", "carriage\rreturn", "\n", "ends in\r"),
-    *("  padded  ", "\ttabbed", " ", "no-break\u00a0", "Zoë 🌿", "ｚ", "名前", "\ufeffmark"),
+    "a, b", 'say "hi"', '"', '""', "back\\slash", "ends in \\", '\\"', "#hash", "null", "\\N",
+    "two\nlines", "two\r\nlines", "carriage\rreturn", "\n", "ends in\r",
+    "  padded  ", "\ttabbed", " ", "no-break\u00a0", "Zoë 🌿", "ｚ", "名前", "\ufeffmark",
 ]
 
 _DAYS = [
-    *(None, date(2000, 1, 1), date(2021, 12, 31), date(2022, 1, 1), date(2023, 2, 28)),
-    *(date(2024, 2, 28), date(2024, 2, 29), date(2024, 6, 30), date(2024, 7, 1)),
-    *(date(2024, 11, 30), date(2024, 12, 1), date(2024, 12, 31), date(2025, 1, 5)),
+    None, date(2000, 1, 1), date(2021, 12, 31), date(2022, 1, 1), date(2023, 2, 28),
+    date(2024, 2, 28), date(2024, 2, 29), date(2024, 6, 30), date(2024, 7, 1),
+    date(2024, 11, 30), date(2024, 12, 1), date(2024, 12, 31), date(2025, 1, 5),
 ]
 _GENDERS = ["Male", "Female", "Female", "Other", " male", "FEMALE\u00a0", "", None]
 _SEGMENTS = ["Consumer", "Corporate", "Corporate", "Home Office", "\tCORPORATE", "vip", None]
@@ -193,13 +193,13 @@ def _forms(rng: random.Random) -> list[dict]:
 
 def _text_lines(rng: random.Random) -> list[dict]:
     lines = [
-        *(None, "", ",,", ",,,", ",,,,", ",,,,,", "O1;P1;1;10", "x," * 5000),
+        None, "", ",,", ",,,", ",,,,", ",,,,,", "O1;P1;1;10", "x," * 5000,
         "order_id,product_id,quantity,unit_price,discount",
-        *("O1,P1,1,10", "O1,P1,1,10,", "O1,P1,1,10,0.1", "O1,P1,-2,-0.50,-0.05", "O1,P1,,,"),
-        *("O1,P1,1.0,10", "O1,P1,1,10.", "O1,P1,1,.5", "O1,P1,1,1.234", "O1,P1,1,1e3"),
-        *("O1,P1,2147483648,1", "O1,P1,1,99999999.99,99.99", "O1,P1,1,100000000", "O1,P1,1,1,100"),
-        *("O1,P1,1," + "0" * 60 + "1.5", "O1,P1,1," + "9" * 60, "O1,P1,-0,-0.00", "O1,P1,1,10\n"),
-        *("unknown,unknown,1,10", "unknown,P1,x,10", " O1,P1,1,10", "O1,P1  ,1,10", "O1 ,p1,1,10"),
+        "O1,P1,1,10", "O1,P1,1,10,", "O1,P1,1,10,0.1", "O1,P1,-2,-0.50,-0.05", "O1,P1,,,",
+        "O1,P1,1.0,10", "O1,P1,1,10.", "O1,P1,1,.5", "O1,P1,1,1.234", "O1,P1,1,1e3",
+        "O1,P1,2147483648,1", "O1,P1,1,99999999.99,99.99", "O1,P1,1,100000000", "O1,P1,1,1,100",
+        "O1,P1,1," + "0" * 60 + "1.5", "O1,P1,1," + "9" * 60, "O1,P1,-0,-0.00", "O1,P1,1,10\n",
+        "unknown,unknown,1,10", "unknown,P1,x,10", " O1,P1,1,10", "O1,P1  ,1,10", "O1 ,p1,1,10",
     ]
     numbered = [{"intake_id": 100 - number, "line": line} for number, line in enumerate(lines)]
     return numbered + rng.choices(numbered, k=6)

@@ -79,8 +79,8 @@ def test_age_bands_include_their_upper_edge(spark):
 
 def test_segments_start_at_their_lowest_score(spark):
     assert apply(spark, rfm_label, "score int", [3, 4, 5, 6, 8, 10, 12, None]) == [
-        *("Lost Customers", "At Risk", "At Risk", "Potential Loyalists", "Loyal Customers"),
-        *("Champions", "Champions", None),
+        "Lost Customers", "At Risk", "At Risk", "Potential Loyalists", "Loyal Customers",
+        "Champions", "Champions", None,
     ]
 
 

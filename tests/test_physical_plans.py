@@ -10,7 +10,7 @@ from tillbook.operators.joins import join_aggregate
 from tillbook.plans.cleaning import report_fact
 from tillbook.session import SPLIT_HOT_JOIN_KEYS, temporary_defaults
 from tillbook.sources.tables import read_shop
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 JOBS = named_jobs()
 
@@ -37,8 +37,8 @@ def test_a_report_reads_only_its_columns_and_dates(spark, small_source):
     plan = plan_of(spark, JOBS["profit_matrix"](spark, small_source))
     read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
     assert read == {
-        *("order_id", "product_id", "customer_id", "order_date", "category"),
-        *("cost_price", "quantity", "unit_price", "discount"),
+        "order_id", "product_id", "customer_id", "order_date", "category",
+        "cost_price", "quantity", "unit_price", "discount",
     }
     assert plan.count("FileScan") == 4
     assert "GreaterThanOrEqual(order_date,2022-01-01)" in plan

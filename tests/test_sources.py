@@ -16,7 +16,7 @@ from tillbook.sources.database import DATABASE_NAMES, Database
 from tillbook.sources.stored import AppendTable, PartitionedTable, UpsertTable
 from tillbook.sources.tables import read_shop
 from tillbook.sources.totals import RunningTotals
-from tillbook.sources.workspace import (
+from tillbook.workspace import (
     scratch_folder,
     shared_folder,
     short_lived_scratch,

@@ -16,10 +16,10 @@ STATED_AS = {
 
 # Estimates, samples and models have no single right result, and have tests of their own.
 OPEN_ENDED = {
-    *("approx_clv_tiers", "approx_distinct_kpis", "approx_margin_quantiles"),
-    *("approx_rolling_customers", "customer_sample_extract"),
-    *("churn_scores", "future_value_model", "product_recommendations"),
-    *("return_risk_scores", "revenue_forecast", "rfm_clusters"),
+    "approx_clv_tiers", "approx_distinct_kpis", "approx_margin_quantiles",
+    "approx_rolling_customers", "customer_sample_extract",
+    "churn_scores", "future_value_model", "product_recommendations",
+    "return_risk_scores", "revenue_forecast", "rfm_clusters",
 }
 
 JOBS = named_jobs()

@@ -73,13 +73,13 @@ def test_refused_lines_are_quarantined_with_their_reason(spark, folder):
     good = {"order_id": "A", "product_id": "P1", "quantity": 1, "unit_price": 5, "discount": 0}
     faults = [{}, {"order_id": None}, {"order_id": "B"}, {"product_id": "P9"}, {"quantity": 0}]
     job = LiveSalesFact(spark, folder, shop)
-    deliver(job, ITEMS, [{"item_id": n, **good, **fault} for n, fault in enumerate(faults)])
+    deliver(job, ITEMS, [{"item_id": n, **good, **fault} for n, fault in enumerate(faults * 2)])
 
     query = job.start(every="1 second")
     query.processAllAvailable()
     query.stop()
     reasons = values(job.quarantine.read(), "outcome", by="item_id")
-    assert reasons == ["no_order", "no_customer", "no_product", "invalid"]
+    assert reasons == ["no_order", "no_customer", "no_product", "invalid"] * 2
     assert values(job.result(), "revenue") == [5]
 
 

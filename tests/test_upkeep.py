@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.shops import frame, shop_of, values
+from tillbook.files import Files
 from tillbook.jobs.fact_upkeep import merge_returns, monthly_raw_fact, open_fact_table, restate_fact
 from tillbook.jobs.orders import OrderTable, order_history
 from tillbook.jobs.value_mart import ValueMart, changed_customers, customer_clv_incremental
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.customers import customer_clv
 from tillbook.schemas import ORDER_UPDATES, ORDERS
-from tillbook.sources.files import Files
 from tillbook.sources.tables import read_shop, read_table
 from tillbook.statements import statement
 

@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -22,7 +23,7 @@ from tillbook.session import start_session
 from tillbook.sources.database import Database
 from tillbook.sources.snapshots import SnapshotError, SnapshotFolder
 from tillbook.sources.tables import read_shop
-from tillbook.sources.workspace import scratch_folder, store
+from tillbook.workspace import scratch_folder, store
 
 _SOURCE_HELP = "folder that holds the tables as <table name>.parquet"
 
@@ -66,8 +67,8 @@ def _import(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in named_jobs().items():
-        print(f"{name:<27}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in named_jobs().items()}
+    sys.stdout.write("".join(f"{name:<27}{purpose}\n" for name, purpose in purposes.items()))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -12,7 +12,7 @@ from tillbook.operators.ranges import RangeWindow
 from tillbook.plans.cleaning import read_report_fact
 from tillbook.plans.performance import sales_by_product
 from tillbook.sources.tables import read_shop
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 # The share of all orders that a bundle candidate must be found in.
 BUNDLE_SUPPORT = Fraction("0.0005")

@@ -15,7 +15,7 @@ from tillbook.plans.customers import customer_clv
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.schemas import ITEMS, ORDERS
 from tillbook.sources.tables import read_table
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 # A HyperLogLog sketch with 2**14 registers takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14

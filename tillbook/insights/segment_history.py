@@ -12,7 +12,7 @@ from tillbook.plans.scoring import assign_segments
 from tillbook.report.calendar import REPORT_CALENDAR
 from tillbook.sources.stored import PartitionedTable
 from tillbook.sources.tables import Shop, read_shop
-from tillbook.sources.workspace import output_folder, stage
+from tillbook.workspace import output_folder, stage
 
 PREVIOUS_YEAR_END = date(2023, 12, 31)
 QUARTER_ENDS = tuple(REPORT_CALENDAR.quarter_ends)

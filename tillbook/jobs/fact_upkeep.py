@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import money_sum, or_zero
 from tillbook.jobs.orders import is_delete, latest_changes
-from tillbook.jobs.refresh import MID_YEAR_RUN
 from tillbook.operators.joins import with_match_flag
 from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import clean_fact
@@ -20,9 +19,10 @@ from tillbook.plans.fact import RETURNED, raw_fact
 from tillbook.schemas import ORDER_UPDATES, ORDERS
 from tillbook.sources.stored import PartitionedTable
 from tillbook.sources.tables import Shop, read_shop, read_table
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 MONTH = "month_year"
+MID_YEAR = date(2024, 6, 30)
 
 
 class MergedReturns(NamedTuple):
@@ -119,7 +119,7 @@ def sales_fact_restatement(
 
 
 def late_returns_merge(
-    spark: SparkSession, source: str, output: str | None = None, known_until: date = MID_YEAR_RUN
+    spark: SparkSession, source: str, output: str | None = None, known_until: date = MID_YEAR
 ) -> DataFrame:
     """Merge later returns into a clean fact stored with the earlier ones; list changed orders."""
     shop, folder = read_shop(spark, source), output_folder(spark, output)

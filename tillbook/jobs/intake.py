@@ -10,7 +10,7 @@ from tillbook.operators.unions import union_all
 from tillbook.schemas import CUSTOMER_INTAKE, CUSTOMERS, ITEM_INTAKE, ITEMS, Field, Table
 from tillbook.sources.stored import AppendTable
 from tillbook.sources.tables import read_shop, read_table
-from tillbook.sources.workspace import output_folder, stage
+from tillbook.workspace import output_folder, stage
 
 
 class Intake:

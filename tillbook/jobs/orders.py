@@ -18,7 +18,7 @@ from tillbook.plans.performance import sales_by_month
 from tillbook.schemas import ORDER_UPDATES, ORDERS
 from tillbook.sources.stored import UpsertTable
 from tillbook.sources.tables import read_shop, read_table
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 JANUARY_CLOSE = datetime(2025, 2, 1, tzinfo=UTC)
 
@@ -55,8 +55,10 @@ class OrderTable:
         """Apply a batch of changes, all or none. Those already reflected have no effect."""
         latest = stage(latest_changes(changes))
         moment = F.struct("changed_at", "update_id")
-        stored = self._table.lookup(latest).select("order_id", moment.alias("stored"))
-        is_newer = F.col("stored.update_id").isNull() | (moment > F.col("stored"))
+        # Any change beats an original row, so the bulk of the table need not be read.
+        changed_before = self._table.lookup(latest, among=F.col("update_id").isNotNull())
+        stored = changed_before.select("order_id", moment.alias("stored"))
+        is_newer = F.col("stored").isNull() | (moment > F.col("stored"))
         newer = latest.join(stored, "order_id", "left").where(is_newer)
         self._table.upsert(newer, self._table.next_batch())
 

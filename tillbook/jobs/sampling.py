@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, RETURNS, Table
 from tillbook.sources.tables import Shop, read_shop, table_path
-from tillbook.sources.workspace import output_folder, store
+from tillbook.workspace import output_folder, store
 
 
 def sample_shop(shop: Shop, folder: str, fraction: float, seed: int = 0) -> Shop:

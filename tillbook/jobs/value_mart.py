@@ -17,7 +17,7 @@ from tillbook.plans.customers import (
 from tillbook.plans.scoring import assign_tiers
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.sources.totals import RunningTotals
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 PREVIOUS_MONTH_END = date(2024, 11, 30)
 

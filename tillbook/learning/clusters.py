@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.files import Files
 from tillbook.plans.customers import RECENCY_DATE, rfm_base
-from tillbook.sources.files import Files
-from tillbook.sources.workspace import output_folder, stage
+from tillbook.workspace import output_folder, stage
 
 N_CLUSTERS = 5
 

@@ -16,7 +16,7 @@ from tillbook.learning.quality import report_quality
 from tillbook.operators.periods import all_periods
 from tillbook.plans.cleaning import read_report_fact
 from tillbook.report.calendar import REPORT_CALENDAR
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 # The level is the mean daily revenue of this many days before the forecast begins.
 LEVEL_DAYS = 92

@@ -15,7 +15,7 @@ from tillbook.learning.regression import predict, train
 from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import read_report_fact
 from tillbook.schemas import SEGMENTS
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 CUT_OFF = date(2024, 6, 30)
 HORIZON_MONTHS = 6

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranges import RangeWindow
-from tillbook.sources.workspace import store
+from tillbook.workspace import store
 
 log = logging.getLogger(__name__)
 

@@ -17,7 +17,7 @@ from tillbook.operators.joins import join_aggregate
 from tillbook.operators.ranges import RANGE, RangeWindow
 from tillbook.operators.top import top_rows
 from tillbook.plans.cleaning import read_report_fact
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 LIST_LENGTH = 10
 

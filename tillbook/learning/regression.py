@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillbook.files import Files
 from tillbook.operators.unions import one_row
-from tillbook.sources.files import Files
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 
 def train(

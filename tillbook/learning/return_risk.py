@@ -12,7 +12,7 @@ from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import report_fact
 from tillbook.report.calendar import REPORT_CALENDAR
 from tillbook.sources.tables import read_shop
-from tillbook.sources.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, stage, store
 
 # Categories are hashed into this many flags, so a new one needs no retraining to be scored.
 CATEGORY_FLAGS = 128

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_aggregate
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

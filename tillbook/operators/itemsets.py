@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import join_aggregate
 from tillbook.operators.top import top_rows
 from tillbook.operators.unions import union_all
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 # A basket with more items than this is oversized, and no array holds many more.
 BLOCK_SIZE = 256

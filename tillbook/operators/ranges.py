@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_null_safe
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 RANGE = "_range"
 

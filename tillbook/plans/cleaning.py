@@ -19,7 +19,7 @@ from tillbook.functions.text import tidy_label
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.plans.fact import FACT_COLUMNS, RETURNED, fact_rows, raw_fact
 from tillbook.sources.tables import Shop, read_shop
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 # Lines that agree in these columns are the same line entered twice.
 LINE_COLUMNS = ["order_id", "product_id", "quantity", "unit_price", "discount"]

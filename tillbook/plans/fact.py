@@ -84,8 +84,8 @@ def sales_fact(spark: SparkSession, source: str) -> DataFrame:
 def sales_fact_brief(spark: SparkSession, source: str) -> DataFrame:
     """Extract the fact with just the columns that say who bought what, where and for how much."""
     return sales_fact(spark, source).select(
-        *("order_id", "order_date", "ship_mode", "region"),
-        *("customer_name", "segment", "city"),
-        *("product_name", "category", "brand"),
-        *("quantity", "revenue", "profit"),
+        "order_id", "order_date", "ship_mode", "region",
+        "customer_name", "segment", "city",
+        "product_name", "category", "brand",
+        "quantity", "revenue", "profit",
     )

@@ -19,7 +19,7 @@ from tillbook.plans.customers import (
     rfm_base,
 )
 from tillbook.sources.tables import Shop, read_shop
-from tillbook.sources.workspace import stage
+from tillbook.workspace import stage
 
 
 def assign_tiers(values: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:

@@ -16,8 +16,8 @@ HIGHLANDS_CORPORATE_2024 = Slicers(
 )
 
 _CUSTOMER_COLUMNS = [
-    *("customer_id", "customer_name", "segment", "city"),
-    *("total_orders", "total_revenue", "clv_tier"),
+    "customer_id", "customer_name", "segment", "city",
+    "total_orders", "total_revenue", "clv_tier",
 ]
 
 

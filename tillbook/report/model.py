@@ -19,7 +19,7 @@ from tillbook.plans.scoring import scored_customers
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.sources.snapshots import Marts
 from tillbook.sources.tables import Shop, read_shop
-from tillbook.sources.workspace import output_folder, store_all
+from tillbook.workspace import output_folder, store_all
 
 # The tables that the fact links to, each with the key that must be unique in it.
 LINKS = {
@@ -31,9 +31,9 @@ LINKS = {
 
 # The columns that a fact row can look up. The last two groups are renamed on the way.
 CUSTOMER_LOOKUPS = (
-    *("clv_estimate", "clv_tier", "first_order_date", "last_order_date"),
-    *("recency_days", "frequency", "monetary"),
-    *("r_score", "f_score", "m_score", "rfm_score", "rfm_segment"),
+    "clv_estimate", "clv_tier", "first_order_date", "last_order_date",
+    "recency_days", "frequency", "monetary",
+    "r_score", "f_score", "m_score", "rfm_score", "rfm_segment",
 )
 PRODUCT_LOOKUPS = {"product_revenue": "total_revenue", "product_margin_pct": "profit_margin_pct"}
 CALENDAR_LOOKUPS = {
@@ -174,9 +174,9 @@ def star_model(
     marts = build_marts(read_shop(spark, source), calendar.end)
     model = store_model(marts, f"{output_folder(spark, output)}/model", calendar)
     columns = [
-        *("order_id", "order_date", "customer_id", "product_id"),
-        *("quantity", "selling_price", "discount", "revenue"),
-        *("clv_estimate", "clv_tier", "rfm_score", "rfm_segment"),
+        "order_id", "order_date", "customer_id", "product_id",
+        "quantity", "selling_price", "discount", "revenue",
+        "clv_estimate", "clv_tier", "rfm_score", "rfm_segment",
         *PRODUCT_LOOKUPS,
         *CALENDAR_LOOKUPS,
     ]

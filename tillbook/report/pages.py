@@ -18,7 +18,7 @@ from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.report.choices import ALL, MONTH, TOTAL, Choices, labels_of
 from tillbook.report.measures import AVG_CLV, TOP_CUSTOMER_CLV
 from tillbook.report.model import EVERYTHING, ReportModel, Slicers, read_model
-from tillbook.sources.workspace import output_folder, store
+from tillbook.workspace import output_folder, store
 
 TARGET_MARGIN_PCT = 30
 TOP_LIST_LENGTH = 10

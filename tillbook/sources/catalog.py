@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.files import Files
 from tillbook.operators.constraints import with_generated_ids
 from tillbook.schemas import SHOP_TABLES, Table
-from tillbook.sources.files import Files
 from tillbook.sources.tables import Shop
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import Files, literal_path
+from tillbook.files import Files, literal_path
 
 
 class Marts(NamedTuple):

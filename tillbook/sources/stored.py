@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillbook.files import Files, read_parquet
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.top import top_rows
 from tillbook.operators.unions import union_all
-from tillbook.sources.files import Files, read_parquet
 
 _BATCH = "_batch"
 
@@ -107,9 +107,12 @@ class UpsertTable(_BatchTable):
         unchanged = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
         return unchanged.drop(_BATCH).unionByName(self._latest(changes))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        versions = self._versions(self._live_folders())
+    def lookup(self, keys: DataFrame, among: Column | str = "true") -> DataFrame:
+        """The latest row of each of ``keys``, ``among`` the rows that meet a condition.
+
+        The condition reaches the scan, where it can rule out whole files.
+        """
+        versions = self._versions(self._live_folders()).where(among)
         return self._latest(join_null_safe(versions, keys.select(*self.key), self.key, "left_semi"))
 
     def _live_folders(self) -> list[str]:

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.files import read_parquet
 from tillbook.schemas import SHOP_TABLES, Table
 from tillbook.session import SPLIT_HOT_JOIN_KEYS, set_defaults
-from tillbook.sources.files import read_parquet
 
 
 class Shop(NamedTuple):

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.files import read_parquet
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.unions import union_all
-from tillbook.sources.files import read_parquet
 from tillbook.sources.stored import UpsertTable
-from tillbook.sources.workspace import stage, store
+from tillbook.workspace import stage, store
 
 
 class RunningTotals:

@@ -12,8 +12,8 @@ from tillbook.jobs.orders import is_delete
 from tillbook.schemas import ORDER_UPDATES
 from tillbook.sources.stored import AppendTable, UpsertTable
 from tillbook.sources.totals import RunningTotals
-from tillbook.sources.workspace import output_folder
 from tillbook.streaming.job import StreamingJob
+from tillbook.workspace import output_folder
 
 LATE_AFTER = timedelta(hours=24)
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.files import Files, literal_path, read_parquet
 from tillbook.operators.batches import batch_limits, batch_number
 from tillbook.schemas import ITEMS, ORDER_UPDATES, ORDERS, RETURNS, Table
 from tillbook.session import runs_on_one_machine, temporary_defaults
-from tillbook.sources.files import Files, literal_path, read_parquet
 from tillbook.sources.tables import read_table
-from tillbook.sources.workspace import scratch_folder, short_lived_scratch
+from tillbook.workspace import scratch_folder, short_lived_scratch
 
 # No row may be dropped for being late, so state has no watermark and must live on disk.
 _STATE_ON_DISK = {
@@ -63,7 +63,11 @@ class StreamingJob(ABC):
         return f"{self.folder}/inbox/{table.name}"
 
     def start(self, every: str | None = None, max_batch_bytes: int = 2**32) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 minute"``, or else until caught up."""
+        """Run a batch ``every`` so often, such as ``"1 minute"``, or else until caught up.
+
+        Equal rows pass through one task to be dropped as repeats, so ``max_batch_bytes`` also
+        bounds what a flood of copies can cost that task.
+        """
         streams = [
             self.spark.readStream.schema(table.schema)
             .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)

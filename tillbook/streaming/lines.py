@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import EXACT_AMOUNT, to_money
 from tillbook.insights.reconciliation import KEPT, with_outcome
+from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import LINE_COLUMNS, keep_valid_lines, tidy_fact
 from tillbook.plans.performance import order_sales
 from tillbook.schemas import ITEMS
 from tillbook.sources.stored import AppendTable
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.sources.totals import RunningTotals
-from tillbook.sources.workspace import output_folder
 from tillbook.streaming.job import StreamingJob
+from tillbook.workspace import output_folder
 
 
 class LiveSalesFact(StreamingJob):
-    """Appends each new, valid line to the fact, and any other to a quarantine with its reason.
+    """Appends valid lines to the fact, and all others to a quarantine with their reason.
 
-    A line equal to an earlier one is dropped first, however long ago that one came. The fact
-    leaves out the columns that need a median or a percentile of all rows.
+    Of equal lines only the first reaches the fact, however long ago it came. The fact leaves out
+    the columns that need a median or a percentile of all rows.
     """
 
     inputs = (ITEMS,)
@@ -38,12 +39,15 @@ class LiveSalesFact(StreamingJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return lines.dropDuplicates(LINE_COLUMNS)
+        first_copies = lines.select(*LINE_COLUMNS).dropDuplicates()
+        return union_all([lines, first_copies.withColumn("is_first_copy", F.lit(True))])
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        self._fact.append(keep_valid_lines(tidy_fact(self._shop._replace(items=rows))), batch)
-        refused = with_outcome(rows, self._shop).where(F.col("outcome") != KEPT)
-        self.quarantine.append(refused, batch)
+        with_new_lines = self._shop._replace(items=rows.where("is_first_copy"))
+        self._fact.append(keep_valid_lines(tidy_fact(with_new_lines)), batch)
+
+        judged = with_outcome(rows.where(F.col("is_first_copy").isNull()), self._shop)
+        self.quarantine.append(judged.where(F.col("outcome") != KEPT), batch)
 
     def result(self) -> DataFrame:
         return self._fact.read()

@@ -11,8 +11,8 @@ from tillbook.plans.customers import RECENCY_DATE, order_totals
 from tillbook.schemas import ORDERS, RETURNS
 from tillbook.sources.stored import AppendTable, UpsertTable
 from tillbook.sources.tables import Shop, read_shop
-from tillbook.sources.workspace import output_folder, stage, store
 from tillbook.streaming.job import StreamingJob
+from tillbook.workspace import output_folder, stage, store
 
 RETURN_WINDOW_DAYS = 30
 UNMATCHED = "unmatched"

@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.files import Files, TemporaryFolder, read_parquet
 from tillbook.session import concurrently, runs_on_one_machine
-from tillbook.sources.files import Files, TemporaryFolder, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
