@@ -21,6 +21,7 @@ from tillbook.schemas import (
 AWKWARD_TEXT = [
     "a, b", 'say "hi"', '"', '""', "back\\slash", "ends in \\", '\\"', "#hash", "null", "\\N",
     "two\nlines", "two\r\nlines", "carriage\rreturn", "\n", "ends in\r",
+    "\x00first", "in\x00side", "next\x85line", "line\u2028break",
     "  padded  ", "\ttabbed", " ", "no-break\u00a0", "Zoë 🌿", "ｚ", "名前", "\ufeffmark",
 ]
 

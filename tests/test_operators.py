@@ -99,10 +99,15 @@ def test_equal_values_share_a_quartile(spark, numbers, quartiles):
     assert values(with_quartiles(rows, {"q": F.col("value")}), "q", by="value") == quartiles
 
 
-def test_strict_quartiles_refuse_coinciding_edges(spark):
-    rows = spark.createDataFrame([(n,) for n in (1, 1, 1, 1, 1, 2, 3, 4)], "value int")
-    with pytest.raises(ValueError, match="coincide"):
-        with_quartiles(rows, {"q": F.col("value")}, strict=True)
+def test_strict_quartiles_refuse_only_edges_that_coincide(spark):
+    def quartiles(*numbers):
+        rows = spark.createDataFrame(zip(numbers), "value int")
+        return values(with_quartiles(rows, {"q": F.col("value")}, strict=True), "q")
+
+    assert quartiles(1, 2) == [1, 4]
+    for numbers in ((1, 1, 1, 1, 1, 2, 3, 4), (1, 2, 3, 4, 4)):
+        with pytest.raises(ValueError, match="coincide"):
+            quartiles(*numbers)
 
 
 def test_top_names_merge_equal_names_and_keep_ties(spark):

@@ -107,6 +107,8 @@ def test_senseless_requests_are_refused(model):
         m.ToDate("buyers_ytd", m.TOTAL_CUSTOMERS, "year")
     with pytest.raises(ValueError, match="two different measures"):
         evaluate(model, [m.AVG_ORDER_VALUE, m.money_total("total_revenue", "profit")])
+    with pytest.raises(ValueError, match="both named region"):
+        evaluate(model, [m.money_total("region", "profit")], by=["region"])
     with pytest.raises(ValueError, match="use a grain"):
         evaluate(model, [m.REVENUE_PY], by=["order_year"])
     with pytest.raises(ValueError, match="grain must be"):

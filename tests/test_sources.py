@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.shops import values
+from tillbook.cli import main
 from tillbook.jobs.loading import extract_database, profile_tables
+from tillbook.plans.cleaning import report_fact
 from tillbook.schemas import CUSTOMERS, ITEMS, ORDERS, SHOP_TABLES
 from tillbook.sources.catalog import ShopCatalog
 from tillbook.sources.database import DATABASE_NAMES, Database
+from tillbook.sources.snapshots import SnapshotFolder
 from tillbook.sources.stored import AppendTable, PartitionedTable, UpsertTable
 from tillbook.sources.tables import read_shop
 from tillbook.sources.totals import RunningTotals
@@ -189,6 +192,15 @@ def test_extraction_loses_and_repeats_nothing(spark, odd_source, embedded_url, f
         assert_same_rows(landed, original)
 
 
+def test_a_refresh_without_a_source_reads_the_database(
+    spark, odd_source, embedded_url, folder, monkeypatch
+):
+    monkeypatch.setattr(Database, "from_environment", lambda: Database(embedded_url))
+    main(["refresh", "--output", folder])
+    exported = SnapshotFolder(spark, folder).read().sales_fact
+    assert exported.count() == report_fact(read_shop(spark, odd_source)).count()
+
+
 def test_the_column_profile_counts_exactly(spark, odd_source):
     shop = read_shop(spark, odd_source)
     expected = {

@@ -33,16 +33,15 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     """
     counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
     counts = stage(counts.where(F.col("baskets") >= min_baskets))
-    members = members.join(counts, "item", "left_semi")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     sizes = stage(sizes.where(F.col("size") > block_size))
 
-    ordinary = members.join(sizes, "basket", "left_anti")
+    ordinary = members.join(sizes, "basket", "left_anti").join(counts, "item", "left_semi")
     found = _pairs_within(ordinary.groupBy("basket").agg(F.collect_list("item").alias("items")))
     if sizes.isEmpty():
         pairs = _count(found)
     else:
-        oversized = stage(members.join(sizes, "basket"))
+        oversized = stage(members.join(sizes, "basket").join(counts, "item", "left_semi"))
         largest_first = [F.desc("size"), "basket"]
         set_aside = min(min_baskets - 1, MOST_SET_ASIDE)
         aside = stage(top_rows(oversized, set_aside, ["item"], largest_first))

@@ -10,7 +10,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -66,16 +66,17 @@ def with_quartiles(
     ``rows`` is read twice, so stage it if it is costly.
     """
     keyed = rows.withColumns(dict(keys))
-    brackets = _brackets(keyed, list(keys), QUARTILES, by)
+    fractions = (Decimal(0), *QUARTILES, Decimal(1)) if strict else QUARTILES
+    brackets = _brackets(keyed, list(keys), fractions, by)
     quartiles = {}
     for name in keys:
         key, key_type = F.col(name), keyed.schema[name].dataType
         cases = []
         for group, found in brackets[name].items():
+            if strict and any(found[a].low == found[b].high for a, b in pairwise(fractions)):
+                raise ValueError(f"two quartile edges of {name} coincide")
             # No key lies between an interpolated edge and the key below it, so that one will do.
             edges = [found[fraction].low for fraction in QUARTILES]
-            if strict and len(set(edges)) < len(edges):
-                raise ValueError(f"the quartile edges of {name} coincide: {edges}")
             below = sum((key > _literal(edge, key_type)).cast("int") for edge in edges)
             cases.append(F.when(_is_group(by, group), 1 + below))
         quartiles[name] = F.coalesce(*cases, F.lit(None).cast("int"))

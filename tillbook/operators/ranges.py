@@ -1,6 +1,6 @@
 """Ordered window functions over a whole table, or over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -66,7 +66,9 @@ class RangeWindow:
         """Add ``name``: the value in the group's next row."""
         return self._neighbour(ranged, name, value, shift=F.lead, nearest=F.min_by)
 
-    def _neighbour(self, ranged: DataFrame, name: str, value: Column, shift, nearest) -> DataFrame:
+    def _neighbour(
+        self, ranged: DataFrame, name: str, value: Column, shift: Callable, nearest: Callable
+    ) -> DataFrame:
         # The struct tells a neighbour whose value is null from no neighbour at all.
         boxed = F.struct(value.alias("value"))
         carried = self._carry(
