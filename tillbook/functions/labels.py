@@ -12,13 +12,13 @@ AGE_GROUPS = ("18-25", "26-35", "36-45", "46-60", "60+")
 # Value tiers, from the lowest quartile of lifetime value to the highest.
 CLV_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
 
-# Behaviour segments, each with the lowest combined recency, frequency and spend score it takes.
+# Behaviour segments, each with the combined recency, frequency and spend scores it covers.
 RFM_SEGMENTS = {
-    "Champions": 10,
-    "Loyal Customers": 8,
-    "Potential Loyalists": 6,
-    "At Risk": 4,
-    "Lost Customers": 3,
+    "Champions": (10, 11, 12),
+    "Loyal Customers": (8, 9),
+    "Potential Loyalists": (6, 7),
+    "At Risk": (4, 5),
+    "Lost Customers": (3,),
 }
 
 
@@ -37,4 +37,5 @@ def clv_tier(quartile: Column) -> Column:
 
 def rfm_label(score: Column) -> Column:
     """The segment of a combined score from 3 to 12; null without a score."""
-    return F.coalesce(*(F.when(score >= lowest, label) for label, lowest in RFM_SEGMENTS.items()))
+    labels = {one: label for label, scores in RFM_SEGMENTS.items() for one in scores}
+    return F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))[score]

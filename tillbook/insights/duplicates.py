@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import match_key
 from tillbook.operators.components import connected_components
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_aggregate
-from tillbook.operators.unions import union_all
 from tillbook.plans.customers import customer_totals, lifetime_values, merge_totals, with_profile
 from tillbook.schemas import CUSTOMERS
 from tillbook.sources.tables import Shop, read_shop, read_table

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import periods_of
 from tillbook.functions.labels import clv_tier
 from tillbook.functions.money import money_sum, or_zero, to_money
+from tillbook.operators.frames import union_all
 from tillbook.operators.periods import PERIOD, all_periods
-from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import read_report_fact
 from tillbook.plans.customers import customer_clv
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar

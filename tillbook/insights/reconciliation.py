@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_sum, net_amount, or_zero, to_money
+from tillbook.operators.frames import one_row, union_all
 from tillbook.operators.joins import with_match_flag
-from tillbook.operators.unions import one_row, union_all
 from tillbook.plans.cleaning import LINE_COLUMNS, is_valid_line
 from tillbook.sources.tables import Shop, read_shop
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import money_sum, or_zero
 from tillbook.jobs.orders import is_delete, latest_changes
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import with_match_flag
-from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.fact import RETURNED, raw_fact
 from tillbook.schemas import ORDER_UPDATES, ORDERS

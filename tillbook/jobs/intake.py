@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import empty_as_null, parse_strictly
 from tillbook.operators.constraints import Rule, broken_rules, value_rules, with_generated_ids
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import with_match_flag
-from tillbook.operators.unions import union_all
 from tillbook.schemas import CUSTOMER_INTAKE, CUSTOMERS, ITEM_INTAKE, ITEMS, Field, Table
 from tillbook.sources.stored import AppendTable
 from tillbook.sources.tables import read_shop, read_table

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.batches import batch_limits, batch_number
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import with_match_flag
 from tillbook.operators.ranges import RangeWindow
 from tillbook.operators.top import top_rows
-from tillbook.operators.unions import union_all
 from tillbook.plans.performance import sales_by_month
 from tillbook.schemas import ORDER_UPDATES, ORDERS
 from tillbook.sources.stored import UpsertTable

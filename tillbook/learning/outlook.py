@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money_sum, or_zero
 from tillbook.learning.quality import amount_quality, probability_quality, report_quality
 from tillbook.learning.regression import predict, train
-from tillbook.operators.unions import union_all
+from tillbook.operators.frames import union_all
 from tillbook.plans.cleaning import read_report_fact
 from tillbook.schemas import SEGMENTS
 from tillbook.workspace import output_folder, stage, store

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.learning.outlook import CUT_OFF
 from tillbook.learning.quality import report_quality
+from tillbook.operators.frames import scatter
 from tillbook.operators.joins import join_aggregate
 from tillbook.operators.ranges import RANGE, RangeWindow
 from tillbook.operators.top import top_rows
@@ -90,7 +91,7 @@ def _best_new_products(
     places = (
         visits.withColumn("first_place", F.explode(stretches))
         # An account that owns much of the catalogue is read in stretches, by several tasks.
-        .repartition("customer_id", "first_place")
+        .transform(scatter, "customer_id", "first_place")
         .withColumn("place", F.explode(F.sequence(first, last)))
     )
     candidates = (

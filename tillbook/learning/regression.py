@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillbook.files import Files
-from tillbook.operators.unions import one_row
+from tillbook.operators.frames import one_row
 from tillbook.workspace import stage
 
 

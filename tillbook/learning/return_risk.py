@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.learning.quality import probability_quality, report_quality
 from tillbook.learning.regression import predict, train
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_aggregate
-from tillbook.operators.unions import union_all
 from tillbook.plans.cleaning import report_fact
 from tillbook.report.calendar import REPORT_CALENDAR
 from tillbook.sources.tables import read_shop

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_aggregate, with_match_flag
 from tillbook.operators.ranges import ordinal_rank
-from tillbook.operators.unions import union_all
 from tillbook.schemas import Table
 
 PRIMARY_KEY, FOREIGN_KEY = "primary_key", "foreign_key"

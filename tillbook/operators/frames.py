@@ -1,4 +1,4 @@
-"""Stacking DataFrames."""
+"""Small helpers for shaping DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -14,3 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def one_row(spark: SparkSession) -> DataFrame:
     """A row without columns, from which to generate labels or dates that must always show."""
     return spark.range(0, 1, numPartitions=1).drop("id")
+
+
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows that are about to multiply over all shuffle partitions.
+
+    Left to itself, Spark would merge those partitions because of their present small size.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -12,9 +12,9 @@ looked up in the baskets set aside. Larger sets grow from frequent ones by joins
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import scatter, union_all
 from tillbook.operators.joins import join_aggregate
 from tillbook.operators.top import top_rows
-from tillbook.operators.unions import union_all
 from tillbook.workspace import stage
 
 # A basket with more items than this is oversized, and no array holds many more.
@@ -114,8 +114,7 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
         blocks.where(F.col("block") > 0)
         .select("basket", earlier_block.alias("block"), F.col("items").alias("others"))
         .join(blocks, ["basket", "block"])
-        # A row is about to grow into thousands, so these few rows must not be coalesced.
-        .repartition(members.sparkSession.sparkContext.defaultParallelism, "items", "others")
+        .transform(scatter, "items", "others")
         .select(F.explode("items").alias("a"), "others")
         .select("a", F.explode("others").alias("b"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import period_length, period_start
-from tillbook.operators.unions import one_row
+from tillbook.operators.frames import one_row
 
 PERIOD = "period_start"
 

@@ -3,38 +3,43 @@
 Spark's exact ``percentile`` gathers every distinct value in one task. Here equal values are
 counted first, the counts are cut into sorted ranges, and only the ranges that hold a wanted
 position are searched. Just the values at those positions are collected.
+
+Below, a *series* is one column within one group, named by the column and the group's values.
 """
 
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate, pairwise
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ranges import RANGE, RangeWindow
 
 QUARTILES = (Decimal("0.25"), Decimal("0.5"), Decimal("0.75"))
 
 
-class _Bracket(NamedTuple):
-    """The values on either side of zero-based position ``(size - 1) * fraction``."""
+class _Series(NamedTuple):
+    """The number of values in a series, and the values at some zero-based sorted positions."""
 
     size: int
-    low: Any
-    high: Any
+    values: dict[int, Any]
 
+    def below(self, fraction: Decimal) -> Any:
+        return self.values[math.floor((self.size - 1) * fraction)]
 
-class _Place(NamedTuple):
-    """A zero-based position among the values of one series in one range."""
+    def above(self, fraction: Decimal) -> Any:
+        return self.values[math.ceil((self.size - 1) * fraction)]
 
-    range_number: int
-    offset: int
+    def interpolated(self, fraction: Decimal) -> Decimal:
+        below, above = Decimal(self.below(fraction)), Decimal(self.above(fraction))
+        return below + (above - below) * ((self.size - 1) * fraction % 1)
 
 
 def exact_quantiles(
@@ -45,14 +50,9 @@ def exact_quantiles(
     Nulls are ignored, and a column without a value gives ``None``. If ``weight`` names a column,
     each row counts that many times.
     """
-    brackets = _brackets(rows, list(fractions), sorted(set(fractions.values())), (), weight)
-    quantiles = dict.fromkeys(fractions)
-    for column, groups in brackets.items():
-        fraction = fractions[column]
-        size, low, high = groups[()][fraction]
-        low, high = Decimal(low), Decimal(high)
-        quantiles[column] = low + (high - low) * ((size - 1) * fraction % 1)
-    return quantiles
+    found = _search(rows, list(fractions), list(fractions.values()), weight=weight)
+    quantiles = {name: series.interpolated(fractions[name]) for (name,), series in found.items()}
+    return dict.fromkeys(fractions) | quantiles
 
 
 def with_quartiles(
@@ -65,58 +65,59 @@ def with_quartiles(
     within each ``by`` group, of which there must be few, such as a list of snapshot dates.
     ``rows`` is read twice, so stage it if it is costly.
     """
-    keyed = rows.withColumns(dict(keys))
+    rows = rows.withColumns(dict(keys))
+    key_types = dict(rows.dtypes)
     fractions = (Decimal(0), *QUARTILES, Decimal(1)) if strict else QUARTILES
-    brackets = _brackets(keyed, list(keys), fractions, by)
-    quartiles = {}
+    edges_per_group = defaultdict(list)
+    for (name, *group), series in _search(rows, list(keys), fractions, by).items():
+        if strict and any(series.below(a) == series.above(b) for a, b in pairwise(fractions)):
+            raise ValueError(f"two quartile edges of {name} coincide")
+        # No key lies between an interpolated edge and the key below it, so that one will do.
+        edges = [_literal(series.below(q), key_types[name]) for q in QUARTILES]
+        edges_per_group[name].append(F.when(_is_group(by, group), F.array(*edges)))
+
     for name in keys:
-        key, key_type = F.col(name), keyed.schema[name].dataType
-        cases = []
-        for group, found in brackets[name].items():
-            if strict and any(found[a].low == found[b].high for a, b in pairwise(fractions)):
-                raise ValueError(f"two quartile edges of {name} coincide")
-            # No key lies between an interpolated edge and the key below it, so that one will do.
-            edges = [found[fraction].low for fraction in QUARTILES]
-            below = sum((key > _literal(edge, key_type)).cast("int") for edge in edges)
-            cases.append(F.when(_is_group(by, group), 1 + below))
-        quartiles[name] = F.coalesce(*cases, F.lit(None).cast("int"))
-    return keyed.withColumns(quartiles)
-
-
-def _brackets(
+        no_edges = F.lit(None).cast(f"array<{key_types[name]}>")
+        below = sum((F.col(name) > F.col("_edges")[n]).cast("int") for n in range(len(QUARTILES)))
+        rows = rows.withColumn("_edges", F.coalesce(*edges_per_group[name], no_edges))
+        rows = rows.withColumn(name, 1 + below)
+    return rows.drop("_edges")
+
+
+def _search(
     rows: DataFrame,
     columns: Sequence[str],
     fractions: Sequence[Decimal],
-    by: Sequence[str],
+    by: Sequence[str] = (),
     weight: str | None = None,
-) -> dict[str, dict[tuple, dict[Decimal, _Bracket]]]:
-    """The bracket of every column, group and fraction, nested in that order."""
+) -> dict[tuple, _Series]:
+    """Every series with its values on either side of each fraction."""
     window = RangeWindow(order_by=columns, by=["_column", *by])
     counts = window.split(_value_counts(rows, columns, by, weight))
 
-    # A series is one column within one group. There is a row for each of them, plus one per cut.
+    # This collects one row per series, and one more for each cut between ranges.
     range_sizes = defaultdict(dict)
-    for *series, number, size in counts.groupBy(*window.by, RANGE).sum("_count").collect():
-        range_sizes[tuple(series)][number] = size
-    wanted = {
-        (series, fraction): _places_around(fraction, sizes)
-        for series, sizes in range_sizes.items()
-        for fraction in fractions
-    }
-    values = _values_at(counts, window, {place for pair in wanted.values() for place in pair})
-
-    brackets = defaultdict(lambda: defaultdict(dict))
-    for (series, fraction), (low, high) in wanted.items():
-        column, group, size = series[0], series[1:], sum(range_sizes[series].values())
-        bracket = _Bracket(size, values[series, low], values[series, high])
-        brackets[column][group][fraction] = bracket
-    return brackets
+    for *name, number, size in counts.groupBy(*window.by, RANGE).sum("_count").collect():
+        range_sizes[tuple(name)][number] = size
+    if not range_sizes:
+        return {}
+
+    places = [
+        dict(zip(window.by, name, strict=True)) | place
+        for name, sizes in range_sizes.items()
+        for place in _places(fractions, sizes)
+    ]
+    found = {name: _Series(sum(sizes.values()), {}) for name, sizes in range_sizes.items()}
+    for hit in _rows_at(counts, window, places).collect():
+        name = tuple(hit[column] for column in window.by)
+        found[name].values[hit["_position"]] = hit[hit["_column"]]
+    return found
 
 
 def _value_counts(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], weight: str | None
 ) -> DataFrame:
-    """One row per group, column and non-null value; the other columns are null in it."""
+    """One row per series and non-null value; the other columns are null in it."""
     filled_column = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in columns))
     return (
         rows.groupingSets([[*by, name] for name in columns], *by, *columns)
@@ -126,47 +127,31 @@ def _value_counts(
     )
 
 
-def _places_around(fraction: Decimal, range_sizes: Mapping[int, int]) -> list[_Place]:
-    """Where the values just below and just above a quantile of one series are."""
+def _places(fractions: Sequence[Decimal], range_sizes: Mapping[int, int]) -> Iterator[dict]:
+    """For each position next to a quantile of one series: its range, and its offset in that."""
     numbers = sorted(range_sizes)
     *starts, size = accumulate((range_sizes[number] for number in numbers), initial=0)
-    places = []
-    for position in (math.floor((size - 1) * fraction), math.ceil((size - 1) * fraction)):
+    exact_positions = [(size - 1) * fraction for fraction in fractions]
+    for position in {*map(math.floor, exact_positions), *map(math.ceil, exact_positions)}:
         index = bisect_right(starts, position) - 1
-        places.append(_Place(numbers[index], position - starts[index]))
-    return places
+        yield {"_position": position, RANGE: numbers[index], "_offset": position - starts[index]}
 
 
-def _values_at(
-    counts: DataFrame, window: RangeWindow, places: set[_Place]
-) -> dict[tuple[tuple, _Place], Any]:
-    """The value that each series has at each place, sorting only the ranges concerned."""
-    if not places:
-        return {}
-    covers_a_place = " OR ".join(
-        f"({RANGE} = {number} AND {offset} BETWEEN _end - _count AND _end - 1)"
-        for number, offset in places
-    )
-    hits = (
-        counts.where(F.col(RANGE).isin({place.range_number for place in places}))
-        .withColumn("_end", F.sum("_count").over(window.so_far_in_range))
-        .where(covers_a_place)
-        .collect()
-    )
-    return {
-        (tuple(hit[name] for name in window.by), place): hit[hit["_column"]]
-        for hit in hits
-        for place in places
-        if hit[RANGE] == place.range_number and 0 < hit["_end"] - place.offset <= hit["_count"]
-    }
+def _rows_at(counts: DataFrame, window: RangeWindow, places: list[dict]) -> DataFrame:
+    """The count that covers each place. Only the ranges concerned are sorted."""
+    wanted = F.broadcast(counts.sparkSession.createDataFrame(pa.Table.from_pylist(places)))
+    concerned = counts.where(F.col(RANGE).isin({place[RANGE] for place in places}))
+    summed = concerned.withColumn("_end", F.sum("_count").over(window.so_far_in_range))
+    covers = F.col("_offset").between(F.col("_end") - F.col("_count"), F.col("_end") - 1)
+    return join_null_safe(summed, wanted, [RANGE, *window.by]).where(covers)
 
 
-def _literal(value: Any, data_type: DataType) -> Column:
+def _literal(value: Any, data_type: str) -> Column:
     literal = F.struct(*map(F.lit, value)) if isinstance(value, Row) else F.lit(value)
-    return literal.cast(data_type.simpleString())
+    return literal.cast(data_type)
 
 
-def _is_group(by: Sequence[str], values: tuple) -> Column:
+def _is_group(by: Sequence[str], values: Sequence) -> Column:
     matches = F.lit(True)
     for name, value in zip(by, values, strict=True):
         matches &= F.col(name).eqNullSafe(value)

@@ -97,8 +97,9 @@ def clean_extract(raw: DataFrame) -> DataFrame:
         .transform(keep_valid_lines)
         .distinct()
         .fillna({"discount": 0})
+        .transform(standardize_text)
     )
-    return with_report_columns(standardize_text(find_corrections(valid).apply(valid)))
+    return with_report_columns(find_corrections(valid).apply(valid))
 
 
 def tidy_fact(shop: Shop) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import CLV_TIERS
 from tillbook.functions.money import growth_pct, or_zero, pct_or_zero, ratio_or_zero
+from tillbook.operators.frames import one_row, union_all
 from tillbook.operators.top import top_rows
-from tillbook.operators.unions import one_row, union_all
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.report.choices import ALL, MONTH, TOTAL, Choices, labels_of
 from tillbook.report.measures import AVG_CLV, TOP_CUSTOMER_CLV

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.files import Files, read_parquet
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.top import top_rows
-from tillbook.operators.unions import union_all
 
 _BATCH = "_batch"
 

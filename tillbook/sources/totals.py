@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.files import read_parquet
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_null_safe
-from tillbook.operators.unions import union_all
 from tillbook.sources.stored import UpsertTable
 from tillbook.workspace import stage, store
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import EXACT_AMOUNT, to_money
 from tillbook.insights.reconciliation import KEPT, with_outcome
-from tillbook.operators.unions import union_all
+from tillbook.operators.frames import union_all
 from tillbook.plans.cleaning import LINE_COLUMNS, keep_valid_lines, tidy_fact
 from tillbook.plans.performance import order_sales
 from tillbook.schemas import ITEMS

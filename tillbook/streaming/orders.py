@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY, money_sum
-from tillbook.operators.unions import union_all
+from tillbook.operators.frames import union_all
 from tillbook.plans.customers import RECENCY_DATE, order_totals
 from tillbook.schemas import ORDERS, RETURNS
 from tillbook.sources.stored import AppendTable, UpsertTable
