@@ -30,7 +30,8 @@ def daily_summaries(fact: DataFrame) -> DataFrame:
     """Per day and region: exact revenue, and sketches of the distinct orders and customers."""
     return fact.groupBy("order_date", "region").agg(
         money_sum("revenue").alias("revenue"),
-        F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
+        # A sketch of the text itself would ignore an empty id.
+        F.hll_sketch_agg(F.xxhash64("order_id"), SKETCH_BITS).alias("orders"),
         F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
     )
 
