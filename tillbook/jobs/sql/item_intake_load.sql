@@ -17,7 +17,7 @@ WITH fields AS (
         ) AS discount
     FROM (SELECT DISTINCT intake_id, string_split(line, ',') AS pieces FROM item_intake)
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         CASE
@@ -38,7 +38,7 @@ SELECT
     (SELECT coalesce(max(item_id), 0) FROM order_items) + row_number() OVER (ORDER BY intake_id)
         AS item_id,
     order_id, product_id, quantity, unit_price, discount
-FROM judged
+FROM checked
 WHERE status = 'loaded'
 UNION ALL BY NAME
-SELECT intake_id, status FROM judged WHERE status <> 'loaded'
+SELECT intake_id, status FROM checked WHERE status <> 'loaded'

@@ -46,8 +46,8 @@ class LiveSalesFact(StreamingJob):
         with_new_lines = self._shop._replace(items=rows.where("is_first_copy"))
         self._fact.append(keep_valid_lines(tidy_fact(with_new_lines)), batch)
 
-        judged = with_outcome(rows.where(F.col("is_first_copy").isNull()), self._shop)
-        self.quarantine.append(judged.where(F.col("outcome") != KEPT), batch)
+        checked = with_outcome(rows.where(F.col("is_first_copy").isNull()), self._shop)
+        self.quarantine.append(checked.where(F.col("outcome") != KEPT), batch)
 
     def result(self) -> DataFrame:
         return self._fact.read()
