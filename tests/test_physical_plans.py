@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.cli import named_jobs
 from tillbook.operators.joins import join_aggregate
 from tillbook.plans.cleaning import report_fact
+from tillbook.plans.fact import with_orders_per_return
 from tillbook.session import SPLIT_HOT_JOIN_KEYS, temporary_defaults
 from tillbook.sources.tables import read_shop
 from tillbook.workspace import stage
@@ -92,6 +93,14 @@ def test_a_hot_order_customer_and_product_are_each_split(skew_prone, medium_sour
     assert keys_split(skew_prone, per_order) == {"order_id", "customer_id", "product_id"}
 
 
+def test_the_returns_of_one_order_are_split(skew_prone, medium_source):
+    shop = read_shop(skew_prone, medium_source)
+    one_order = F.lit(shop.orders.first()["order_id"]).alias("order_id")
+    returns = stage(skew_prone.range(50_000).select(F.col("id").alias("return_id"), one_order))
+    orders = with_orders_per_return(shop._replace(returns=returns)).orders
+    assert keys_split(skew_prone, orders.select("order_id", "return_id")) == {"order_id"}
+
+
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(skew_prone):
     number = F.col("id")
     rows = skew_prone.range(30_000).withColumn("key", F.when(number % 3 == 0, 0).otherwise(number))

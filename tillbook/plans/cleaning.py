@@ -17,7 +17,7 @@ from tillbook.functions.dates import month_label
 from tillbook.functions.labels import age_group
 from tillbook.functions.text import tidy_label
 from tillbook.operators.quantiles import exact_quantiles
-from tillbook.plans.fact import FACT_COLUMNS, RETURNED, fact_rows, raw_fact
+from tillbook.plans.fact import COMPLETED, FACT_COLUMNS, RETURNED, fact_rows, raw_fact
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.workspace import stage
 
@@ -107,14 +107,14 @@ def tidy_fact(shop: Shop) -> DataFrame:
 
     It also has ``n_returns``, null for orders without one, and the tables' other columns.
     """
-    tidied = Shop(
+    returns = shop.returns.groupBy("order_id").agg(F.count("*").alias("n_returns"))
+    status = F.when(F.col("n_returns") > 0, RETURNED).otherwise(COMPLETED)
+    tidied = shop._replace(
         customers=standardize_text(shop.customers),
         products=standardize_text(shop.products),
-        orders=standardize_text(shop.orders),
-        items=shop.items,
-        returns=shop.returns.groupBy("order_id").agg(F.count("*").alias("n_returns")),
+        orders=standardize_text(shop.orders).join(returns, "order_id", "left"),
     )
-    return with_report_columns(fact_rows(tidied))
+    return with_report_columns(fact_rows(tidied).withColumn("order_status", status))
 
 
 def distinct_fact(shop: Shop) -> DataFrame:

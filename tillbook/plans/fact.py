@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_name
 from tillbook.functions.money import gain_amount, markup_pct, net_amount, net_price, to_money
+from tillbook.operators.frames import union_all
 from tillbook.sources.tables import Shop, read_shop
 
 RETURNED, COMPLETED = "Returned", "Completed"
@@ -59,21 +60,26 @@ def line_economics(lines: DataFrame) -> DataFrame:
 
 
 def fact_rows(shop: Shop) -> DataFrame:
-    """The fact's columns plus any others the tables carry, one row per line and return."""
-    returns = shop.returns.withColumn("_returned", F.lit(True))
-    orders = shop.orders.join(returns, "order_id", "left")
-    return (
-        order_lines(shop._replace(orders=orders))
-        .transform(order_date_parts)
-        .transform(line_economics)
-        .withColumn("order_status", F.when(F.col("_returned"), RETURNED).otherwise(COMPLETED))
-        .drop("_returned")
-    )
+    """Every column of the joined tables, with the date parts and the line economics."""
+    return order_lines(shop).transform(order_date_parts).transform(line_economics)
+
+
+def with_orders_per_return(shop: Shop) -> Shop:
+    """Give each order its ``order_status``, and repeat it for every ``return_id`` it has.
+
+    This is a left join, written as its two halves: Spark cannot split a hot key on the right of
+    an outer join, and one order may hold a large share of all returns.
+    """
+    returns = shop.returns.select("order_id", "return_id")
+    returned = shop.orders.join(returns, "order_id").withColumn("order_status", F.lit(RETURNED))
+    kept = shop.orders.join(returns.select("order_id").distinct(), "order_id", "left_anti")
+    orders = union_all([returned, kept.withColumn("order_status", F.lit(COMPLETED))])
+    return shop._replace(orders=orders)
 
 
 def raw_fact(shop: Shop) -> DataFrame:
     """The uncleaned fact. An order with several returns has its lines once per return."""
-    return fact_rows(shop).select(*FACT_COLUMNS)
+    return fact_rows(with_orders_per_return(shop)).select(*FACT_COLUMNS)
 
 
 def sales_fact(spark: SparkSession, source: str) -> DataFrame:
