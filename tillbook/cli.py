@@ -7,9 +7,10 @@ import json
 import logging
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import fields
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,7 @@ from tillbook.sources.snapshots import SnapshotError, SnapshotFolder
 from tillbook.sources.tables import read_shop
 from tillbook.workspace import scratch_folder, store
 
+_JOB_PACKAGES = ("plans", "report", "jobs", "insights", "streaming", "learning")
 _SOURCE_HELP = "folder that holds the tables as <table name>.parquet"
 
 
@@ -32,11 +34,17 @@ class UsageError(Exception):
     """The arguments parse but make no sense together."""
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"tillbook.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
+
+
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the library that needs only a session and a source folder, by name."""
+    """Every job on the shop's tables that needs only a session and a source folder, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(tillbook.__path__, "tillbook."):
-        module = importlib.import_module(found.name)
+    for module in _job_modules():
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [one.name for one in parameters if one.default is one.empty]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_aggregate
-from tillbook.workspace import stage
+from tillbook.workspace import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = map(F.col, links.columns)
     ordered = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = stage(ordered.distinct())
+    relay = Relay()
+    links = relay.stage(ordered.distinct())
     while not _only_stars(links):
-        links = stage(_small_star(stage(_large_star(links))))
+        links = relay.stage(_small_star(relay.stage(_large_star(links))))
     return links.toDF("node", "root")
 
 

@@ -1,7 +1,7 @@
 """Where jobs keep intermediate tables and write their results."""
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -28,9 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that lasts until the application ends."""
+    return _new_scratch(spark).path
+
+
+def _new_scratch(spark: SparkSession) -> TemporaryFolder:
     folder = Files(spark).make_temporary_folder(shared_folder(spark), "tillbook")
     _short_lived.get([]).append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -72,3 +76,26 @@ def stage(rows: DataFrame) -> DataFrame:
     the rows' true size for choosing joins, and lets each use read only its own columns.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def stage_outcome(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``work`` returns, and remove the tables that it staged on the way."""
+    path = f"{scratch_folder(spark)}/rows"
+    with short_lived_scratch():
+        return store(work(), path)
+
+
+class Relay:
+    """Stages the successive states of an iteration, keeping only the latest."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage rows, which may be computed from the previous state, and then remove that state."""
+        folder = _new_scratch(rows.sparkSession)
+        staged = store(rows, f"{folder.path}/rows")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return staged
