@@ -17,9 +17,10 @@ from tillbook.operators.joins import with_match_flag
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.fact import RETURNED, raw_fact
 from tillbook.schemas import ORDER_UPDATES, ORDERS
+from tillbook.sources.snapshots import SNAPSHOT_SCHEMAS
 from tillbook.sources.stored import PartitionedTable
 from tillbook.sources.tables import Shop, read_shop, read_table
-from tillbook.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, short_lived_scratch, stage, store
 
 MONTH = "month_year"
 MID_YEAR = date(2024, 6, 30)
@@ -124,8 +125,11 @@ def late_returns_merge(
     """Merge later returns into a clean fact stored with the earlier ones; list changed orders."""
     shop, folder = read_shop(spark, source), output_folder(spark, output)
     was_known = (F.col("return_date") <= known_until).eqNullSafe(True)
-    starting_fact = clean_fact(shop._replace(returns=shop.returns.where(was_known)))
-    table = open_fact_table(starting_fact, f"{folder}/clean_sales_fact")
+    schema = SNAPSHOT_SCHEMAS["sales_fact"]
+    table = PartitionedTable(spark, f"{folder}/clean_sales_fact", schema, MONTH)
+    if not table.batches():
+        with short_lived_scratch():
+            table.replace(clean_fact(shop._replace(returns=shop.returns.where(was_known))))
 
     merged = merge_returns(table, shop.returns.where(~was_known))
     store(merged.unmatched_returns, f"{folder}/quarantine/unmatched_returns")

@@ -27,6 +27,9 @@ LINE_COLUMNS = ["order_id", "product_id", "quantity", "unit_price", "discount"]
 # The hand-typed labels that the report groups by.
 LABELS = ("gender", "segment", "region", "ship_mode", "category", "sub_category", "order_status")
 
+# The columns that cleaning changes by a statistic of all rows.
+CORRECTED_COLUMNS = ("shipping_days", "profit_margin_pct")
+
 MARGIN_CAP_QUANTILE = Decimal("0.99")
 
 
@@ -92,14 +95,14 @@ def with_report_columns(fact: DataFrame) -> DataFrame:
 
 def clean_extract(raw: DataFrame) -> DataFrame:
     """Clean a raw fact that comes without its source tables, such as an archived extract."""
-    valid = stage(
+    valid = (
         parse_dates(raw, ["order_date", "ship_date"])
         .transform(keep_valid_lines)
         .distinct()
         .fillna({"discount": 0})
         .transform(standardize_text)
     )
-    return with_report_columns(find_corrections(valid).apply(valid))
+    return with_report_columns(corrected(valid))
 
 
 def tidy_fact(shop: Shop) -> DataFrame:
@@ -134,12 +137,17 @@ def report_fact(shop: Shop) -> DataFrame:
     return keep_valid_lines(distinct_fact(shop)).drop("copies")
 
 
-def clean_fact(shop: Shop) -> DataFrame:
-    """The fully cleaned fact. Its two statistics are computed now, from a narrow pass."""
-    fact = report_fact(shop)
+def corrected(fact: DataFrame) -> DataFrame:
+    """Fill and cap valid rows. They are staged, so the statistics and the result share one join."""
+    fact = stage(fact)
     return find_corrections(fact).apply(fact)
 
 
+def clean_fact(shop: Shop) -> DataFrame:
+    """The fully cleaned fact."""
+    return corrected(report_fact(shop))
+
+
 def read_report_fact(spark: SparkSession, source: str) -> DataFrame:
     """:func:`report_fact` of the tables in a folder."""
     return report_fact(read_shop(spark, source))

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.files import Files, literal_path
+from tillbook.functions.money import money_sum
 
 
 class Marts(NamedTuple):
@@ -69,6 +71,12 @@ def mart_columns(mart: str) -> list[str]:
     return [name.lower() for name in _header(mart)]
 
 
+def revenue_column(rows: DataFrame) -> str:
+    """The name under which a mart or extract holds its revenue."""
+    (name,) = {"revenue", "total_revenue", "monetary"}.intersection(rows.columns)
+    return name
+
+
 class SnapshotError(Exception):
     """A snapshot is missing, unfinished or not in the declared form."""
 
@@ -99,11 +107,18 @@ class SnapshotFolder:
         """Withdraw the date from readers while its exports are being replaced."""
         self._write_status(run_date, {"complete": False})
 
-    def export(self, mart: str, rows: DataFrame, run_date: date) -> None:
-        """Write one mart in place of any earlier export of the same date."""
-        writer = rows.select(*mart_columns(mart)).toDF(*_header(mart)).write
+    def export(self, mart: str, rows: DataFrame, run_date: date) -> dict:
+        """Write one mart in place of any earlier export of the same date.
+
+        Returns its ``n_rows``, ``n_cols`` and ``revenue_sum``, counted as the rows are written.
+        """
+        rows, totals = rows.select(*mart_columns(mart)), Observation()
+        revenue = money_sum(revenue_column(rows)).alias("revenue_sum")
+        observed = rows.observe(totals, F.count("*").alias("n_rows"), revenue)
+        writer = observed.toDF(*_header(mart)).write
         writer = writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
         Files(self.spark).publish(f"{self.path}/{self.file_name(mart, run_date)}", writer.csv)
+        return {"n_cols": len(rows.columns), **totals.get}
 
     def complete(self, run_date: date, report: dict) -> None:
         """Offer the date to readers, and keep the run's report with it."""
