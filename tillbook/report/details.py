@@ -123,6 +123,8 @@ def customer_detail(
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
     """Give the rows of the customer table and of the frequency-against-spend chart."""
+    if of_sales := slicers.picked.keys() - slicers.of_customers().picked.keys():
+        raise ValueError(f"{min(of_sales)} selects sales; use customer_drill_through for that")
     behaviour = ["recency_days", "frequency", "monetary", "rfm_segment"]
     customers = read_model(spark, source, calendar).selected_customers(slicers)
     return customers.select(*_CUSTOMER_COLUMNS, *behaviour)

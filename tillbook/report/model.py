@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.files import Files, read_parquet
 from tillbook.functions.text import tidy_label
-from tillbook.plans.cleaning import report_fact
+from tillbook.operators.joins import join_null_safe
+from tillbook.plans.cleaning import CORRECTED_COLUMNS, corrected, report_fact
 from tillbook.plans.customers import RECENCY_DATE
 from tillbook.plans.marts import build_marts
 from tillbook.plans.performance import sales_by_product
 from tillbook.plans.scoring import scored_customers
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
-from tillbook.sources.snapshots import Marts
-from tillbook.sources.tables import Shop, read_shop
-from tillbook.workspace import output_folder, store_all
+from tillbook.schemas import ITEMS
+from tillbook.sources.snapshots import SNAPSHOT_SCHEMAS, Marts
+from tillbook.sources.tables import Shop, read_shop, table_path
+from tillbook.workspace import output_folder, short_lived_scratch, store_all
 
 # The tables that the fact links to, each with the key that must be unique in it.
 LINKS = {
@@ -66,6 +69,16 @@ class Slicers:
     def picked(self) -> dict[str, Collection]:
         return {column: values for column, values in vars(self).items() if values is not None}
 
+    def of_customers(self) -> Slicers:
+        """Only the slicers that describe a customer and not a sale."""
+        return replace(self, order_year=None, region=None, category=None)
+
+    def with_prior_years(self) -> Slicers:
+        """These slicers widened to the years that the picked ones are compared with."""
+        if self.order_year is None:
+            return self
+        return replace(self, order_year={year - n for year in self.order_year for n in (0, 1)})
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Apply the slicers whose column ``rows`` has."""
         for column, values in self.picked.items():
@@ -84,23 +97,31 @@ class ReportModel:
     Slicers flow from the linked tables to the fact and never back: picking a tier restricts
     sales, but picking a year or region leaves the customer marts whole. No slicer changes a
     customer's tier or segment.
+
+    ``catalogue`` is a cheaper source of product names than ``products``. A fact that is not
+    ``fully_cleaned`` is filled and capped by :meth:`sales` when a request reads those columns.
     """
 
     fact: DataFrame
     load_customers: Callable[[], DataFrame]
     products: DataFrame
     calendar: Calendar = REPORT_CALENDAR
+    catalogue: DataFrame | None = None
+    fully_cleaned: bool = True
 
     @classmethod
     def from_shop(
         cls, shop: Shop, as_of: date = RECENCY_DATE, calendar: Calendar = REPORT_CALENDAR
     ) -> ReportModel:
-        """A model straight over the source tables. Customers are scored only if asked about.
-
-        Its fact has shipping times unfilled and line margins uncapped.
-        """
-        fact, products = report_fact(shop), sales_by_product(shop)
-        return cls(fact, lambda: scored_customers(shop, as_of), products, calendar)
+        """A model straight over the source tables. Nothing is computed until it is asked about."""
+        return cls(
+            fact=report_fact(shop),
+            load_customers=lambda: scored_customers(shop, as_of),
+            products=sales_by_product(shop),
+            calendar=calendar,
+            catalogue=shop.products,
+            fully_cleaned=False,
+        )
 
     @classmethod
     def from_marts(cls, marts: Marts, calendar: Calendar = REPORT_CALENDAR) -> ReportModel:
@@ -114,6 +135,16 @@ class ReportModel:
         """One row per buyer with value, tier, scores and segment. Labels are as typed."""
         return self.load_customers()
 
+    @cached_property
+    def clean_fact(self) -> DataFrame:
+        """The fact with its shipping times filled and its margins capped."""
+        return self.fact if self.fully_cleaned else corrected(self.fact)
+
+    @property
+    def product_names(self) -> DataFrame:
+        named = self.products if self.catalogue is None else self.catalogue
+        return named.select("product_id", "product_name")
+
     def selected_customers(self, slicers: Slicers = EVERYTHING) -> DataFrame:
         """The rows of :attr:`customers` that pass the three customer slicers."""
         typed = F.col("segment")
@@ -121,14 +152,18 @@ class ReportModel:
         return slicers.restrict(tidied).withColumn("segment", F.col("_typed")).drop("_typed")
 
     def sales(self, slicers: Slicers = EVERYTHING, columns: Iterable[str] = ()) -> DataFrame:
-        """The fact rows that pass the slicers, joined only to the tables that ``columns`` need."""
+        """The fact rows that pass the slicers.
+
+        Looked-up columns, shipping time and line margin are there only if ``columns`` names them.
+        """
         wanted = {*columns, *slicers.picked}
-        rows = self.fact
+        plain = wanted.isdisjoint(CORRECTED_COLUMNS)
+        rows = self.fact.drop(*CORRECTED_COLUMNS) if plain else self.clean_fact
         if names := [name for name in CUSTOMER_LOOKUPS if name in wanted]:
             rows = rows.join(self.customers.select("customer_id", *names), "customer_id", "left")
         if not wanted.isdisjoint(PRODUCT_LOOKUPS):
             products = _renamed(self.products, {"product_id": "product_id", **PRODUCT_LOOKUPS})
-            rows = rows.join(products, "product_id", "left")
+            rows = join_null_safe(rows, products, ["product_id"], "left")
         if not wanted.isdisjoint(CALENDAR_LOOKUPS):
             days = self.calendar.days(rows.sparkSession)
             days = _renamed(days, {"order_date": "calendar_date", **CALENDAR_LOOKUPS})
@@ -144,23 +179,32 @@ def _renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:
 def read_model(
     spark: SparkSession, source: str, calendar: Calendar = REPORT_CALENDAR
 ) -> ReportModel:
-    """The model over the tables in a folder, with recency counted from the calendar's end."""
+    """The model over a folder of stored marts, or else of source tables.
+
+    Marts are stored by an import or by :func:`store_model`, and need no join, cleaning or scoring.
+    Over source tables, recency is counted from the calendar's end.
+    """
+    files = Files(spark)
+    if files.exists(f"{source}/sales_fact") and not files.exists(table_path(source, ITEMS)):
+        schemas = {mart: SNAPSHOT_SCHEMAS[mart].lower() for mart in Marts._fields}
+        marts = (read_parquet(spark, schemas[mart], f"{source}/{mart}") for mart in schemas)
+        return ReportModel.from_marts(Marts(*marts), calendar)
     return ReportModel.from_shop(read_shop(spark, source), calendar.end, calendar)
 
 
-def require_many_to_one(name: str, table: DataFrame, key: str) -> None:
-    """Refuse a lookup table that would repeat fact rows."""
-    repeated = table.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1))
-    if example := repeated.first():
-        raise ValueError(f"{name} has {example['count']} rows with {key} {example[key]}")
+def require_many_to_one(tables: Mapping[str, DataFrame]) -> None:
+    """Refuse any lookup table among ``tables`` that would repeat fact rows."""
+    for name in sorted(LINKS.keys() & tables.keys()):
+        key = LINKS[name]
+        if example := tables[name].groupBy(key).count().where(F.col("count") > 1).first():
+            raise ValueError(f"{name} has {example['count']} rows with {key} {example[key]}")
 
 
 def store_model(marts: Marts, folder: str, calendar: Calendar = REPORT_CALENDAR) -> ReportModel:
     """Store the marts and the calendar as typed tables, check their links and model them."""
     days = calendar.days(marts.sales_fact.sparkSession)
     tables = store_all({**marts._asdict(), "calendar": days}, folder)
-    for name, key in LINKS.items():
-        require_many_to_one(name, tables[name], key)
+    require_many_to_one(tables)
     return ReportModel.from_marts(Marts(*map(tables.get, Marts._fields)), calendar)
 
 
@@ -171,8 +215,9 @@ def star_model(
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
     """Store the report's model and show what each fact row links to."""
-    marts = build_marts(read_shop(spark, source), calendar.end)
-    model = store_model(marts, f"{output_folder(spark, output)}/model", calendar)
+    folder = f"{output_folder(spark, output)}/model"
+    with short_lived_scratch():
+        model = store_model(build_marts(read_shop(spark, source), calendar.end), folder, calendar)
     columns = [
         "order_id", "order_date", "customer_id", "product_id",
         "quantity", "selling_price", "discount", "revenue",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import CLV_TIERS
 from tillbook.functions.money import growth_pct, or_zero, pct_or_zero, ratio_or_zero
 from tillbook.operators.frames import one_row, union_all
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.top import top_rows
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.report.choices import ALL, MONTH, TOTAL, Choices, labels_of
@@ -97,7 +98,7 @@ def product_page(fact: DataFrame, choices: Choices, products: DataFrame) -> Data
 
     sold = totals.where(labels_of("product_id"))
     best = top_rows(sold, TOP_LIST_LENGTH, choices.columns, [F.desc("revenue"), "label"])
-    named = best.join(products.select(F.col("product_id").alias("label"), "product_name"), "label")
+    named = join_null_safe(best, products.withColumnRenamed("product_id", "label"), ["label"])
     top_list = Visual("top_products", F.lit(True), _columns("revenue", "profit", "rank"))
 
     groups = _with_margin(_with_share(totals.where(~labels_of("product_id")), choices))
@@ -146,7 +147,11 @@ def buyer_breakdowns(buyers: DataFrame, choice: list[str], by_revenue: list[str]
 
 
 def customer_page(model: ReportModel, slicers: Slicers = EVERYTHING) -> DataFrame:
-    """Value cards, segment counts, the best customers and their make-up, for each tier choice."""
+    """Value cards, segment counts, the best customers and their make-up, for each tier choice.
+
+    Year, region and category describe sales and not customers. They restrict the three visuals
+    drawn from sales, and leave the lifetime figures whole.
+    """
     choice, everything = ["tier_slicer"], F.lit(True)
     selected = model.selected_customers(slicers)
 
@@ -164,7 +169,8 @@ def customer_page(model: ReportModel, slicers: Slicers = EVERYTHING) -> DataFram
         per_choice(selected), TOP_LIST_LENGTH, choice, [F.desc("clv_estimate"), "customer_id"]
     ).withColumnRenamed("customer_name", "label")
     buyers = (
-        model.fact.groupBy("customer_id", "age_group", "segment", "gender")
+        slicers.restrict(model.fact)
+        .groupBy("customer_id", "age_group", "segment", "gender")
         .agg(F.sum("revenue").alias("revenue"))
         .join(selected.select("customer_id", "clv_tier"), "customer_id")
     )
@@ -181,6 +187,12 @@ def customer_page(model: ReportModel, slicers: Slicers = EVERYTHING) -> DataFram
     return union_all(visuals).select(*choice, "visual", "label", "customer_id", "measure", "value")
 
 
+def _compared_sales(model: ReportModel, slicers: Slicers) -> tuple[DataFrame, Choices]:
+    """The sales and choices of a page that must see last year whichever years are picked."""
+    choices = Choices(model.calendar, picked_years=slicers.order_year)
+    return model.sales(slicers.with_prior_years()), choices
+
+
 def _store_page(page: DataFrame, name: str, output: str | None) -> DataFrame:
     """Write a page with one folder per visual."""
     folder = output_folder(page.sparkSession, output)
@@ -194,9 +206,9 @@ def sales_overview_page(
     slicers: Slicers = EVERYTHING,
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
-    """Write the sales page for every year choice, optionally sliced by region or segment."""
-    sales = read_model(spark, source, calendar).sales(slicers)
-    return _store_page(sales_page(sales, Choices(calendar)), "sales_overview_page", output)
+    """Write the sales page for every year choice, under any slicers."""
+    sales, choices = _compared_sales(read_model(spark, source, calendar), slicers)
+    return _store_page(sales_page(sales, choices), "sales_overview_page", output)
 
 
 def product_performance_page(
@@ -206,9 +218,9 @@ def product_performance_page(
     slicers: Slicers = EVERYTHING,
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
-    """Write the product page for every year choice, optionally sliced by category."""
+    """Write the product page for every year choice, under any slicers."""
     model = read_model(spark, source, calendar)
-    page = product_page(model.sales(slicers), Choices(calendar), model.products)
+    page = product_page(model.sales(slicers), Choices(calendar), model.product_names)
     return _store_page(page, "product_performance_page", output).drop("product_name")
 
 
@@ -219,7 +231,7 @@ def customer_segments_page(
     slicers: Slicers = EVERYTHING,
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
-    """Write the customer page for every tier choice, optionally sliced by either segment."""
+    """Write the customer page for every tier choice, under any slicers."""
     page = customer_page(read_model(spark, source, calendar), slicers)
     return _store_page(page, "customer_segments_page", output)
 
@@ -231,6 +243,6 @@ def profit_analysis_page(
     slicers: Slicers = EVERYTHING,
     calendar: Calendar = REPORT_CALENDAR,
 ) -> DataFrame:
-    """Write the profit page for every year choice."""
-    sales = read_model(spark, source, calendar).sales(slicers)
-    return _store_page(profit_page(sales, Choices(calendar)), "profit_analysis_page", output)
+    """Write the profit page for every year choice, under any slicers."""
+    sales, choices = _compared_sales(read_model(spark, source, calendar), slicers)
+    return _store_page(profit_page(sales, choices), "profit_analysis_page", output)

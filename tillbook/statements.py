@@ -2,7 +2,7 @@
 
 Each package keeps its statements in a ``sql`` folder. They are written for clarity, not speed,
 and share no logic with the Spark plans. A statement may read others as tables by naming them in
-a ``-- uses:`` line.
+a ``-- uses:`` line. There, ``statement AS table`` stands in for a table from that point on.
 """
 
 import re
@@ -19,21 +19,24 @@ def statement(name: str) -> str:
 
 def with_dependencies(text: str) -> str:
     """Put the statements that ``text`` uses before it, as common table expressions."""
-    used: dict[str, str] = {}
-    _gather(text, used)
-    if not used:
-        return text
-    definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in used.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{text})"
+    scopes: list[dict[str, str]] = [{}]
+    _gather(text, scopes)
+    for scope in filter(None, reversed(scopes)):
+        definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in scope.items())
+        text = f"WITH {definitions}\nSELECT * FROM (\n{text})"
+    return text
 
 
-def _gather(text: str, used: dict[str, str]) -> None:
+def _gather(text: str, scopes: list[dict[str, str]]) -> None:
     for line in _USES.findall(text):
-        for name in line.split(", "):
-            if name not in used:
+        for use in line.split(", "):
+            name, _, replaced = use.partition(" AS ")
+            if not any(name in scope for scope in scopes):
                 body = _text(name)
-                _gather(body, used)
-                used[name] = body
+                _gather(body, scopes)
+                scopes[-1][name] = body
+            if replaced:
+                scopes.append({replaced: f"SELECT * FROM {name}"})
 
 
 def _text(name: str) -> str:
