@@ -15,8 +15,8 @@ from tillbook.operators.joins import with_match_flag
 from tillbook.operators.ranges import RangeWindow
 from tillbook.operators.top import top_rows
 from tillbook.plans.performance import sales_by_month
-from tillbook.schemas import ORDER_UPDATES, ORDERS
-from tillbook.sources.stored import UpsertTable
+from tillbook.schemas import ITEM_ENTRIES, ORDER_UPDATES, ORDERS
+from tillbook.sources.stored import UpsertTable, hash_part
 from tillbook.sources.tables import read_shop, read_table
 from tillbook.workspace import output_folder, stage, store
 
@@ -44,7 +44,7 @@ class OrderTable:
     _SCHEMA = f"{ORDERS.schema}, change_type string, changed_at timestamp, update_id bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, self._SCHEMA, key=["order_id"])
+        self._table = UpsertTable(spark, path, self._SCHEMA, ["order_id"], hash_part("order_id"))
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the original orders, unless that has been done."""
@@ -96,10 +96,15 @@ def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def orders_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The order table as it stood at a moment, including the changes made at that very moment."""
+    """The orders placed by a moment, with the changes made up to that very moment.
+
+    An original row holds from its order date on, by the moment's own time zone, or always if it
+    has no date. For a moment before the change log it is the oldest version there is.
+    """
+    placed = F.col("order_date").isNull() | (F.col("order_date") <= moment.date())
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
-    return history.where(begun & not_ended).select(*ORDERS.columns)
+    return history.where(placed & begun & not_ended).select(*ORDERS.columns)
 
 
 def orders_upsert(
@@ -128,7 +133,12 @@ def order_versions(spark: SparkSession, source: str, output: str | None = None)
 def monthly_trend_as_of(
     spark: SparkSession, source: str, moment: datetime = JANUARY_CLOSE
 ) -> DataFrame:
-    """Reproduce the monthly trend with the orders as they stood at a past moment."""
+    """Reproduce the monthly trend as it stood at a past moment.
+
+    Orders placed and lines entered later are left out. A line whose entry time is unknown counts.
+    """
     shop = read_shop(spark, source)
     history = order_history(shop.orders, read_table(spark, source, ORDER_UPDATES))
-    return sales_by_month(shop._replace(orders=orders_as_of(history, moment)))
+    entered_later = read_table(spark, source, ITEM_ENTRIES).where(F.col("entered_at") > moment)
+    items = shop.items.join(entered_later, "item_id", "left_anti")
+    return sales_by_month(shop._replace(orders=orders_as_of(history, moment), items=items))

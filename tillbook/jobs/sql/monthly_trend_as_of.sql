@@ -19,4 +19,8 @@ SELECT
     round(sum(gain), 2) AS total_profit
 FROM costed_items
 JOIN orders_then USING (order_id)
+WHERE coalesce(order_date <= DATE '2025-02-01', true)
+    AND item_id NOT IN (
+        SELECT item_id FROM item_entries WHERE entered_at > TIMESTAMPTZ '2025-02-01 00:00:00+00'
+    )
 GROUP BY ALL

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import EXACT_AMOUNT
 from tillbook.operators.batches import batch_limits
+from tillbook.operators.joins import keys_of
 from tillbook.plans.customers import (
     RECENCY_DATE,
     customer_totals_at,
@@ -17,7 +18,7 @@ from tillbook.plans.customers import (
 from tillbook.plans.scoring import assign_tiers
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.sources.totals import RunningTotals
-from tillbook.workspace import output_folder, stage, store
+from tillbook.workspace import output_folder, short_lived_scratch, stage, store
 
 PREVIOUS_MONTH_END = date(2024, 11, 30)
 
@@ -25,8 +26,8 @@ PREVIOUS_MONTH_END = date(2024, 11, 30)
 class ValueMart:
     """The value mart, stored as unrounded totals so that rounding never builds up.
 
-    A batch is numbered by the last ``item_id`` it covers, so the list of applied batches also
-    says where to resume.
+    A batch is numbered by the last ``item_id`` it covers, so the last applied batch also says
+    where to resume, and which lines of a delivery have been merged before.
     """
 
     def __init__(self, shop: Shop, path: str):
@@ -40,15 +41,24 @@ class ValueMart:
                 "first_order_date date, last_order_date date"
             ),
             combine={"first_order_date": F.min, "last_order_date": F.max},
+            dated_by=F.col("first_order_date"),
         )
 
     def backlog(self) -> DataFrame:
         """The shop's lines that come after the last applied batch."""
-        applied, items = self._totals.batches(), self._shop.items
-        return items.where(F.col("item_id") > applied[-1]) if applied else items
+        applied, items = self._totals.last_batch(), self._shop.items
+        return items if applied is None else items.where(F.col("item_id") > applied)
 
     def merge(self, lines: DataFrame, last_item_id: int) -> None:
-        """Add the lines up to ``last_item_id`` to their customers, unless that has been done."""
+        """Add the lines up to ``last_item_id`` to their customers, but none that were added before.
+
+        Deliveries may thus overlap or repeat in any way, as long as they leave no gap.
+        """
+        applied = self._totals.last_batch()
+        if applied is not None:
+            if last_item_id <= applied:
+                return
+            lines = lines.where(F.col("item_id") > applied)
         per_order = order_totals(lines.where(F.col("item_id") <= last_item_id))
         orders = self._shop.orders.select(
             "order_id",
@@ -56,7 +66,10 @@ class ValueMart:
             F.col("order_date").alias("first_order_date"),
             F.col("order_date").alias("last_order_date"),
         )
-        self._totals.add(per_order.join(orders, "order_id"), batch=last_item_id)
+        with short_lived_scratch():
+            per_order = stage(per_order)
+            orders = orders.join(keys_of(per_order, "order_id"), "order_id", "left_semi")
+            self._totals.add(per_order.join(orders, "order_id"), batch=last_item_id)
 
     def read(self) -> DataFrame:
         return lifetime_values(with_profile(self._totals.read(), self._shop.customers))

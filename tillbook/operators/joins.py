@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_KEY_BYTES = 64 << 20
+_KEY_OVERHEAD_BYTES = 48
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,3 +33,15 @@ def with_match_flag(rows: DataFrame, parent: DataFrame, key: str, flag: str) ->
     """Add ``flag``: whether the row's ``key`` occurs in ``parent``, where it must be unique."""
     present = parent.select(key, F.lit(True).alias(flag))
     return rows.join(present, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def keys_of(batch: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys of stored rows, marked for broadcast if they measure small enough.
+
+    A semi join with them then picks a small batch's rows out of a large table without shuffling
+    that table. The keys of a large batch are joined by shuffle like any others.
+    """
+    distinct = batch.select(*keys).distinct()
+    size = sum(F.octet_length(F.concat_ws("", key)) + _KEY_OVERHEAD_BYTES for key in keys)
+    (total,) = distinct.agg(F.sum(size)).first()
+    return F.broadcast(distinct) if (total or 0) <= BROADCAST_KEY_BYTES else distinct

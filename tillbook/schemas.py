@@ -133,3 +133,6 @@ CUSTOMER_INTAKE = Table(
 )
 
 ITEM_INTAKE = Table("item_intake", (Field("intake_id", "bigint"), Field("line", "string")))
+
+# When each order line was entered. Some lines have no entry, or one without a time.
+ITEM_ENTRIES = Table("item_entries", (Field("item_id", "bigint"), Field("entered_at", "timestamp")))

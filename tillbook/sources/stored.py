@@ -1,12 +1,12 @@
 """Parquet tables that jobs change batch by batch.
 
 Each batch is written once, to a numbered folder of its own, and counts only when its marker
-file exists. A job that stops halfway thus leaves the earlier state readable, a batch that is
-delivered again is skipped, and a change costs in proportion to the batch and not to the table.
-A table must have one writer at a time.
+file exists. A job that stops halfway thus leaves the earlier state readable, and a batch that is
+delivered again is skipped. A table must have one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,35 +15,25 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.files import Files, read_parquet
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import join_null_safe
+from tillbook.operators.joins import join_null_safe, keys_of
 from tillbook.operators.top import top_rows
 
-_BATCH = "_batch"
+_WRITE, _PART = "_write", "_part"
+_HASH_PARTS = 1024
 
 
-class _BatchTable:
-    _MARKER = "_SUCCESS"
+def hash_part(column: str) -> Column:
+    """A ``part`` for an :class:`UpsertTable` whose keys have no date to group them by."""
+    return F.pmod(F.xxhash64(column), F.lit(_HASH_PARTS))
+
 
+class _StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
         self._files = Files(spark)
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches applied so far, in order."""
-        return self._numbers("batch")
-
-    def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
-
-    def _numbers(self, kind: str) -> list[int]:
-        markers = self._files.glob(self.path, f"{kind}_*/{self._MARKER}")
-        return sorted(int(marker.split("/")[-2].partition("_")[2]) for marker in markers)
-
-    def _folder(self, number: int, kind: str = "batch") -> str:
-        return f"{self.path}/{kind}_{number}"
-
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
@@ -55,6 +45,21 @@ class _BatchTable:
         return read_parquet(self._spark, StructType([*self.schema, *extra_fields]), *folders)
 
 
+class _BatchTable(_StoredTable):
+    _MARKER = "_SUCCESS"
+
+    def batches(self) -> list[int]:
+        """The numbers of the batches applied so far, in order."""
+        markers = self._files.glob(self.path, f"batch_*/{self._MARKER}")
+        return sorted(int(marker.split("/")[-2].partition("_")[2]) for marker in markers)
+
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch_{batch}"
+
+
 class AppendTable(_BatchTable):
     """A table that only grows."""
 
@@ -68,8 +73,18 @@ class AppendTable(_BatchTable):
         return self._read([self._folder(batch) for batch in self.batches()])
 
 
-class UpsertTable(_BatchTable):
-    """A table with one row per key, in which the row of the highest batch number holds."""
+class UpsertTable(_StoredTable):
+    """A table with one row per key, in which the row of the highest batch number holds.
+
+    Writes are numbered from 1 and folded like the digits of a counter: every ``compact_after``-th
+    takes in those since the last such one, and so on upwards. The folders to read, the times a row
+    is rewritten and the markers to probe thus all grow only with the logarithm of the history.
+
+    ``part`` is a whole number of bounded range that never changes for a key, such as its date.
+    Folded writes are split by it, and a lookup opens only the parts of the keys it is given.
+    """
+
+    _MARKER = "_batch.json"
 
     def __init__(
         self,
@@ -77,54 +92,108 @@ class UpsertTable(_BatchTable):
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        compact_after: int = 32,
+        part: Column | None = None,
+        compact_after: int = 8,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._part = part
         self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows, at most one per key, unless this batch has been applied before.
+    def last_batch(self) -> int | None:
+        writes = self._count_writes()
+        return self._batch_of(writes) if writes else None
 
-        Now and then the whole table is written as one snapshot, to keep reads from slowing down.
-        """
-        applied = self.batches()
-        if batch in applied:
-            return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"batch {batch} comes after batch {applied[-1]} in {self.path}")
-        self._write(self._typed(rows).withColumn(_BATCH, _long(batch)), self._folder(batch))
-        if len(self._live_folders()) > self._compact_after:
-            snapshot = self.read().withColumn(_BATCH, _long(batch))
-            self._write(snapshot, self._folder(batch, "snapshot"))
+    def next_batch(self) -> int:
+        last = self.last_batch()
+        return 0 if last is None else last + 1
 
-    def read(self) -> DataFrame:
-        """The current rows. The oldest folder, usually by far the largest, is not sorted."""
-        folders = self._live_folders()
-        base, changes = self._versions(folders[:1]), self._versions(folders[1:])
-        if len(folders) <= 1:
-            return base.drop(_BATCH)
+    def has_applied(self, batch: int) -> bool:
+        """Whether a batch has been applied. One that was passed over is refused."""
+        writes = range(1, self._count_writes() + 1)
+        place = bisect_left(writes, batch, key=self._batch_of)
+        if place < len(writes) and self._batch_of(writes[place]) != batch:
+            raise ValueError(f"batch {batch} comes after batch {self.last_batch()} in {self.path}")
+        return place < len(writes)
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Insert or replace rows, at most one per key, unless this batch has been applied."""
+        if self.has_applied(batch):
+            return
+        number = self._count_writes() + 1
+        rows, split_by = self._typed(rows).withColumn(_WRITE, _long(number)), []
+        if folded := [old for old in self._live(number - 1) if old not in self._live(number)]:
+            rows = self._latest(self._versions(folded).unionByName(rows))
+            if self._part is not None:
+                split_by = [_PART]
+                rows = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+        self._write(rows, self._folder(number), *split_by)
+        self._files.write_text(f"{self._folder(number)}/{self._MARKER}", json.dumps(batch))
+
+    def read(self, among: Column | str = "true") -> DataFrame:
+        """The current rows, ``among`` those whose key meets a condition.
+
+        The oldest write, usually by far the largest, is not sorted.
+        """
+        live = self._live(self._count_writes())
+        base, changes = (self._versions(writes).where(among) for writes in (live[:1], live[1:]))
+        if len(live) <= 1:
+            return base.drop(_WRITE)
         unchanged = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.drop(_BATCH).unionByName(self._latest(changes))
+        return unchanged.unionByName(self._latest(changes)).drop(_WRITE)
 
     def lookup(self, keys: DataFrame, among: Column | str = "true") -> DataFrame:
-        """The latest row of each of ``keys``, ``among`` the rows that meet a condition.
+        """The latest rows that match stored ``keys``, ``among`` the rows that meet a condition.
 
-        The condition reaches the scan, where it can rule out whole files.
+        ``keys`` holds some or all key columns, and those that ``part`` reads. The condition
+        reaches the scan, where it can rule out whole files.
         """
-        versions = self._versions(self._live_folders()).where(among)
-        return self._latest(join_null_safe(versions, keys.select(*self.key), self.key, "left_semi"))
-
-    def _live_folders(self) -> list[str]:
-        snapshot = self._numbers("snapshot")[-1:]
-        later = [batch for batch in self.batches() if not snapshot or batch > snapshot[0]]
-        return [*(self._folder(n, "snapshot") for n in snapshot), *map(self._folder, later)]
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        return self._read(folders, StructField(_BATCH, LongType()))
+        live, parts = self._live(self._count_writes()), None
+        if any(map(self._is_split, live)):
+            parts = [part for (part,) in keys.select(self._part).distinct().collect()]
+        given = [name for name in self.key if name in keys.columns]
+        versions = self._versions(live, parts).where(among)
+        found = join_null_safe(versions, keys_of(keys, *given), given, "left_semi")
+        return self._latest(found).drop(_WRITE)
+
+    def _folder(self, write: int) -> str:
+        return f"{self.path}/write_{write}"
+
+    def _batch_of(self, write: int) -> int:
+        return json.loads(self._files.read_text(f"{self._folder(write)}/{self._MARKER}"))
+
+    def _count_writes(self) -> int:
+        def is_missing(write: int) -> bool:
+            return not self._files.exists(f"{self._folder(write)}/{self._MARKER}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _live(self, writes: int) -> list[int]:
+        """Those of the first ``writes`` that no later one has taken in, oldest first."""
+        live, span = [], 1
+        while writes:
+            while writes % (span * self._compact_after) == 0:
+                span *= self._compact_after
+            live.append(writes)
+            writes -= span
+        return live[::-1]
+
+    def _is_split(self, write: int) -> bool:
+        return self._part is not None and write % self._compact_after == 0
+
+    def _versions(self, writes: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
+        pattern = f"{_PART}=*" if parts is None else f"{_PART}={{{','.join(map(str, parts))}}}"
+        folders = []
+        for write in writes:
+            folder = self._folder(write)
+            folders += self._files.glob(folder, pattern) if self._is_split(write) else [folder]
+        return self._read(folders, StructField(_WRITE, LongType())).drop(_PART)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_rows(versions, 1, self.key, [F.desc(_BATCH)]).select(*self.schema.names)
+        return top_rows(versions, 1, self.key, [F.desc(_WRITE)]).select(*self.schema.names, _WRITE)
 
 
 class PartitionedTable(_BatchTable):

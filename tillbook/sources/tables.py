@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.files import read_parquet
+from tillbook.operators.joins import keys_of
 from tillbook.schemas import SHOP_TABLES, Table
-from tillbook.session import SPLIT_HOT_JOIN_KEYS, set_defaults
+from tillbook.session import SPLIT_HOT_JOIN_KEYS, concurrently, set_defaults
+from tillbook.workspace import stage
 
 
 class Shop(NamedTuple):
@@ -33,6 +36,22 @@ class Shop(NamedTuple):
         """The shop without later and undated orders."""
         return self._replace(orders=self.orders.where(F.col("order_date") <= day))
 
+    def behind(self, lines: DataFrame) -> Shop:
+        """A shop of some stored lines and only the rows that they refer to.
+
+        Each table is scanned once, and what is left of it is staged for the joins that follow.
+        """
+        order_ids, product_ids = keys_of(lines, "order_id"), keys_of(lines, "product_id")
+        pairs = (self.orders, order_ids), (self.returns, order_ids), (self.products, product_ids)
+        steps = [partial(_having_keys, *pair) for pair in pairs]
+        orders, returns, products = concurrently(self.spark, steps)
+        customers = _having_keys(self.customers, keys_of(orders, "customer_id"))
+        return Shop(customers, products, orders, lines, returns)
+
+
+def _having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return stage(rows.join(keys, keys.columns, "left_semi"))
+
 
 def table_path(source: str, table: Table) -> str:
     return f"{source}/{table.name}.parquet"

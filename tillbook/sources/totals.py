@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.files import read_parquet
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_null_safe
-from tillbook.sources.stored import UpsertTable
-from tillbook.workspace import stage, store
+from tillbook.sources.stored import UpsertTable, hash_part
+from tillbook.workspace import short_lived_scratch, stage
 
 
 class RunningTotals:
     """One row per ``key`` with some ``figures`` and ``total_orders``; both are DDL strings.
 
     Figures are summed unless ``combine`` names another aggregate, such as a minimum. Distinct
-    counts cannot be summed, because an order may turn up in several batches, so a ledger beside
-    the totals lists the orders counted so far. A batch's ledger entries are written first and
-    count only once its totals are, which makes the two change together.
+    counts cannot be summed, because an order may turn up in several batches, so a ledger lists the
+    orders counted so far. It shares one table with the totals, which are the rows without an
+    ``order_id``, so the two change together.
+
+    The ledger is filed by date, and a batch reads only the dates that it touches. ``dated_by``
+    gives that date, which must never change for an entry; by default it is the first key column.
     """
 
     def __init__(
@@ -29,45 +31,44 @@ class RunningTotals:
         key: str,
         figures: str,
         combine: Mapping[str, Callable[[str], Column]] | None = None,
+        dated_by: Column | None = None,
+        compact_after: int = 8,
     ):
-        self._spark, self._path = spark, path
         self._key = StructType.fromDDL(key).names
-        self._ledger_schema = f"{key}, order_id string"
-        schema = f"{key}, total_orders bigint, {figures}"
-        self._totals = UpsertTable(spark, f"{path}/totals", schema, self._key)
+        self._figures = ["total_orders", *StructType.fromDDL(figures).names]
         self._combine = combine or {}
+        day = F.unix_date(F.col(self._key[0]) if dated_by is None else dated_by)
+        self._ledger_part = F.coalesce(F.abs(day), F.lit(0))
+        self._totals_part = -1 - hash_part(self._key[0])
+        schema = f"{key}, order_id string, part bigint, total_orders bigint, {figures}"
+        entry = [*self._key, "order_id"]
+        self._table = UpsertTable(spark, path, schema, entry, F.col("part"), compact_after)
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches added so far, in order."""
-        return self._totals.batches()
+    def last_batch(self) -> int | None:
+        return self._table.last_batch()
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self._table.read(F.col("order_id").isNull()).select(*self._key, *self._figures)
 
     def add(self, per_order: DataFrame, batch: int) -> None:
         """Add one row of figures per key and ``order_id``, unless this batch has been added."""
-        if batch in self.batches():
-            return
-        per_order = stage(per_order)
-        new_orders = self._enter_new_orders(per_order, batch).withColumn("total_orders", F.lit(1))
-        earlier = self._totals.lookup(per_order.select(*self._key).distinct())
-        figures = [
-            self._combine.get(name, F.sum)(name).alias(name)
-            for name in self._totals.schema.names
-            if name not in self._key
-        ]
-        merged = union_all([earlier, per_order, new_orders]).groupBy(*self._key).agg(*figures)
-        self._totals.upsert(merged.fillna({"total_orders": 0}), batch)
+        if not self._table.has_applied(batch):
+            with short_lived_scratch():
+                self._table.upsert(self._changes(stage(per_order)), batch)
 
-    def _enter_new_orders(self, per_order: DataFrame, batch: int) -> DataFrame:
-        entry = [*self._key, "order_id"]
-        entries = per_order.select(*entry).dropna(subset="order_id")
-        folders = [self._ledger_folder(earlier) for earlier in self.batches()]
-        ledger = read_parquet(self._spark, self._ledger_schema, *folders)
-        # Narrowing the ledger first lets a small batch get by without shuffling it.
-        counted = ledger.join(entries, "order_id", "left_semi")
-        new_entries = join_null_safe(entries, counted, entry, "left_anti")
-        return store(new_entries, self._ledger_folder(batch))
+    def _changes(self, per_order: DataFrame) -> DataFrame:
+        """The new ledger entries, and the new value of every total that the batch touches."""
+        entry, is_total = self._table.key, F.col("order_id").isNull()
+        entries = per_order.where(~is_total).select(*entry, self._ledger_part.alias("part"))
+        touched = per_order.select(*self._key, self._totals_part.alias("part"))
+        stored = stage(self._table.lookup(union_all([entries, touched])))
 
-    def _ledger_folder(self, batch: int) -> str:
-        return f"{self._path}/counted_orders/batch_{batch}"
+        new_entries = join_null_safe(entries, stored.select(*entry), entry, "left_anti")
+        new_orders = new_entries.withColumn("total_orders", F.lit(1))
+        figures = [self._combine.get(name, F.sum)(name).alias(name) for name in self._figures]
+        totals = (
+            union_all([stored.where(is_total), per_order, new_orders])
+            .groupBy(*self._key)
+            .agg(self._totals_part.alias("part"), *figures)
+        )
+        return union_all([new_entries, totals.fillna({"total_orders": 0})])

@@ -1,6 +1,6 @@
 """The stream of order changes: where each order stands, and how busy each hour was.
 
-A change may be delivered again at any time, so both jobs remember every ``update_id``.
+A change may be delivered again at any time, so both jobs remember every change they have seen.
 """
 
 from datetime import timedelta
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs.orders import is_delete
 from tillbook.schemas import ORDER_UPDATES
-from tillbook.sources.stored import AppendTable, UpsertTable
+from tillbook.sources.stored import AppendTable
 from tillbook.sources.totals import RunningTotals
-from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.job import StreamingJob, first_copies
 from tillbook.workspace import output_folder
 
 LATE_AFTER = timedelta(hours=24)
@@ -26,7 +26,6 @@ class LiveOrderState(StreamingJob):
     """
 
     inputs = (ORDER_UPDATES,)
-    output_mode = "update"
 
     _SCHEMA = """
         order_id string, status string, last_update_id bigint, n_changes bigint,
@@ -34,26 +33,29 @@ class LiveOrderState(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._orders = UpsertTable(spark, f"{folder}/orders", self._SCHEMA, ["order_id"])
+        self._orders = self.keyed_table("orders", self._SCHEMA, "order_id")
 
     def transform(self, changes: DataFrame) -> DataFrame:
         shipped = F.col("ship_date").isNotNull()
         status = F.when(is_delete(), "deleted").when(shipped, "shipped").otherwise("open")
-        latest = F.max(F.struct("changed_at", "update_id", status.alias("status")))
-        return (
-            changes.dropDuplicates(["update_id"])
+        essentials = changes.select("order_id", "update_id", "changed_at", status.alias("status"))
+        return first_copies(essentials)
+
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        renamed = {"update_id": "last_update_id", "changed_at": "last_changed_at"}
+        alone = rows.withColumns({"n_changes": F.lit(1), "first_changed_at": F.col("changed_at")})
+        latest = F.max(F.struct("last_changed_at", "last_update_id", "status"))
+        states = (
+            self._orders.lookup(rows)
+            .unionByName(alone.withColumnsRenamed(renamed))
             .groupBy("order_id")
             .agg(
-                latest["status"].alias("status"),
-                latest["update_id"].alias("last_update_id"),
-                F.count("*").alias("n_changes"),
-                F.min("changed_at").alias("first_changed_at"),
-                latest["changed_at"].alias("last_changed_at"),
+                *(latest[name].alias(name) for name in ("status", *renamed.values())),
+                F.sum("n_changes").alias("n_changes"),
+                F.min("first_changed_at").alias("first_changed_at"),
             )
         )
-
-    def store_batch(self, rows: DataFrame, batch: int) -> None:
-        self._orders.upsert(rows, batch)
+        self._orders.upsert(states, batch)
 
     def result(self) -> DataFrame:
         return self._orders.read()
@@ -75,11 +77,12 @@ class LiveOrderActivity(StreamingJob):
             f"{folder}/hours",
             key="window_start timestamp, change_type string",
             figures="n_changes bigint, n_late bigint",
+            dated_by=F.date_from_unix_date((F.unix_seconds("window_start") / 86_400).cast("int")),
         )
         self.late_changes = AppendTable(spark, f"{folder}/late_changes", ORDER_UPDATES.schema)
 
     def transform(self, changes: DataFrame) -> DataFrame:
-        return changes.dropDuplicates(["update_id"])
+        return first_copies(changes)
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")

@@ -11,6 +11,7 @@ from tillbook.files import Files, literal_path, read_parquet
 from tillbook.operators.batches import batch_limits, batch_number
 from tillbook.schemas import ITEMS, ORDER_UPDATES, ORDERS, RETURNS, Table
 from tillbook.session import runs_on_one_machine, temporary_defaults
+from tillbook.sources.stored import UpsertTable, hash_part
 from tillbook.sources.tables import read_table
 from tillbook.workspace import scratch_folder, short_lived_scratch
 
@@ -32,6 +33,18 @@ _ARRIVAL_ORDER: Mapping[Table, str] = {
 }
 
 
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate folds them
+    where they are read. A row is new if all its copies so far carry one batch's time. The query
+    must run in update mode, which gives only the rows that the current batch touches.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 class StreamingJob(ABC):
     """A query over Parquet files that arrive in ``<folder>/inbox/<table name>``.
 
@@ -41,7 +54,6 @@ class StreamingJob(ABC):
     """
 
     inputs: tuple[Table, ...]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -59,15 +71,15 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables hold now."""
 
+    def keyed_table(self, name: str, schema: str, *key: str) -> UpsertTable:
+        """A stored table of the job's, in which rows are found by their first key column."""
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, hash_part(key[0]))
+
     def inbox(self, table: Table) -> str:
         return f"{self.folder}/inbox/{table.name}"
 
     def start(self, every: str | None = None, max_batch_bytes: int = 2**32) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 minute"``, or else until caught up.
-
-        Equal rows pass through one task to be dropped as repeats, so ``max_batch_bytes`` also
-        bounds what a flood of copies can cost that task.
-        """
+        """Run a batch ``every`` so often, such as ``"1 minute"``, or else until caught up."""
         streams = [
             self.spark.readStream.schema(table.schema)
             .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
@@ -78,7 +90,7 @@ class StreamingJob(ABC):
         with temporary_defaults(self.spark, self._state_settings()):
             return (
                 self.transform(*streams)
-                .writeStream.outputMode(self.output_mode)
+                .writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
                 .foreachBatch(self._on_batch)
                 .trigger(**trigger)

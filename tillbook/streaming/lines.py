@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import EXACT_AMOUNT, to_money
 from tillbook.insights.reconciliation import KEPT, with_outcome
 from tillbook.operators.frames import union_all
+from tillbook.operators.joins import keys_of
 from tillbook.plans.cleaning import LINE_COLUMNS, keep_valid_lines, tidy_fact
 from tillbook.plans.performance import order_sales
 from tillbook.schemas import ITEMS
 from tillbook.sources.stored import AppendTable
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.sources.totals import RunningTotals
-from tillbook.streaming.job import StreamingJob
+from tillbook.streaming.job import StreamingJob, first_copies
 from tillbook.workspace import output_folder
 
 
@@ -39,14 +40,15 @@ class LiveSalesFact(StreamingJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        first_copies = lines.select(*LINE_COLUMNS).dropDuplicates()
-        return union_all([lines, first_copies.withColumn("is_first_copy", F.lit(True))])
+        new_lines = first_copies(lines.select(*LINE_COLUMNS))
+        return union_all([new_lines.withColumn("is_first_copy", F.lit(True)), lines])
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        with_new_lines = self._shop._replace(items=rows.where("is_first_copy"))
+        shop = self._shop.behind(rows)
+        with_new_lines = shop._replace(items=rows.where("is_first_copy"))
         self._fact.append(keep_valid_lines(tidy_fact(with_new_lines)), batch)
 
-        checked = with_outcome(rows.where(F.col("is_first_copy").isNull()), self._shop)
+        checked = with_outcome(rows.where(F.col("is_first_copy").isNull()), shop)
         self.quarantine.append(checked.where(F.col("outcome") != KEPT), batch)
 
     def result(self) -> DataFrame:
@@ -68,8 +70,10 @@ class LiveDailyRevenue(StreamingJob):
         return lines.select(*LINE_COLUMNS)
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        dates = self._shop.orders.select("order_id", "order_date")
-        self._days.add(order_sales(rows, self._shop.products).join(dates, "order_id"), batch)
+        products = self._shop.products.join(keys_of(rows, "product_id"), "product_id", "left_semi")
+        orders = self._shop.orders.join(keys_of(rows, "order_id"), "order_id", "left_semi")
+        dates = orders.select("order_id", "order_date")
+        self._days.add(order_sales(rows, products).join(dates, "order_id"), batch)
 
     def result(self) -> DataFrame:
         return self._days.read().select(

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY, money_sum
+from tillbook.functions.money import EXACT_AMOUNT, to_money
 from tillbook.operators.frames import union_all
+from tillbook.operators.joins import keys_of
 from tillbook.plans.customers import RECENCY_DATE, order_totals
 from tillbook.schemas import ORDERS, RETURNS
-from tillbook.sources.stored import AppendTable, UpsertTable
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.streaming.job import StreamingJob
 from tillbook.workspace import output_folder, stage, store
@@ -26,34 +26,38 @@ class LiveRfmBase(StreamingJob):
     """
 
     inputs = (ORDERS,)
-    output_mode = "update"
+
+    _SCHEMA = f"customer_id bigint, last_order_date date, frequency bigint, amount {EXACT_AMOUNT}"
 
     def __init__(self, spark: SparkSession, folder: str, shop: Shop, as_of: date = RECENCY_DATE):
         super().__init__(spark, folder)
-        self._as_of = as_of
-        self._known_customers = shop.customers
-        self._order_totals = stage(order_totals(shop.items).select("order_id", "amount"))
-        schema = f"customer_id bigint, last_order_date date, frequency bigint, monetary {MONEY}"
-        self._customers = UpsertTable(spark, f"{folder}/customers", schema, ["customer_id"])
+        self._shop, self._as_of = shop, as_of
+        self._customers = self.keyed_table("customers", self._SCHEMA, "customer_id")
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        return (
-            orders.join(self._order_totals, "order_id")
+        last_order_date = F.col("order_date").alias("last_order_date")
+        return orders.select("order_id", "customer_id", last_order_date)
+
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        shop = self._shop
+        items = shop.items.join(keys_of(rows, "order_id"), "order_id", "left_semi")
+        known = shop.customers.join(keys_of(rows, "customer_id"), "customer_id", "left_semi")
+        orders = rows.join(order_totals(items), "order_id").withColumn("frequency", F.lit(1))
+        totals = (
+            union_all([self._customers.lookup(rows), orders])
             .groupBy("customer_id")
             .agg(
-                F.max("order_date").alias("last_order_date"),
-                F.count("*").alias("frequency"),
-                money_sum("amount").alias("monetary"),
+                F.max("last_order_date").alias("last_order_date"),
+                *(F.sum(name).alias(name) for name in ("frequency", "amount")),
             )
         )
-
-    def store_batch(self, rows: DataFrame, batch: int) -> None:
-        self._customers.upsert(rows.join(self._known_customers, "customer_id", "left_semi"), batch)
+        self._customers.upsert(totals.join(known, "customer_id", "left_semi"), batch)
 
     def result(self) -> DataFrame:
         recency = F.datediff(F.lit(self._as_of), "last_order_date").alias("recency_days")
+        monetary = to_money(F.col("amount")).alias("monetary")
         return self._customers.read().select(
-            "customer_id", "last_order_date", recency, "frequency", "monetary"
+            "customer_id", "last_order_date", recency, "frequency", monetary
         )
 
 
@@ -62,7 +66,8 @@ class LiveReturnMatcher(StreamingJob):
 
     Without a time limit, a stream-stream join could never report a return as unmatched, and it
     would keep all returns of one order in one task. So both sides go to stored tables instead: a
-    return is stored at once, as waiting if need be, and is replaced when its order comes.
+    return is stored at once, as waiting if need be, and is replaced when its order comes. Returns
+    that came early are also filed by order, so a batch looks up only the orders that it names.
     """
 
     inputs = (ORDERS, RETURNS)
@@ -76,21 +81,23 @@ class LiveReturnMatcher(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         seen = "order_id string, order_date date, customer_id bigint"
-        self._orders = AppendTable(spark, f"{folder}/orders_seen", seen)
-        self._matches = UpsertTable(spark, f"{folder}/matches", self._MATCH_SCHEMA, ["return_id"])
+        early = "return_id bigint, order_id string, return_date date"
+        self._orders = self.keyed_table("orders_seen", seen, "order_id")
+        self._early = self.keyed_table("early_returns", early, "order_id", "return_id")
+        self._matches = self.keyed_table("matches", self._MATCH_SCHEMA, "return_id")
 
     def transform(self, orders: DataFrame, returns: DataFrame) -> DataFrame:
         return union_all([orders.select(*self._ORDER), returns.select(*self._RETURN)])
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         is_order = F.col("return_id").isNull()
-        self._orders.append(rows.where(is_order), batch)
+        self._orders.upsert(rows.where(is_order), batch)
 
-        woken = self.waiting().join(rows.where(is_order), "order_id", "left_semi")
+        woken = self._early.lookup(rows.where(is_order).select("order_id"))
         returns = stage(union_all([rows.where(~is_order), woken]).select(*self._RETURN))
-        wanted = returns.select("order_id").distinct()
-        orders = stage(self._orders.read().join(wanted, "order_id", "left_semi"))
-        self._matches.upsert(match_returns(returns, orders), batch)
+        matches = stage(match_returns(returns, stage(self._orders.lookup(returns))))
+        self._early.upsert(matches.where(F.col("status") == UNMATCHED), batch)
+        self._matches.upsert(matches, batch)
 
     def result(self) -> DataFrame:
         return self._matches.read()
