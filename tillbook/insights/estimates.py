@@ -25,6 +25,9 @@ QUANTILE_ACCURACY = 10_000
 
 ROLLING_WINDOWS = (30, 90, 365)
 
+# The summaries of all input splits are first merged into at most this many.
+SUMMARY_GROUPS = 1024
+
 
 def daily_summaries(fact: DataFrame) -> DataFrame:
     """Per day and region: exact revenue, and sketches of the distinct orders and customers."""
@@ -134,14 +137,22 @@ def margin_spread(fact: DataFrame) -> DataFrame:
 def most_ordered(items: DataFrame, one_in: int = 500) -> DataFrame:
     """The products on at least one in ``one_in`` lines, without a counter for every product.
 
-    A first scan keeps twice ``one_in`` counters per task, which cannot miss such a product
-    (Misra and Gries, 1982). A second scan counts just those candidates, and all others as one.
+    A first scan keeps a bounded summary per input split, which cannot miss such a product (Misra
+    and Gries, 1982). The summaries are merged in groups and then by product, so no task receives
+    them all. A second scan counts just the candidates, and all other products as one.
     """
-    product = F.col("product_id")
+    product, counters = F.col("product_id"), 8 * one_in
     lines = items.select(product).dropna()
-    # One summary per core, not per file, keeps their final merge small.
-    per_core = lines.coalesce(items.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(["product_id"], 1 / (2 * one_in)).first()[0]
+    leaders = (
+        lines.withColumn("group", F.spark_partition_id() % SUMMARY_GROUPS)
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k(product_id, {counters}, {counters})").alias("summary"))
+        .select(F.inline("summary"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimate"))
+        .orderBy(F.desc("estimate"))
+    )
+    candidates = [leader.item for leader in leaders.take(counters // 2)]
     return (
         lines.groupBy(F.when(product.isin(candidates), product).alias("product_id"))
         .agg(F.count("*").alias("approx_lines"))

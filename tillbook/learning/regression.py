@@ -7,16 +7,17 @@ reduces every partition to one small matrix.
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillbook.files import Files
-from tillbook.operators.frames import one_row
 from tillbook.workspace import stage
 
+# Even odds, and counts that keep to their offset.
+_RATE_WITHOUT_HISTORY = {"binomial": 0.5, "poisson": 1.0}
+
 
 def train(
     examples: DataFrame,
@@ -29,25 +30,27 @@ def train(
 
     ``examples`` must hold only numbers and arrays, without nulls. An ``offset`` column, if there
     is one, is added to the linear predictor. ``encoders`` run first and may make features.
+
+    Features cannot explain labels that are all alike, so such a history, or none, gives a model
+    that predicts one rate for everybody.
     """
-    regression = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-3)
-    if "offset" in examples.columns:
-        regression.setOffsetCol("offset")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    training = stage(examples.unionByName(_neutral_examples(examples)))
-    model = Pipeline(stages=[*encoders, assembler, regression]).fit(training)
-    Files(examples.sparkSession).publish(path, model.save)
+    examples, spark = stage(examples), examples.sparkSession
+    exposure = "exp(`offset`)" if "offset" in examples.columns else "1.0D"
+    rate = F.try_divide(F.sum("label"), F.sum(F.expr(exposure)))
+    varies, rate = examples.agg(F.min("label") < F.max("label"), rate).first()
+    if varies:
+        regression = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-3)
+        if "offset" in examples.columns:
+            regression.setOffsetCol("offset")
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        model = Pipeline(stages=[*encoders, assembler, regression]).fit(examples)
+    else:
+        flat = f"{_RATE_WITHOUT_HISTORY[family] if rate is None else rate:.17e} * {exposure}"
+        rule = SQLTransformer(statement=f"SELECT *, {flat} AS prediction FROM __THIS__")
+        model = PipelineModel([rule])
+    Files(spark).publish(path, model.save)
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``prediction`` of the model saved at ``path``."""
     return PipelineModel.load(path).transform(rows).select(*rows.columns, "prediction")
-
-
-def _neutral_examples(examples: DataFrame) -> DataFrame:
-    """Two featureless examples, labelled 0 and 1, so that a short or one-sided history fits."""
-    blanks = [
-        (F.array() if isinstance(field.dataType, ArrayType) else F.lit(0)).alias(field.name)
-        for field in examples.drop("label").schema
-    ]
-    return one_row(examples.sparkSession).select(*blanks, F.explode(F.lit([0, 1])).alias("label"))

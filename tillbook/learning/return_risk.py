@@ -61,21 +61,18 @@ def _habits(orders: DataFrame, returns: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     days, returned = F.col("shipping_days"), F.col("returned")
-    kept = F.col("placed") - returned
+    kept, discount = F.col("placed") - returned, F.col("discount")
     return {
-        "weeks_to_ship": _clamped(or_zero(days), 0, 14) / 7,
+        "log_days_to_ship": F.when(days >= 0, F.log1p(days)).otherwise(0),
         "shipping_unknown": (days.isNull() | (days < 0)).cast("int"),
-        "deepest_discount": _clamped(F.col("discount"), 0, 0.5),
+        "deepest_discount": F.when(discount.between(0, 1), discount).otherwise(0),
+        "discount_impossible": (~discount.between(0, 1)).cast("int"),
         "return_habit": F.log((returned + 1) / (kept + KEPT_ORDERS_PRIOR)),
         "has_returned": (returned > 0).cast("int"),
         "little_history": 1 / F.sqrt(F.col("placed") + 1),
     }
 
 
-def _clamped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def score_return_risk(fact: DataFrame, returns: DataFrame, model_path: str, year: int) -> DataFrame:
     """Learn and save a logistic model from the orders before ``year``, and score that year's."""
     orders = stage(describe_orders(fact, returns))
