@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 import tillbook
 from tillbook.jobs.loading import extract_database
 from tillbook.jobs.refresh import EXPORT_FOLDER, import_snapshot, refresh
+from tillbook.jobs.reporting import write_report
 from tillbook.plans.customers import RECENCY_DATE
-from tillbook.report.calendar import Calendar
+from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.report.model import Slicers
 from tillbook.session import start_session
 from tillbook.sources.database import Database
@@ -74,6 +75,13 @@ def _import(options: argparse.Namespace) -> None:
     import_snapshot(snapshots, options.output, options.run_date)
 
 
+def _report(options: argparse.Namespace) -> None:
+    slicers = _slicers(options.slice or [])
+    calendar = Calendar(*options.years) if options.years else REPORT_CALENDAR
+    snapshots = SnapshotFolder(start_session(), options.snapshots)
+    write_report(snapshots, options.run_date, options.output, slicers, calendar)
+
+
 def _list(options: argparse.Namespace) -> None:
     purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in named_jobs().items()}
     sys.stdout.write("".join(f"{name:<27}{purpose}\n" for name, purpose in purposes.items()))
@@ -88,6 +96,7 @@ def _run(options: argparse.Namespace) -> None:
         "slicers": options.slice and _slicers(options.slice),
         "calendar": options.years and Calendar(*options.years),
         "as_of": options.as_of,
+        "run_date": options.run_date,
         "output": options.output if "output" in accepted else None,
     }
     settings = {name: value for name, value in settings.items() if value}
@@ -116,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=tillbook.__doc__)
     commands = parser.add_subparsers(required=True)
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    pick = {"action": "append", "metavar": "COLUMN=VALUE", "help": "pick a value; repeatable"}
+    years = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the report's calendar"}
 
     def command(name: str, action: Callable, summary: str) -> Callable:
         subparser = commands.add_parser(name, help=summary, description=summary)
@@ -137,14 +148,22 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", required=True, help="folder for the four tables")
     add("--run-date", **day, help="default: the latest complete snapshot")
 
+    add = command("report", _report, "write every visual of the report from a CSV snapshot")
+    add("--snapshots", default=EXPORT_FOLDER, help="snapshot folder (default: %(default)s)")
+    add("--output", required=True, help="folder for the visuals' datasets")
+    add("--run-date", **day, help="default: the latest complete snapshot")
+    add("--slice", **pick)
+    add("--years", **years)
+
     command("list", _list, "list the jobs that the run command knows")
 
     add = command("run", _run, "run one job and show the start of its result")
     add("job")
-    add("--source", required=True, help=_SOURCE_HELP)
+    add("--source", required=True, help=f"{_SOURCE_HELP}; report jobs also take imported marts")
     add("--output", help="folder to keep the job's results in")
-    add("--slice", action="append", metavar="COLUMN=VALUE", help="pick a slicer value; repeatable")
-    add("--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="the report's calendar")
+    add("--slice", **pick)
+    add("--years", **years)
+    add("--run-date", **day, help="the date of the snapshot that the job writes")
     add("--as-of", **day, help="the day from which recency is counted")
     add("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
     return parser
