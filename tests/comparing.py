@@ -6,9 +6,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillbook.schemas import CUSTOMER_INTAKE, ITEM_INTAKE, ORDER_UPDATES, SHOP_TABLES
+from tillbook.schemas import CUSTOMER_INTAKE, ITEM_ENTRIES, ITEM_INTAKE, ORDER_UPDATES, SHOP_TABLES
 
-ALL_TABLES = (*SHOP_TABLES, ORDER_UPDATES, CUSTOMER_INTAKE, ITEM_INTAKE)
+ALL_TABLES = (*SHOP_TABLES, ORDER_UPDATES, CUSTOMER_INTAKE, ITEM_INTAKE, ITEM_ENTRIES)
 
 
 def run_sql(text: str, source: str) -> pa.Table:

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from tillbook.schemas import (
     CUSTOMER_INTAKE,
     CUSTOMERS,
+    ITEM_ENTRIES,
     ITEM_INTAKE,
     ITEMS,
     ORDER_UPDATES,
@@ -61,7 +62,14 @@ def odd_tables(seed: int = 1) -> dict[Table, list[dict]]:
     tables = {table: build(rng) for table, build in builders.items()}
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return {**tables, ITEM_ENTRIES: _entries(rng, tables[ITEMS])}
+
+
+def _entries(rng: random.Random, items: list[dict]) -> list[dict]:
+    close = datetime(2025, 2, 1, tzinfo=UTC)
+    times = [None, close - timedelta(days=400), close, close + timedelta(microseconds=1)]
+    ids = [item["item_id"] for item in items[10:]] + [10**12]
+    return [{"item_id": item_id, "entered_at": rng.choice(times)} for item_id in ids]
 
 
 def _customers(rng: random.Random) -> list[dict]:

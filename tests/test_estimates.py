@@ -113,6 +113,16 @@ def test_best_sellers_are_found_among_far_more_products_than_counters(spark):
     ]
 
 
+def test_the_search_for_best_sellers_keeps_its_input_splits(spark):
+    context, lines = spark.sparkContext, spark.range(0, 4000, numPartitions=40)
+    context.setJobGroup("best sellers", "")
+    estimates.most_ordered(lines.select((F.col("id") % 7).cast("string").alias("product_id")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    first_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup("best sellers")))
+    assert tracker.getStageInfo(min(first_job.stageIds)).numTasks == 40
+
+
 def test_the_sample_is_a_tenth_of_whole_customers(spark, source, folder):
     text = """
         SELECT customer_id, segment, count(order_id),

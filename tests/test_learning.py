@@ -24,6 +24,7 @@ from tillbook.learning.recommendations import (
     TASTE_PRIOR,
     product_recommendations,
 )
+from tillbook.learning.regression import predict, train
 from tillbook.learning.return_risk import describe_orders, return_risk_scores
 from tillbook.plans.cleaning import read_report_fact, report_fact
 from tillbook.statements import statement
@@ -98,6 +99,22 @@ def test_an_order_sees_only_returns_of_others_that_were_known_before_it(spark):
     assert values(orders, "placed", "returned", by="order_id") == [(0, 0), (1, 0), (2, 1), (3, 2)]
 
 
+def test_slow_shipments_and_deep_discounts_are_not_capped(spark):
+    cases = [(date(2024, 6, 15), 0.5), (date(2024, 7, 31), 0.9)]
+    shop = shop_of(spark, [{"ship_date": day, "discount": discount} for day, discount in cases])
+    orders = describe_orders(report_fact(shop), shop.returns)
+    found = values(orders, "log_days_to_ship", "deepest_discount")
+    assert np.allclose(found, [(np.log(15), 0.5), (np.log(61), 0.9)])
+
+
+@pytest.mark.parametrize(("labels", "rate"), [([], 0.5), ([0, 0], 0), ([1], 1), ([0, 0, 0, 1], 0.25)])
+def test_a_fit_sees_only_the_history_it_is_given(spark, folder, labels, rate):
+    examples = spark.createDataFrame([(0.0, label) for label in labels], "x double, label int")
+    train(examples, ["x"], "binomial", folder)
+    predicted = predict(spark.createDataFrame([(0.0,)], "x double"), folder)
+    assert values(predicted, "prediction") == [pytest.approx(rate, abs=0.001)]
+
+
 def test_the_forecast_beats_last_quarters_mean(spark, medium_source):
     forecasts = revenue_forecast(spark, medium_source)
     days = table(forecasts, ["category", "forecast_date"]).astype(float)
@@ -112,7 +129,7 @@ def test_the_forecast_beats_last_quarters_mean(spark, medium_source):
 
 
 @pytest.mark.parametrize(
-    ("predict", "key", "last_known_day"),
+    ("score", "key", "last_known_day"),
     [
         (score_churn, "customer_id", CUT_OFF),
         (score_future_value, "customer_id", CUT_OFF),
@@ -120,11 +137,11 @@ def test_the_forecast_beats_last_quarters_mean(spark, medium_source):
     ],
 )
 def test_predictions_on_odd_rows_ignore_the_future(
-    spark, odd_source, folder, predict, key, last_known_day
+    spark, odd_source, folder, score, key, last_known_day
 ):
     fact = read_report_fact(spark, odd_source)
     with_future, without = (
-        table(predict(rows, folder), key).iloc[:, -1]
+        table(score(rows, folder), key).iloc[:, -1]
         for rows in (fact, fact.where(F.col("order_date") <= last_known_day))
     )
     assert np.isfinite(with_future).all() and (with_future >= 0).all()

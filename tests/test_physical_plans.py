@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.cli import named_jobs
+from tillbook.learning.recommendations import recommend
 from tillbook.operators.joins import join_aggregate
 from tillbook.plans.cleaning import report_fact
 from tillbook.plans.fact import with_orders_per_return
@@ -106,3 +107,21 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(skew_prone):
     rows = skew_prone.range(30_000).withColumn("key", F.when(number % 3 == 0, 0).otherwise(number))
     joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
     assert keys_split(skew_prone, joined) == {"key"}
+
+
+def test_the_shelves_that_every_customer_visits_are_split(skew_prone):
+    owned = skew_prone.range(30_000).select(
+        F.xxhash64("id").alias("customer_id"),
+        (F.col("id") % 3).cast("string").alias("product_id"),
+        F.lit("Pantry").alias("category"),
+        F.lit(1).alias("days_ago"),
+    )
+    lists = recommend(stage(owned), n=1)
+    lists.collect()
+    with_subqueries = lists._jdf.queryExecution().executedPlan().toString()
+    split = re.findall(r"Join\(skew=true\) \[(.*?)\]", with_subqueries)
+    assert {re.sub(r"#\w+", "", keys) for keys in split} == {"shelf", "shelf, place"}
+
+
+def test_the_clean_fact_is_joined_once(spark, small_source):
+    assert "Join" not in plan_of(spark, JOBS["clean_sales_fact"](spark, small_source))

@@ -3,21 +3,24 @@
 import csv
 import shutil
 from datetime import date
+from itertools import islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.odd_shop import AWKWARD_TEXT
 from tests.shops import tables_of, values, write_tables
 from tillbook.cli import main
 from tillbook.jobs.extracts import store_extracts
-from tillbook.jobs.refresh import import_snapshot, refresh, refresh_steps
+from tillbook.jobs.nightly import FEBRUARY_RUN, StoredShop, nightly_refresh
+from tillbook.jobs.refresh import import_snapshot, mart_refresh, refresh, refresh_steps
 from tillbook.plans.marts import build_marts
 from tillbook.sources.snapshots import Marts, SnapshotError, SnapshotFolder
 from tillbook.sources.tables import read_shop
+from tillbook.statements import statement
 
 FIRST_RUN, SECOND_RUN = date(2024, 7, 1), date(2024, 8, 1)
 
@@ -65,6 +68,8 @@ def test_the_run_report_is_kept_with_the_snapshot(snapshots):
     report, buyers = snapshots.status(FIRST_RUN), len(AWKWARD_TEXT)
     assert report["cleaning"]["rows_before"] == buyers + 1
     assert report["cleaning"]["rows_after"] == buyers
+    shapes = [(mart["n_rows"], mart["n_cols"]) for mart in report["marts"].values()]
+    assert shapes == [(buyers, columns) for columns in (36, 15, 11, 9)]
     assert sum(report["labels"].values()) == 2 * buyers
     assert report["summary"]["total_revenue"] == f"{10 * buyers}.00"
 
@@ -116,6 +121,30 @@ def test_a_stopped_run_is_not_offered_and_spares_earlier_snapshots(spark, source
     assert earlier_files() == before
 
 
+def test_a_refresh_counts_its_exports_without_reading_them_back(spark, source, monkeypatch):
+    monkeypatch.delattr(SnapshotFolder, "read_export")
+    assert values(mart_refresh(spark, source), "n_rows") == [len(AWKWARD_TEXT)] * 4
+
+
+def test_a_stopped_nightly_run_resumes_and_applies_nothing_twice(spark, odd_source, folder):
+    stored = StoredShop(spark, f"{folder}/tables")
+    stored.start_from(read_shop(spark, odd_source))
+    assert len(list(islice(stored.apply_feeds(odd_source), 2))) == 2
+    snapshots = SnapshotFolder(spark, f"{folder}/cleaned_data")
+    assert snapshots.latest_complete() is None
+
+    resumed = nightly_refresh(spark, odd_source, folder)
+    assert_same_rows(resumed, run_sql(statement("nightly_refresh"), odd_source))
+    assert snapshots.latest_complete() == FEBRUARY_RUN
+
+    refused = values(stored.items.quarantine.read(), "intake_id", "reason")
+    assert len(list(stored.apply_feeds(odd_source))) == 3
+    shop = stored.read()
+    assert_same_rows(shop.customers, run_sql(statement("customers_after_intake"), odd_source))
+    assert_same_rows(shop.items, run_sql(statement("items_after_intake"), odd_source))
+    assert values(stored.items.quarantine.read(), "intake_id", "reason") == refused != []
+
+
 def test_extracts_are_stored_in_presentation_order(spark, odd_source, as_on_a_cluster, folder):
     store_extracts(read_shop(spark, odd_source), folder)
     orders = {

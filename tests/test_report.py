@@ -4,17 +4,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.shops import shop_of, tables_of, values, write_tables
+from tests.test_statements import STATED_AS
+from tillbook.cli import main, named_jobs
 from tillbook.functions.money import ratio_or_zero
 from tillbook.plans.marts import build_marts
 from tillbook.report import measures as m
 from tillbook.report.calendar import Calendar
+from tillbook.report.details import customer_detail
 from tillbook.report.evaluation import evaluate
-from tillbook.report.feed import read_feed, write_feed
-from tillbook.report.model import ReportModel, Slicers, store_model
-from tillbook.report.pages import customer_page, product_performance_page, sales_overview_page
+from tillbook.report.feed import read_feed, read_feed_tables, write_feed
+from tillbook.report.model import ReportModel, Slicers, read_model, star_model, store_model
+from tillbook.report.pages import (
+    customer_page,
+    product_performance_page,
+    profit_analysis_page,
+    sales_overview_page,
+)
 from tillbook.sources.snapshots import SnapshotFolder
+from tillbook.statements import statement
 
 ANN = {"customer_id": 1, "segment": " corporate", "region": "Coast", "category": "Apparel"}
 BEN = {"customer_id": 2, "segment": "Consumer", "region": "", "product_id": "P2"}
@@ -162,3 +171,96 @@ def test_one_filter_combination_of_the_feed_is_read_alone(spark, model, folder):
         assert values(cards, "value") == [revenue, revenue]
     assert values(spark.read.parquet(f"{folder}/top_customers"), "customer_id") == [1, 2]
     assert spark.read.parquet(f"{folder}/label_counts").count() == 9
+    tables = read_feed_tables(spark, folder, 2024, "Coast")
+    assert values(tables, "label", "revenue", "revenue_py") == [("2024", 150, 100), ("P1", 150, None)]
+
+
+@pytest.mark.parametrize(("years", "revenue"), [([2021, 2024], 1220), ([2021], 1000), ([], None)])
+def test_a_total_does_not_depend_on_the_measures_beside_it(model, years, revenue):
+    slicers, prior = Slicers(order_year=years), 150 if 2024 in years else None
+    assert card(model, m.TOTAL_REVENUE, slicers=slicers) == (revenue,)
+    assert card(model, m.TOTAL_REVENUE, m.REVENUE_PY, slicers=slicers) == (revenue, prior)
+
+
+def test_periods_outside_the_calendar_are_refused_and_not_dropped(model):
+    with pytest.raises(ValueError, match="no periods in 2021"):
+        evaluate(model, [m.TOTAL_REVENUE], grain="year", slicers=Slicers(order_year=[2021, 2024]))
+
+
+def test_own_measures_see_filled_shipping_times_and_capped_margins(spark):
+    # Of margins of 0% and 1000%, the 99th percentile is 990%.
+    sales = [{"cost_price": 10, "ship_date": date(2024, 6, 5)}, {"unit_price": 110}]
+    shop, highest = shop_of(spark, sales), m.Aggregate("highest", F.max, "profit_margin_pct")
+    for model in (ReportModel.from_shop(shop), ReportModel.from_marts(build_marts(shop))):
+        assert card(model, highest) == (990,)
+        assert card(model, m.TOTAL_ORDERS, by=["shipping_days"]) == (4, 2)
+
+
+def test_a_top_measure_looks_past_its_own_name_column(spark):
+    sales = [{"product_id": f"P{n}", "customer_id": n, "unit_price": 2**n} for n in range(7)]
+    model = ReportModel.from_shop(shop_of(spark, [*sales, {"order_date": date(2023, 1, 1)}]))
+    tops = [m.TOP_PRODUCTS_REVENUE, m.TOP_CUSTOMER_REVENUE]
+    table = evaluate(model, tops, ["product_name"], slicers=IN_2024)
+    assert values(table, *table.columns[1:]) == [(124, 2**n) for n in range(7)]
+
+    yearly = evaluate(model, tops[:1], ["product_name"], "year").where("product_name LIKE '%P6'")
+    assert values(yearly, "top_products_revenue", by="period_start") == [None, 10, 124]
+
+
+@pytest.mark.parametrize("page", [sales_overview_page, profit_analysis_page])
+def test_a_year_slicer_does_not_hide_last_year_from_a_page(spark, odd_source, page):
+    whole, sliced = page(spark, odd_source), page(spark, odd_source, slicers=IN_2024)
+    expected = whole.where("year_slicer = '2024'").drop("year_slicer")
+    assert set(values(sliced, "year_slicer")) == {"2024", "All"}
+    for choice in ("2024", "All"):
+        assert_same_rows(sliced.where(F.col("year_slicer") == choice).drop("year_slicer"), expected)
+
+
+def test_no_slicer_is_ignored_where_customers_are_shown(spark, model):
+    page = customer_page(model, Slicers(order_year=[2024], region=["Coast"]))
+    segments = page.where("visual = 'segment' AND tier_slicer = 'All'")
+    assert values(segments, "label", "value") == [("Corporate", 150)]
+    with pytest.raises(ValueError, match="order_year selects sales"):
+        customer_detail(spark, "unused", IN_2024)
+
+
+def test_product_names_do_not_come_from_the_order_lines(spark, odd_source):
+    (read,) = read_model(spark, odd_source).product_names.inputFiles()
+    assert read.endswith("shop_products.parquet")
+
+
+@pytest.fixture(scope="module")
+def stored_marts(spark, odd_source, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("stored")
+    star_model(spark, odd_source, str(folder))
+    return str(folder / "model")
+
+
+REPORT_JOBS = {
+    name: job
+    for name, job in named_jobs().items()
+    if job.__module__.startswith("tillbook.report.") and name not in ("date_table", "star_model")
+}
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_every_report_job_runs_from_stored_marts_alone(spark, odd_source, stored_marts, name):
+    expected = run_sql(statement(STATED_AS.get(name, name)), odd_source)
+    assert_same_rows(REPORT_JOBS[name](spark, stored_marts), expected)
+
+
+def test_the_command_line_reports_from_a_snapshot_alone(spark, marts, tmp_path, folder, capsys):
+    snapshots = SnapshotFolder(spark, str(tmp_path / "snapshots"))
+    command = ["report", "--snapshots", snapshots.path, "--output", folder]
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "no complete snapshot" in capsys.readouterr().err
+
+    snapshots.write(marts, date(2025, 1, 1))
+    main([*command, "--slice", "order_year=2024", "--slice", "region=Coast"])
+    cards = spark.read.parquet(f"{folder}/sales_overview_page/visual=cards")
+    assert values(cards.where("measure = 'yoy_revenue_growth_pct'"), "value") == [50, 50]
+    assert len(list(Path(folder).iterdir())) == 10
+
+    main(["run", "profit_matrix", "--source", f"{folder}/imported"])
+    assert "257.00" in capsys.readouterr().out

@@ -20,10 +20,12 @@ from tillbook.sources.stored import AppendTable, PartitionedTable, UpsertTable
 from tillbook.sources.tables import read_shop
 from tillbook.sources.totals import RunningTotals
 from tillbook.workspace import (
+    Relay,
     scratch_folder,
     shared_folder,
     short_lived_scratch,
     stage,
+    stage_outcome,
     store,
 )
 
@@ -60,6 +62,23 @@ def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
     assert outside.is_dir() and not inside.exists()
 
 
+def test_staged_tables_are_removed_once_they_are_superseded(spark, rows):
+    def folder_of(staged):
+        return Path(staged.inputFiles()[0].removeprefix("file:")).parent
+
+    relay, on_the_way = Relay(), []
+    first = relay.stage(rows(("a", 1)))
+    second = relay.stage(first)
+    assert not folder_of(first).exists() and values(second, "value") == [1]
+
+    def work():
+        on_the_way.append(stage(second))
+        return on_the_way[0]
+
+    assert values(stage_outcome(spark, work), "value") == [1]
+    assert not folder_of(on_the_way[0]).exists() and folder_of(second).exists()
+
+
 def test_a_dataset_is_replaced_only_by_a_whole_one_and_never_deleted(spark, rows, failing, folder):
     path = f"{folder}/data"
     store(rows(("a", 1)), path)
@@ -134,6 +153,24 @@ def test_running_totals_count_an_order_once_even_after_a_stop(spark, folder, mon
     assert values(totals.read(), "day", "total_orders", "units") == [(None, 1, 2), (day, 2, 13)]
 
 
+def test_a_batch_reads_no_more_files_for_a_longer_history(spark, folder, monkeypatch):
+    totals = RunningTotals(spark, folder, "day date", "units bigint", compact_after=2)
+    lookup, files_read = UpsertTable.lookup, []
+
+    def counting_lookup(table, keys):
+        found = lookup(table, keys)
+        files_read.append(sum(folder in file for file in found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(UpsertTable, "lookup", counting_lookup)
+    days = [date(2024, 1, day) for day in (1, 2, 1, 3, 4, 5, 6, 7, 1)]
+    for batch, day in enumerate(days):
+        line = spark.sql("SELECT ? AS day, 'A' AS order_id, 1L AS units", [day])
+        totals.add(line, batch)
+    assert files_read[8] == files_read[2] == 2
+    assert values(totals.read(), "total_orders", "units", by="day") == [(1, 3), *[(1, 1)] * 6]
+
+
 def test_the_catalog_fills_in_defaults_and_ids(spark, folder):
     catalog = ShopCatalog(spark, "defaults")
     catalog.create_tables(folder)

@@ -1,4 +1,7 @@
-"""Every query with a fixed result returns what its SQL statement says."""
+"""Every query has its promised types, and one with a fixed result returns what its SQL says."""
+
+import tomllib
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +25,8 @@ OPEN_ENDED = {
     "return_risk_scores", "revenue_forecast", "rfm_clusters",
 }
 
+RESULT_TYPES = tomllib.loads(Path(__file__).with_name("result_types.toml").read_text())
+
 JOBS = named_jobs()
 FIXED = [name for name in JOBS if name not in OPEN_ENDED]
 
@@ -30,12 +35,19 @@ TRICKY_WHEN_EMPTY = """
     cleaning_audit constraint_violations customer_clv_incremental customer_segments_page
     label_counts mart_refresh measure_cards product_abc_classes revenue_reconciliation
     sales_fact_restatement stream_order_state web_dashboard_feed year_over_year
+    approx_best_sellers web_dashboard_tables
 """.split()
 
 
+def run_typed(spark, name, source):
+    result = JOBS[name](spark, source)
+    assert ", ".join(map(" ".join, result.dtypes)) == " ".join(RESULT_TYPES[name].split())
+    return result
+
+
 def check(spark, name, source):
     expected = run_sql(statement(STATED_AS.get(name, name)), source)
-    assert_same_rows(JOBS[name](spark, source), expected)
+    assert_same_rows(run_typed(spark, name, source), expected)
     return expected.num_rows
 
 
@@ -52,3 +64,8 @@ def test_on_odd_rows(spark, odd_source, as_on_a_cluster, name):
 @pytest.mark.parametrize("name", TRICKY_WHEN_EMPTY)
 def test_on_empty_tables(spark, empty_source, name):
     check(spark, name, empty_source)
+
+
+@pytest.mark.parametrize("name", sorted(OPEN_ENDED))
+def test_open_ended_queries_have_their_types_even_without_data(spark, empty_source, name):
+    run_typed(spark, name, empty_source).collect()

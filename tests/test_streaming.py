@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_shop import odd_tables
 from tests.shops import arrow_table, shop_of, values
+from tests.shuffles import rows_shuffled
 from tillbook.schemas import ITEMS, ORDERS, RETURNS
 from tillbook.sources.tables import read_shop
 from tillbook.statements import statement
@@ -106,3 +107,25 @@ def test_late_changes_are_set_aside_and_a_second_backfill_adds_nothing(spark, od
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(hours, run_sql(statement("stream_order_activity"), odd_source))
     assert job.late_changes.read().count() == sum(hours["n_late"].to_pylist()) > 0
+
+
+@pytest.mark.parametrize("name", WITH_STATIC_TABLES)
+def test_a_small_batch_shuffles_no_static_table(spark, small_source, as_on_a_cluster, folder, name):
+    job = WITH_STATIC_TABLES[name](spark, folder, read_shop(spark, small_source))
+    (table,) = job.inputs
+    deliver(job, table, pq.read_table(f"{small_source}/{table.name}.parquet")[:3].to_pylist())
+    with rows_shuffled(spark) as stages:
+        job.catch_up()
+    assert 0 < max(stages) <= 10 and not job.result().isEmpty()
+
+
+@pytest.mark.parametrize("kind", [LiveSalesFact, LiveOrderState, LiveOrderActivity])
+def test_copies_of_one_row_are_folded_before_the_shuffle(spark, odd_source, folder, kind):
+    job = kind(spark, folder, *([read_shop(spark, odd_source)] if kind is LiveSalesFact else []))
+    (table,) = job.inputs
+    rows = odd_tables()[table][:100]
+    deliver(job, table, rows + rows[:1] * 5000)
+    job.store_batch = lambda rows, batch: None
+    with rows_shuffled(spark) as stages:
+        job.catch_up()
+    assert 0 < max(stages) <= len(rows)

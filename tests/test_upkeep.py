@@ -136,6 +136,14 @@ def test_the_value_mart_resumes_after_its_last_batch(spark, odd_source, folder):
         assert_same_rows(resumed, customer_clv(spark, odd_source))
 
 
+def test_overlapping_deliveries_count_each_line_once(spark, odd_source, folder):
+    shop = read_shop(spark, odd_source)
+    mart = ValueMart(shop, folder)
+    for last_item_id in (700, 300, 10**9, 10**9 + 1):
+        mart.merge(shop.items, last_item_id)
+    assert_same_rows(mart.read(), customer_clv(spark, odd_source))
+
+
 def test_every_kind_of_change_between_tier_marts_is_named(spark):
     def mart(*rows):
         columns = "customer_id int, total_orders int, total_revenue int, clv_estimate int"
