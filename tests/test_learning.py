@@ -107,7 +107,9 @@ def test_slow_shipments_and_deep_discounts_are_not_capped(spark):
     assert np.allclose(found, [(np.log(15), 0.5), (np.log(61), 0.9)])
 
 
-@pytest.mark.parametrize(("labels", "rate"), [([], 0.5), ([0, 0], 0), ([1], 1), ([0, 0, 0, 1], 0.25)])
+@pytest.mark.parametrize(
+    ("labels", "rate"), [([], 0.5), ([0, 0], 0), ([1], 1), ([0, 0, 0, 1], 0.25)]
+)
 def test_a_fit_sees_only_the_history_it_is_given(spark, folder, labels, rate):
     examples = spark.createDataFrame([(0.0, label) for label in labels], "x double, label int")
     train(examples, ["x"], "binomial", folder)

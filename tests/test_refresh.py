@@ -20,7 +20,7 @@ from tillbook.jobs.refresh import import_snapshot, mart_refresh, refresh, refres
 from tillbook.plans.marts import build_marts
 from tillbook.sources.snapshots import Marts, SnapshotError, SnapshotFolder
 from tillbook.sources.tables import read_shop
-from tillbook.statements import statement
+from tillbook.statements import statement, with_dependencies
 
 FIRST_RUN, SECOND_RUN = date(2024, 7, 1), date(2024, 8, 1)
 
@@ -69,7 +69,8 @@ def test_the_run_report_is_kept_with_the_snapshot(snapshots):
     assert report["cleaning"]["rows_before"] == buyers + 1
     assert report["cleaning"]["rows_after"] == buyers
     shapes = [(mart["n_rows"], mart["n_cols"]) for mart in report["marts"].values()]
-    assert shapes == [(buyers, columns) for columns in (36, 15, 11, 9)]
+    # The product mart is uncleaned, so it also has the product of the invalid line.
+    assert shapes == [(buyers, 36), (buyers, 15), (buyers, 11), (buyers + 1, 9)]
     assert sum(report["labels"].values()) == 2 * buyers
     assert report["summary"]["total_revenue"] == f"{10 * buyers}.00"
 
@@ -123,7 +124,8 @@ def test_a_stopped_run_is_not_offered_and_spares_earlier_snapshots(spark, source
 
 def test_a_refresh_counts_its_exports_without_reading_them_back(spark, source, monkeypatch):
     monkeypatch.delattr(SnapshotFolder, "read_export")
-    assert values(mart_refresh(spark, source), "n_rows") == [len(AWKWARD_TEXT)] * 4
+    buyers = len(AWKWARD_TEXT)
+    assert values(mart_refresh(spark, source), "n_rows") == [buyers, buyers, buyers, buyers + 1]
 
 
 def test_a_stopped_nightly_run_resumes_and_applies_nothing_twice(spark, odd_source, folder):
@@ -141,7 +143,8 @@ def test_a_stopped_nightly_run_resumes_and_applies_nothing_twice(spark, odd_sour
     assert len(list(stored.apply_feeds(odd_source))) == 3
     shop = stored.read()
     assert_same_rows(shop.customers, run_sql(statement("customers_after_intake"), odd_source))
-    assert_same_rows(shop.items, run_sql(statement("items_after_intake"), odd_source))
+    items = "-- uses: orders_upsert AS shop_orders, items_after_intake\nFROM items_after_intake"
+    assert_same_rows(shop.items, run_sql(with_dependencies(items), odd_source))
     assert values(stored.items.quarantine.read(), "intake_id", "reason") == refused != []
 
 

@@ -172,7 +172,8 @@ def test_one_filter_combination_of_the_feed_is_read_alone(spark, model, folder):
     assert values(spark.read.parquet(f"{folder}/top_customers"), "customer_id") == [1, 2]
     assert spark.read.parquet(f"{folder}/label_counts").count() == 9
     tables = read_feed_tables(spark, folder, 2024, "Coast")
-    assert values(tables, "label", "revenue", "revenue_py") == [("2024", 150, 100), ("P1", 150, None)]
+    found = values(tables, "label", "revenue", "revenue_py")
+    assert found == [("2024", 150, 100), ("P1", 150, None)]
 
 
 @pytest.mark.parametrize(("years", "revenue"), [([2021, 2024], 1220), ([2021], 1000), ([], None)])

@@ -74,7 +74,8 @@ def test_only_an_orders_first_return_gives_its_reason(run):
 def test_shipping_times(run):
     shipped = [None, *(date(2024, 6, day) for day in (9, 10, 11, 13, 18))]
     labels = {"ship_mode": "same day", "region": " Coast"}
-    (row,) = run(shipping_performance, [sale(1, "2024-06-10", ship_date=d, **labels) for d in shipped])
+    sales = [sale(1, "2024-06-10", ship_date=day, **labels) for day in shipped]
+    (row,) = run(shipping_performance, sales)
     assert row == ("Same Day", "Coast", 6, 1, 1, 3, 2, pytest.approx(6.5), 8)
 
 
@@ -99,17 +100,17 @@ def test_a_persons_accounts_are_valued_together(run):
 def test_a_past_trend_shows_nothing_that_came_after_its_moment(run):
     sales = [sale(1, "2023-06-30", price, order_id="A") for price in (1, 2)]
     sales += [sale(1, "2023-07-01", 4), sale(1, "2023-05-05", 8, order_id="B")]
-    later = datetime(2025, 1, 20, tzinfo=UTC)
+    earlier, later = datetime(2023, 6, 30, 12, tzinfo=UTC), datetime(2025, 1, 20, tzinfo=UTC)
     deletion = {"update_id": 1, "order_id": "B", "change_type": "delete", "changed_at": later}
     feeds = {ORDER_UPDATES: [deletion], ITEM_ENTRIES: [{"item_id": 2, "entered_at": later}]}
-    then = run(monthly_trend_as_of, sales, feeds=feeds, moment=datetime(2023, 6, 30, 12, tzinfo=UTC))
+    then = run(monthly_trend_as_of, sales, feeds=feeds, moment=earlier)
     assert then == [(2023, 5, "May", 1, 1, 8, 8), (2023, 6, "June", 1, 1, 1, 1)]
     now = run(monthly_trend_as_of, sales, feeds=feeds, moment=later)
     assert now == [(2023, 6, "June", 1, 2, 3, 3), (2023, 7, "July", 1, 1, 4, 4)]
 
 
 def test_moves_between_segments(run):
-    # Alone in 2023, the first customer scores 4 + 1 + 1. In 2024 the second beats them on all three.
+    # Alone in 2023, the first customer scores 4 + 1 + 1. In 2024 the second wins all three.
     sales = [sale(1, "2023-05-01", 10), sale(1, "2024-01-01", 5)]
     sales += [sale(2, f"2024-12-0{day}", 100) for day in (1, 2, 3)]
     assert run(rfm_segment_migration, sales) == [
@@ -121,7 +122,8 @@ def test_moves_between_segments(run):
 def test_the_growth_bridge(run):
     sales = [sale(1, "2023-03-01", 10), sale(1, "2023-04-01", 10.01)]
     sales += [sale(1, "2024-03-01", 12, quantity=3, discount=0.25)]
-    sales += [sale(1, "2023-01-01", 7, product_id="old"), sale(1, "2024-01-01", 9, product_id="new")]
+    sales += [sale(1, "2023-01-01", 7, product_id="old")]
+    sales += [sale(1, "2024-01-01", 9, product_id="new")]
     # Three units at last year's mean of 10.005 are worth 30.015, which rounds to 30.02.
     assert run(revenue_growth_bridge, sales) == [
         (2023, None, *map(Decimal, "0 0 0 0 27.01 0 27.01".split())),
