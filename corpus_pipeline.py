@@ -17,7 +17,7 @@ from tillbook.llm.queries import held_out
 from tillbook.llm.rows import read_corpus_table
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.tokens import read_vocabulary
-from tillbook.workspace import Relay
+from tillbook.workspace import Relay, store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    With an ``output`` folder every result is kept there, under the name of its stage.
+    """
     docs, relay = read_corpus_table(spark, sf_dir, "documents"), Relay()
-    for _, apply_stage in STAGES:
-        docs = relay.stage(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        result = apply_stage(spark, docs, sf_dir)
+        docs = store(result, f"{output}/{name}") if output else relay.stage(result)
     return docs
