@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own working columns.
 CLASHING = "words spans start count row hash candidates fingerprint score runs anchor".split()
 
-ODD_TEXTS = [None, "", " \t\n", "one", "Ünï Çödé 😀 a b", "﻿mark\x00nul\x1cfile\x85next"]
+ODD_TEXTS = [None, "", " \t\n", "one", "Ünï Çödé 😀 a\u00a0b", "\ufeffmark\x00nul\x1cfile\x85next"]
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
@@ -58,7 +58,8 @@ def repetitive_texts(seed: int, count: int = 60) -> dict[int, str | None]:
         cut = passage[draw.randrange(len(passage) // 3) :][: draw.randint(20, 600)]
         return draw.choice([passage, cut, prose(draw.getrandbits(32), draw.randint(1, 30))])
 
-    texts = [draw.choice(" \n\t").join(part() for _ in range(draw.randint(1, 5))) for _ in range(count)]
+    sizes = [draw.randint(1, 5) for _ in range(count)]
+    texts = [draw.choice(" \n\t").join(part() for _ in range(size)) for size in sizes]
     texts += [*texts[:3], *ODD_TEXTS, "a" * 300, "ab " * 200, "é" * 70, "\x00" * 120]
     return dict(zip(draw.sample(range(-50, 1000), len(texts)), texts, strict=True))
 

@@ -92,7 +92,7 @@ def test_spans_and_items_equal_a_brute_force_scan(spark, benchmark, as_on_a_clus
     assert found[0].item_ids == ["10", "2"]
 
 
-def test_a_benchmark_beyond_the_broadcast_limit_takes_more_scans_and_loses_nothing(spark, benchmark):
+def test_a_benchmark_beyond_the_broadcast_limit_loses_nothing(spark, benchmark):
     found = by_id(find_contamination(documents(spark, TEXTS), benchmark, broadcast_hashes=20))
     expected = {doc_id: brute_force(text) for doc_id, text in TEXTS.items()}
     assert {doc_id: hits_and_items(row) for doc_id, row in found.items()} == {

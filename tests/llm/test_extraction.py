@@ -18,8 +18,9 @@ LINKS = "".join(f'<li><a href="/{n}">section {n}</a>' for n in range(5))
 
 CASES = {
     "furniture": (
-        f"""<title>t</title><body class="has-sidebar"><header><h1>Site</h1></header><nav>{LINKS}</nav>
-        <div id="cookieNotice">{OTHER}</div><div class="page with-comments"><main><article>
+        f"""<title>t</title><body class="has-sidebar"><header><h1>Site</h1></header>
+        <nav>{LINKS}</nav><div id="cookieNotice">{OTHER}</div>
+        <div class="page with-comments"><main><article>
         <header><h1>Title</h1></header><div class="body"><p>{STORY}<span class="ad">Buy</span>
         <div class="ad-slot-3">{OTHER}</div><p hidden>secret</p><form><label>Name</label></form>
         <div><ul>{LINKS}</ul></div><p>End.</div><footer>Share</footer>
@@ -37,7 +38,8 @@ CASES = {
     ),
     "lists, tables, quotes and links belong to the article": (
         f"""<div class=story><p>{STORY}<ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c</table>
-        <blockquote>{OTHER} {OTHER}</blockquote><p><a href=x>source</a></p>tail</div><div>x</div>""",
+        <blockquote>{OTHER} {OTHER}</blockquote><p><a href=x>source</a></p>tail</div>
+        <div>x</div>""",
         f"{STORY}\none\ntwo\na\nb\nc\n{OTHER} {OTHER}\nsource\ntail",
     ),
     "a page inside one form": (f"<form><nav>x</nav><main><p>{STORY}</main></form>", STORY),
@@ -45,7 +47,7 @@ CASES = {
     "no markup": ("just text", "just text"),
     "stray and unfinished tags": ("</div></p><p>kept</i></p><p>too<a href='", "kept\ntoo"),
     "deep nesting": ("<div>" * 20_000 + "deep" + "<b>" * 20_000, "deep"),
-    "a huge reference": ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
+    "a huge reference": ("<p>&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "\ufffdA"),
     "a very long article": (f"<article>{f'<p>{STORY}' * 5000}", "\n".join([STORY] * 5000)),
 }
 
@@ -57,7 +59,7 @@ def test_one_page(case):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ p li td div a form article = \" & ; x <!-- script".split() + [" "])))
+@given(st.lists(st.sampled_from([*'<>=" &;x', *"</ <!-- p li td div a form script".split()])))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))[0]
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

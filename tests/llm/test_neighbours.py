@@ -15,8 +15,8 @@ VECTORS = "vec_id long, embedding array<float>"
 def clustered(count, dimensions=16):
     random = np.random.default_rng(0)
     centres = random.normal(size=(25, dimensions))
-    points = centres[random.integers(25, size=count)] + 0.35 * random.normal(size=(count, dimensions))
-    return points.astype(np.float32)
+    noise = 0.35 * random.normal(size=(count, dimensions))
+    return (centres[random.integers(25, size=count)] + noise).astype(np.float32)
 
 
 def brute_force(vectors, k, every):
@@ -69,8 +69,9 @@ def test_blocks_lose_nothing_and_ties_go_to_the_smaller_id(spark, as_on_a_cluste
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 2.0], 1: [-1.0, 0.0], 2: [3.0, 0.0], 3: [0.5, 0.5], 4: [0.0, -2.0]}
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    rows = [*{**usable, 2: [3.0]}.items(), (0, usable[0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)]
-    table = frame(spark, rows, VECTORS).withColumns(dict.fromkeys(["partition", "score"], F.lit("x")))
+    shortened, repeated, nameless = {**usable, 2: [3.0]}, (0, usable[0]), (None, [9.0, 9.0])
+    rows = [*shortened.items(), repeated, nameless, *enumerate(unusable, 10)]
+    table = frame(spark, rows, VECTORS).selectExpr("*", "'x' AS partition", "'x' AS score")
     found = search(build_index(table, partitions=2), table, 20, probes=1)
     assert sorted(found.collect()) == brute_force(usable, 20, 1)
 

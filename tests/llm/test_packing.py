@@ -25,7 +25,7 @@ def vocabulary():
 
 
 def check_plan(rows, lengths, costs):
-    """Check that every token has one place and no sequence could shrink; return the share filled."""
+    """Check that each token has one place and no sequence could shrink; return the fill."""
     placed, longest = sorted((r.doc_id, r.token_start, r.n_tokens) for r in rows), max(costs)
     assert placed == [
         (doc_id, start, min(longest, size - start))
@@ -53,7 +53,7 @@ def test_best_fit_opens_the_cheapest_size_fills_the_tightest_and_downsizes():
 
 def test_counting_by_words_equals_tokenizing_whole_texts(vocabulary):
     count, encode = vocabulary.counter(), vocabulary.encoding().encode_ordinary
-    parts = st.sampled_from([*"   \n\t 　aé😀1!'", "'s", "the", "<|endoftext|>"])
+    parts = st.sampled_from([*"   \n\t\u00a0\u3000aé😀1!'", "'s", "the", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(parts, max_size=30).map("".join), min_size=1, max_size=4))
@@ -76,12 +76,13 @@ def test_pools_are_packed_tightly_and_alike_under_any_partitioning(spark):
 
 def test_filled_sequences_decode_to_the_documents(spark, vocabulary):
     texts = dict(enumerate([*ODD_TEXTS, prose(1, 20_000), *(prose(n, n) for n in range(40))]))
-    corpus, costs, encoding = awkward_documents(spark, texts), {32: 40, 128: 128}, vocabulary.encoding()
-    plan = pack_documents(corpus, vocabulary, costs)
+    corpus, encoding = awkward_documents(spark, texts), vocabulary.encoding()
+    plan = pack_documents(corpus, vocabulary, costs={32: 40, 128: 128})
     sequences = {row.sequence_id: row for row in fill_sequences(corpus, plan, vocabulary).collect()}
     tokens = {doc_id: [] for doc_id in texts}
     for chunk in plan.orderBy("token_start").collect():
-        tokens[chunk.doc_id] += sequences[chunk.sequence_id].tokens[chunk.offset :][: chunk.n_tokens]
+        sequence = sequences[chunk.sequence_id].tokens
+        tokens[chunk.doc_id] += sequence[chunk.offset : chunk.offset + chunk.n_tokens]
     assert {doc_id: encoding.decode(ids) for doc_id, ids in tokens.items()} == {
         doc_id: f"{text or ''}<|endoftext|>" for doc_id, text in texts.items()
     }
@@ -96,4 +97,5 @@ def test_the_query_places_every_token(spark, small_source, vocabulary):
     encode = vocabulary.encoding().encode_ordinary
     rows = sample_table(small_source, "documents")
     lengths = {row["doc_id"]: len(encode(row["text"])) + 1 for row in rows}
-    assert check_plan(packed_sequences(spark, small_source).collect(), lengths, SEQUENCE_COSTS) > 0.97
+    plan = packed_sequences(spark, small_source).collect()
+    assert check_plan(plan, lengths, SEQUENCE_COSTS) > 0.97

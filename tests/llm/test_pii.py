@@ -74,7 +74,7 @@ def test_the_model_adds_what_rules_miss_and_spares_lookalikes(spark, detector):
         "Call me on (415) 555-0134 today.": "Call me on [PHONE] today.",
         "phone: 4155550134": "phone: [PHONE]",
         "write to jane [at] example [dot] com soon": "write to [EMAIL] soon",
-        "﻿😀 josé@example.org 😀": "﻿😀 [EMAIL] 😀",
+        "\ufeff😀 josé@example.org 😀": "\ufeff😀 [EMAIL] 😀",
         "seen from 2001:db8::8a2e:73 twice": "seen from [IP] twice",
         "my card 4111 1111 1111 1112 expired": "my card [CARD] expired",
         "IBAN DE00 1234 5678 9012 3456 78.": "IBAN [IBAN].",

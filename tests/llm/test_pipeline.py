@@ -58,5 +58,6 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
 @pytest.mark.parametrize("texts", [CLEAN | JUNK, {}], ids=["some documents", "empty tables"])
 def test_a_whole_run(spark, folder, texts):
     write_source(spark, folder, texts)
-    packed = corpus_pipeline.run(spark, folder).collect()
+    packed = corpus_pipeline.run(spark, folder, f"{folder}/stages").collect()
+    assert spark.read.parquet(f"{folder}/stages/pii_redaction").count() == len(packed)
     assert sorted(row.doc_id for row in packed) == sorted(texts.keys() - JUNK.keys())

@@ -64,7 +64,7 @@ def test_statistics_of_a_hand_counted_text():
 
 
 def test_junk_goes_and_every_odd_row_gets_a_score(spark):
-    texts = {number: (junk if number % 3 == 0 else prose)(number, 20 + number) for number in range(150)}
+    texts = {n: (junk if n % 3 == 0 else prose)(n, 20 + n) for n in range(150)}
     labels = [(number, int(number % 3 > 0)) for number in range(100)]
     labels += [*labels[:5], (None, 0), (101, None), (102, 7), (999, 0)]
     corpus = awkward_documents(spark, texts)
@@ -76,7 +76,7 @@ def test_junk_goes_and_every_odd_row_gets_a_score(spark):
     assert sorted(row.text for row in kept.collect()) == sorted(3 * good)
 
     odd = dict(enumerate([*ODD_TEXTS, f"{prose(1, 100)} {junk(2, 200_000)}"]))
-    scores = {i: row.score for i, row in by_id(score_documents(awkward_documents(spark, odd), model)).items()}
+    scores = dict(by_id(score_documents(awkward_documents(spark, odd), model)).values())
     assert scores.keys() == odd.keys() and all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == scores[1] and scores[len(ODD_TEXTS)] < 0.3
 

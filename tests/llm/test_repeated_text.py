@@ -44,7 +44,8 @@ def plain_byte_removal(texts, length):
             if content[start : start + length] in seen:
                 stays[start : start + length] = bytes(length)
             seen.add(content[start : start + length])
-        results[doc_id] = (doc_id, len(content), runs_of_zeros(stays), bytes(compress(content, stays)))
+        kept = bytes(compress(content, stays))
+        results[doc_id] = (doc_id, len(content), runs_of_zeros(stays), kept)
     return results
 
 
@@ -65,7 +66,10 @@ def plain_window_removal(texts, length):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"abababab", b"\xff" * 9]), min_size=1), st.integers(8, 40))
+@given(
+    st.lists(st.sampled_from([b"a", b"b", b"abababab", b"\xff" * 9]), min_size=1),
+    st.integers(8, 40),
+)
 def test_refinement_sorts_suffixes_to_the_asked_depth(parts, depth):
     content = b"".join(parts)
     suffixes, pointers = sort_suffixes(np.frombuffer(content, np.uint8), depth)
@@ -111,7 +115,7 @@ def test_the_sketch_misses_no_repeat_across_partitions_and_passes_few_others(spa
     ids = spark.range(0, 60_000, numPartitions=3).union(spark.range(0, 500, numPartitions=2))
     rows = ids.withColumn("key", F.xxhash64("id"))
     passed = count_keys(rows, "key").estimated_repeated(rows, "key")
-    repeats, singles = passed.agg(F.count_if(F.col("id") < 500), F.count_if(F.col("id") >= 500)).first()
+    repeats, singles = passed.selectExpr("count_if(id < 500)", "count_if(id >= 500)").first()
     assert repeats == 1000 and singles < 0.03 * 60_000
 
 

@@ -80,7 +80,8 @@ def test_groups_equal_those_of_all_pairs(spark, as_on_a_cluster, distance, limit
     values = [*walk, *cloud, *(draw.getrandbits(64) for _ in range(50)), 0, 7, ALL_BITS]
     fingerprints = dict(zip(draw.sample(range(-100, 900), len(values)), values, strict=True))
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in fingerprints.items()]
-    groups = group_fingerprints(frame(spark, signed, "doc_id long, fingerprint long"), distance, limit)
+    table = frame(spark, signed, "doc_id long, fingerprint long")
+    groups = group_fingerprints(table, distance, limit)
     found = {doc_id: row.component_id for doc_id, row in by_id(groups).items()}
     assert found == plain_components(fingerprints, distance)
 

@@ -73,10 +73,12 @@ def test_files_are_ordered_rolled_listed_and_the_same_under_any_partitioning(pag
     files = archives(folder)
     assert len({name.split("-")[1] for name in files}) > 2 and "pages-000000-00001.warc.gz" in files
     assert [(row.file, row.bytes, row.sha256) for row in manifest] == [
-        (name, len(content), hashlib.sha256(content).hexdigest()) for name, content in sorted(files.items())
+        (name, len(content), hashlib.sha256(content).hexdigest())
+        for name, content in sorted(files.items())
     ]
     assert all(row.bytes <= SMALL_FILES.file_bytes or row.pages == 1 for row in manifest)
-    assert [i for row in manifest for i in range(row.first_page_id, row.last_page_id + 1)] == list(HTML)
+    ranges = [range(row.first_page_id, row.last_page_id + 1) for row in manifest]
+    assert [page_id for ids in ranges for page_id in ids] == list(HTML)
     assert not list(Path(folder).glob(".*.open"))
 
     member = zlib.decompressobj(wbits=31)

@@ -43,7 +43,9 @@ def has_company(opens: np.ndarray) -> np.ndarray:
     return ~(opens & np.roll(opens, -1))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by numeric keys so that no group spans two. Groups must be bounded."""
     held = None
     for batch in filter(len, batches):

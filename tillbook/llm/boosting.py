@@ -63,8 +63,8 @@ def fit_forest(
     """
     inner = 2**depth - 1
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    shape = (trees, inner)
-    forest = Forest(bias, np.zeros(shape, int), np.full(shape, np.inf), np.zeros((trees, inner + 1)))
+    unsplit = np.full((trees, inner), np.inf)
+    forest = Forest(bias, np.zeros((trees, inner), int), unsplit, np.zeros((trees, inner + 1)))
     if not len(rows):
         return forest
 

@@ -68,9 +68,11 @@ def count_keys(rows: DataFrame, key: str, keys_per_block: float = KEYS_PER_BLOCK
 def _sparse_sketch(keys: np.ndarray, size: int) -> pa.RecordBatch:
     """A sketch of some keys, as a list per slice that names each counter as often as its value."""
     blocks = (keys >> _BLOCK_SHIFT) % size * _BLOCK_COUNTERS
-    rows = [blocks + row * _COLUMNS + (keys >> row * _COLUMN_BITS) % _COLUMNS for row in range(_ROWS)]
-    counters = np.sort(np.concatenate(rows)).view(np.int64)
-    slices, counters = np.divmod(counters[place_in_group(opens_group(counters)) < 2], _SLICE_COUNTERS)
+    columns = [(keys >> row * _COLUMN_BITS) % _COLUMNS for row in range(_ROWS)]
+    counted = np.concatenate([blocks + row * _COLUMNS + columns[row] for row in range(_ROWS)])
+    counted = np.sort(counted).view(np.int64)
+    up_to_twice = counted[place_in_group(opens_group(counted)) < 2]
+    slices, counters = np.divmod(up_to_twice, _SLICE_COUNTERS)
     firsts = np.flatnonzero(opens_group(slices))
     offsets = np.append(firsts, len(slices)).astype(np.int32)
     listed = pa.ListArray.from_arrays(offsets, counters.astype(np.int32))

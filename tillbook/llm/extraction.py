@@ -9,7 +9,6 @@ many small ones. The winners are staged, and Spark broadcasts them only if they
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -29,7 +28,7 @@ LEAST_SHARE = 0.25
 # How much of a container's score counts for the container around it.
 _HANDED_UP = 0.6
 
-_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+# Containers that are a part of a text and never the whole of one.
 _PARTS_OF_TEXT = frozenset("blockquote dl figure ol ul".split())
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}|[^\S\x1c-\x20]")
 
@@ -100,9 +99,8 @@ def main_text(html: str, host_paths: Sequence[str] | None = None) -> tuple[str,
     path = _best_path(scores) if agreed is None else agreed
 
     inside: set[Element] = set()
-    for element in outline.elements:
-        chosen = element in scores and element.path == path
-        if chosen or element.parent in inside and not element.is_furniture:
+    for element in outline.content:
+        if element.parent in inside or (element in scores and element.path == path):
             inside.add(element)
     blocks = ("".join(text for owner, text in block if owner in inside) for block in outline.blocks)
     lines = (_WHITE_SPACE.sub(" ", block).strip(" ") for block in blocks)
@@ -110,33 +108,13 @@ def main_text(html: str, host_paths: Sequence[str] | None = None) -> tuple[str,
 
 
 def _scored(outline: Outline) -> dict[Element, float]:
-    """The containers that could hold the article, in page order, scored by their unlinked text.
-
-    Containers that are little but links are marked as furniture on the way.
-    """
-    scores: dict[Element, float] = defaultdict(float)
-    around_article: set[Element] = set()
-    for element in outline.elements:
-        scores[element] = element.characters - element.linked_characters
-    for element in reversed(outline.elements[1:]):
-        parent = element.parent
-        if element.tag in ("article", "main") or element in around_article:
-            around_article.add(parent)
-            # Some frameworks wrap the whole page in a form.
-            element.is_furniture &= element.tag != "form"
-        elif element.is_container and element.links >= _MENU_LINKS:
-            element.is_furniture |= element.linked_characters >= _MENU_LINK_SHARE * element.characters
-        if not element.is_furniture:
-            scores[parent] += scores[element] * (_HANDED_UP if _is_candidate(element) else 1)
-            parent.characters += element.characters
-            parent.linked_characters += element.linked_characters
-            parent.links += element.links
-
-    reachable: dict[Element | None, float] = {None: 0}
-    for element in outline.elements:
-        if element.parent in reachable and not element.is_furniture:
-            reachable[element] = scores[element]
-    return {each: score for each, score in reachable.items() if each and _is_candidate(each)}
+    """The containers that could hold the article, in page order, scored by their unlinked text."""
+    scores = {each: each.characters - each.linked_characters for each in outline.content}
+    for element in reversed(scores):
+        if element.parent:
+            share = _HANDED_UP if _is_candidate(element) else 1
+            scores[element.parent] += share * scores[element]
+    return {element: score for element, score in scores.items() if _is_candidate(element)}
 
 
 def _is_candidate(element: Element) -> bool:

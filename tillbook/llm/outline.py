@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from operator import add
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -18,7 +19,9 @@ _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
 
 # Classes that tell a state or a topic, and so neither what an element is nor where it stands.
-_MODIFIER = re.compile(r"(has|is|no|with|without|tag|category|lang)[-_]|(odd|even|first|last|active)$")
+_MODIFIER = re.compile(
+    r"(has|is|no|with|without|tag|category|lang)[-_]|(odd|even|first|last|active)$"
+)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("p pre li dt dd caption figcaption address summary hr".split())
@@ -48,51 +51,63 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar widget""".split()
 )
 
+# A container is a menu if it has this many links, and they hold this share of its text.
+_MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+
+# Elements nested deeper than this keep their text, but add no step to a path.
 _PATH_STEPS = 40
 
 
 class Element:
-    """An element, with its generalised ``path`` and totals of the text that it holds."""
+    """An element with its generalised ``path``, and counts of the text directly inside it."""
 
     def __init__(self, tag: str, attributes: str = "", parent: "Element | None" = None):
-        step, words, hidden = _describe(tag, attributes) if attributes else (tag, set(), False)
         self.tag, self.parent = tag, parent
-        self.depth = parent.depth + 1 if parent else 0
-        self.block = self if tag in _BLOCKS or not parent else parent.block
-        self.is_container = not parent or tag in _CONTAINERS and self.depth <= _PATH_STEPS
-        self.path = "" if not parent else f"{parent.path}/{step}" if self.is_container else parent.path
-        self.article = self if tag == "article" and self.is_container else parent and parent.article
+        self.characters = self.linked_characters = self.links = 0
+        if parent is None:
+            self.depth, self.block, self.path, self.article = 0, self, "", None
+            self.is_container, self.is_furniture = True, False
+            return
+
+        step, words, hidden = _describe(tag, attributes) if attributes else (tag, set(), False)
+        self.depth = parent.depth + 1
+        self.block = self if tag in _BLOCKS else parent.block
+        self.is_container = tag in _CONTAINERS and self.depth <= _PATH_STEPS
+        self.path = f"{parent.path}/{step}" if self.is_container else parent.path
+        self.article = self if tag == "article" and self.is_container else parent.article
         heads_page = not self.article and tag not in _HEADINGS and "header" in (tag, *words)
         named = tag != "main" and not _FURNITURE_WORDS.isdisjoint(words)
         self.is_furniture = hidden or heads_page or named or tag in _FURNITURE_TAGS
-        self.characters = self.linked_characters = self.links = 0
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's path step without numbers and modifiers, its naming words, and if it hides."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _MODIFIER.match(name)]
-    names = " ".join([*classes, values.get("id", ""), values.get("role", "")])
-    labels = {_DIGITS.sub("", name.lower()) for name in classes or values.get("id", "").split()}
+    # A heading's id usually repeats its text, and says nothing of its purpose.
+    own_id = "" if tag in _HEADINGS else values.get("id", "")
+    names = " ".join([*classes, own_id, values.get("role", "")])
+    labels = {_DIGITS.sub("", name.lower()) for name in classes or own_id.split()}
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or "display:none" in values.get("style", "").replace(" ", "").lower()
     )
-    words = set() if tag in _HEADINGS and not classes else set(map(str.lower, _LETTERS.findall(names)))
+    words = {word.lower() for word in _LETTERS.findall(names)}
     return ".".join([tag, *sorted(labels)]), words, hidden
 
 
 class Outline:
-    """A page's ``elements``, parents first, and its ``blocks``: runs of text with their elements.
+    """A page's ``blocks``, as runs of text with their elements, and its ``content``.
 
-    Missing end tags are implied, stray ones are ignored, and unfinished markup ends the page.
+    The content is the elements outside menus, adverts and other furniture, parents first. Missing
+    end tags are implied, stray ones are ignored, and unfinished markup ends the page.
     """
 
     def __init__(self, html: str):
-        self.elements = [Element("")]
+        self._elements = [Element("")]
         self.blocks: list[list[tuple[Element, str]]] = [[]]
-        self._current, self._open = self.elements[0], Counter()
+        self._current, self._open = self._elements[0], Counter()
         position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -100,6 +115,7 @@ class Outline:
             if markup["tag"]:
                 self._add_tag(markup["tag"].lower(), markup["attributes"], bool(markup["closing"]))
         self._add_text(html[position:])
+        self.content = _without_furniture(self._elements)
 
     def _add_text(self, text: str) -> None:
         if not text:
@@ -125,7 +141,7 @@ class Outline:
             if tag not in _CHILDLESS and (tag in _BLOCKS or not _closes_itself(attributes)):
                 self._current = Element(tag, attributes, self._current)
                 self._open[tag] += 1
-                self.elements.append(self._current)
+                self._elements.append(self._current)
 
     def _close_implied(self, tag: str) -> None:
         if tag == "a":
@@ -146,3 +162,26 @@ class Outline:
 
 def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
+def _without_furniture(elements: list[Element]) -> list[Element]:
+    """Judge elements by what they hold, children first, and drop furniture with all inside it."""
+    held = {each: [each.characters, each.linked_characters, each.links] for each in elements}
+    around_article, dropped = set(), set()
+    for element in reversed(elements[1:]):
+        characters, linked, links = held[element]
+        if element.tag in ("article", "main") or element in around_article:
+            around_article.add(element.parent)
+            # Some frameworks wrap the whole page in a form.
+            is_furniture = element.is_furniture and element.tag != "form"
+        else:
+            is_menu = links >= _MENU_LINKS and linked >= _MENU_LINK_SHARE * characters
+            is_furniture = element.is_furniture or (element.is_container and is_menu)
+        if is_furniture:
+            dropped.add(element)
+        else:
+            held[element.parent] = list(map(add, held[element.parent], held[element]))
+    for element in elements:
+        if element.parent in dropped:
+            dropped.add(element)
+    return [element for element in elements if element not in dropped]

@@ -94,8 +94,9 @@ def _place(lengths: DataFrame, costs: Mapping[int, float], pool_chunks: int) ->
             "sequence_id": bins * pools + key[0].as_py(),
             "capacity": capacities[bins],
             "offset": offsets,
+            **{name: pool[name] for name in ("doc_id", "token_start", "n_tokens")},
         }
-        return pa.table(places | {name: pool[name] for name in ("doc_id", "token_start", "n_tokens")})
+        return pa.table(places)
 
     pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "token_start"), F.lit(pools)))
     return pooled.groupBy("pool").applyInArrow(pack_pool, _PLACEMENTS)
@@ -126,7 +127,9 @@ def _first_holding(capacities: Sequence[int], size: int) -> int:
     return next(capacity for capacity in capacities if capacity >= size)
 
 
-def fill_sequences(documents: DataFrame, placements: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def fill_sequences(
+    documents: DataFrame, placements: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
     """Carry out a plan: ``sequence_id``, ``capacity``, ``doc_ids``, ``offsets`` and ``tokens``.
 
     The tokens are not padded to the capacity. ``offsets`` tells where each chunk begins.

@@ -31,7 +31,7 @@ MISS_COST = 2.0
 
 
 class Detector(NamedTuple):
-    """Trees, the line that turns their margin into log-odds, and the chance each kind must reach."""
+    """Trees, the line that calibrates their margin, and the chance that each kind must reach."""
 
     forest: Forest
     slope: float
@@ -46,7 +46,9 @@ def default_detector(spark: SparkSession) -> Detector:
 
 
 def fit_detector(
-    labelled: DataFrame, training_candidates: int = TRAINING_CANDIDATES, miss_cost: float = MISS_COST
+    labelled: DataFrame,
+    training_candidates: int = TRAINING_CANDIDATES,
+    miss_cost: float = MISS_COST,
 ) -> Detector:
     """Learn from ``text`` and its true ``spans`` (``start``, ``end``, ``kind``; null for none).
 
@@ -125,7 +127,7 @@ def redact(documents: DataFrame, detector: Detector) -> DataFrame:
 
 
 def _with_spans(documents: DataFrame, detector: Detector) -> DataFrame:
-    """The input ``row`` as a struct, out of the way of working columns, its ``text`` and ``spans``."""
+    """Each input ``row`` as a struct, where no name can clash, with its ``text`` and ``spans``."""
     text = F.col("text")
     rows = documents.select(F.struct("*").alias("row"), text_of("text").alias("text"))
     rows = rows.withColumn("candidates", candidates(text))
@@ -176,7 +178,8 @@ def _redacted() -> Column:
         def lead_up_to(one: Column, i: Column) -> Column:
             resume = F.coalesce(F.get(reach, i - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(one.kind), F.lit("]"))
-            return F.when(one.start >= resume, F.concat(spans.excerpt(indexed, resume, one.start), mark))
+            marked = F.concat(spans.excerpt(indexed, resume, one.start), mark)
+            return F.when(one.start >= resume, marked)
 
         rest = spans.excerpt(indexed, F.element_at(reach, -1), F.length("text"))
         return F.concat(F.array_join(F.transform(found, lead_up_to), ""), rest)

@@ -37,7 +37,7 @@ _PERSONAL = {
         "+%# ## #### ####", "0% ## ## ## ##", "0%# #### ####", "0%##/#######", "(0%#) ########",
         "00%# %## ### ###", "0%### ######",
     ],
-    "iban": ["DE## #### #### #### #### ##", "GB## !!!! #### #### #### ##", "!!####################"],
+    "iban": ["DE## #### #### #### #### ##", "GB## !!!! #### #### #### ##", "!!" + "#" * 20],
     "ssn": ["%##-##-####"],
 }
 
@@ -54,9 +54,9 @@ _LOOKALIKES = ["################", "%##-###-####", "%### #### #### ####", "%##-#
 _IMPERSONAL = [
     "20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "0%.0%.20##", "20##-1#-0% 1#:3#:0#", "1#:2#:5#",
     "19##-20##", "19## 19## 20## 20##", "(19##) %#-%##", "%.#", "%.#.#", "%.##.####.###", "0.####",
-    "%##.##", "%#.######", "% ### ###", "%#.###.###", "%.9##.###.###", "%#,###.##", "+%#.#", "%#-%#",
+    "%##.##", "%#.######", "% ### ###", "%#.###.###", "%.9##.###.###", "%#,###.##", "+%#.#",
     "%##-%##", "%/%", "&.&.&.&.&.&", "978-#-##-######-#", "1############", "0.################",
-    "# ## # ## ### ##", "^" * 32, "^" * 40, "^^a##########b^^", "e################f^^",
+    "%#-%#", "# ## # ## ### ##", "^" * 32, "^" * 40, "^^a##########b^^", "e################f^^",
     "^^^^^^^^-####-####-####-^^^^^^^^^^^^", "~@%.#.#", "~ @ %#", "~ @~", "~@~", "~ at ~ dot ~~~~",
 ]
 _ENDINGS = ["", "", "", ".", ",", "!", ";", '"', ")"]

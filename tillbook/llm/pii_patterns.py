@@ -79,13 +79,13 @@ _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.)"
 GENERATORS = (
     Pattern("email", _AT_SIGN, rf"{_LOCAL} ?@ ?{_LABEL}(?:{_DOT}{_LABEL}){{0,6}}"),
     Pattern("email", _SPELLED_OUT, rf"{_LOCAL}{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,6}}"),
-    Pattern("ip", _DIGIT, r"[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}"),
+    Pattern("ip", _DIGIT, r"\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}"),
     Pattern("ip", ":", r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}"),
-    Pattern("card", _DIGIT, r"[0-9]{4}(?:(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5}|[0-9]{9,15})"),
-    Pattern("phone", _DIGIT, r"(?=[+(0-9])(?:\+?1[ .-])?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"),
-    Pattern("phone", _DIGIT, r"[+(0-9][0-9]{1,5}+(?:(?:\) ?| \(|[ ./-])[0-9]{1,8}+){1,5}"),
-    Pattern("iban", _DIGIT, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?"),
-    Pattern("ssn", _DIGIT, r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}"),
+    Pattern("card", _DIGIT, r"\d{4}(?:(?:[ .-]\d{4}){3}|[ .-]\d{6}[ .-]\d{5}|\d{9,15})"),
+    Pattern("phone", _DIGIT, r"(?=[+(\d])(?:\+?1[ .-])?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"),
+    Pattern("phone", _DIGIT, r"[+(\d]\d{1,5}+(?:(?:\) ?| \(|[ ./-])\d{1,8}+){1,5}"),
+    Pattern("iban", _DIGIT, r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    Pattern("ssn", _DIGIT, r"\d{3}[ -]?\d{2}[ -]?\d{4}"),
 )
 
 # Words, in English, German, French and Spanish, that announce each kind or an impersonal number.
@@ -112,8 +112,8 @@ _VALUE_SHAPES = (
     r"(?:\.|dot\W{0,2}|DOT\W{0,2})\p{L}{2,6}$",
     r"::",
 )
-_BEFORE_SHAPES = (r"[\p{L}0-9_]\z", r"[0-9][.,:/-]\z", r"[0-9] \z", r"[$€£#=/] ?\z")
-_AFTER_SHAPES = (r"^[\p{L}0-9_]", r"^[.,:/-][0-9]", r"^ [0-9]", r"(?i)^ ?(?:€|(?:eur|usd|k[mg]|ms)\b)")
+_BEFORE_SHAPES = (r"[\p{L}\d_]\z", r"\d[.,:/-]\z", r"\d \z", r"[$€£#=/] ?\z")
+_AFTER_SHAPES = (r"^[\p{L}\d_]", r"^[.,:/-]\d", r"^ \d", r"(?i)^ ?(?:€|(?:eur|usd|k[mg]|ms)\b)")
 _COUNTED = ("[0-9]", r"\p{L}", "[0-9]+", r"\.", "-", " ", "/", ":", r"[()\[\]]")
 
 
@@ -128,7 +128,7 @@ def find_all(text: Column, patterns: tuple[Pattern, ...]) -> Column:
         return F.transform(found, lambda m: spans.span(m.start, m.end, value=m.value, **labels))
 
     def with_sign(sign: str) -> Column:
-        found = [found_by(*numbered) for numbered in enumerate(patterns) if numbered[1].sign == sign]
+        found = [found_by(number, one) for number, one in enumerate(patterns) if one.sign == sign]
         return F.when(text.rlike(sign), F.concat(*found)).otherwise(F.array())
 
     return F.concat(*map(with_sign, dict.fromkeys(pattern.sign for pattern in patterns)))

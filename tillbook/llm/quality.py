@@ -36,7 +36,9 @@ _BYTE_KINDS = {
     "symbols": b"#$%&*+=@\\^_`|~",
     "non_ascii": bytes(range(128, 256)),
 }
-_KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float)
+_KIND_OF_BYTE = np.array(
+    [[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)], float
+)
 _SENTENCE_ENDS = (b".", b"!", b"?", b'"')
 
 STATISTICS = (

@@ -96,7 +96,7 @@ def _groups(texts: DataFrame, shingle_words: int, max_distance: int, limit: int)
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signed = [fingerprint(text, shingle_words) for text in each_as_bytes(batch["text"])]
-            yield batch.select(["doc_id"]).append_column("fingerprint", pa.array(signed, pa.int64()))
+            yield batch.set_column(1, "fingerprint", pa.array(signed, pa.int64()))
 
     signed = stage(texts.mapInArrow(sign, "doc_id long, fingerprint long"))
     return group_fingerprints(signed, max_distance, limit)

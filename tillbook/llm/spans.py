@@ -75,8 +75,8 @@ def elements_outside(elements: Column, spans: Column) -> Column:
     """An array without the elements whose indexes lie in sorted and disjoint spans."""
 
     def kept(bound: Column) -> Column:
-        between = gaps(spans, F.size(bound))
-        return F.flatten(F.transform(between, lambda gap: F.slice(bound, gap.start + 1, width(gap))))
+        rest = gaps(spans, F.size(bound))
+        return F.flatten(F.transform(rest, lambda gap: F.slice(bound, gap.start + 1, width(gap))))
 
     return let(elements, kept)
 

@@ -31,7 +31,9 @@ class Vocabulary(NamedTuple):
         pairs = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         ending = {"<|endoftext|>": max(ranks.values()) + 1}
-        return tiktoken.Encoding("bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=ending)
+        return tiktoken.Encoding(
+            "bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=ending
+        )
 
     def counter(self) -> Callable[[pa.Array], np.ndarray]:
         """A function that counts each text's tokens exactly, tokenizing a recurring word once."""
@@ -55,7 +57,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
 def _independent_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into parts that tokenize alone as they do in place, and tell each text's parts.
 
-    The pattern always starts afresh at a space that has a visible character on either side.
+    The pattern always starts afresh at a space that is next to a visible character.
     """
     content, bounds = joined_bytes(texts)
     visible = (content > ord(" ")) & (content <= ord("~"))
@@ -64,4 +66,5 @@ def _independent_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
     buffers = pa.py_buffer(offsets), pa.py_buffer(content)
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers), offsets.searchsorted(bounds)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    return words, offsets.searchsorted(bounds)

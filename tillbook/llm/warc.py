@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillbook.files import Files, literal_path
 from tillbook.llm.rows import one_row_per_id, text_of
 from tillbook.llm.warc_records import DamagedArchive, Page, info_record, page_record, read_pages
-from tillbook.operators.frames import scatter
+from tillbook.operators.frames import scatter, union_all
 from tillbook.operators.joins import join_aggregate
 from tillbook.operators.ranges import RangeWindow
 from tillbook.workspace import short_lived_scratch, stage
@@ -72,6 +72,7 @@ class Layout(NamedTuple):
     A shard takes ``shard_bytes`` of pages, or more where that would make over ``max_shards``,
     which bounds the list of cuts that tasks are given. ``file_bytes`` limits a file's compressed
     size; only a file of one record can pass it. Payloads under ``revisit_bytes`` are always stored.
+    Every record is dated ``captured_at``, since pages carry no date and the clock would vary.
     """
 
     captured_at: datetime = datetime(1970, 1, 1, tzinfo=UTC)
@@ -142,15 +143,17 @@ def _in_shards(pages: DataFrame, layout: Layout) -> DataFrame:
         return pa.array(np.searchsorted(cuts, ids.to_numpy(), "right").astype(np.int32))
 
     notes = _revisits(summary.where(F.col("size") >= layout.revisit_bytes))
-    rows = pages.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard_of("page_id"))
+    rows = union_all([pages, notes]).withColumn("shard", shard_of("page_id"))
     return rows.repartitionById(len(cuts) + 1, "shard").sortWithinPartitions(
         "page_id", F.col("refers_to").asc_nulls_last()
     )
 
 
 def _revisits(summary: DataFrame) -> DataFrame:
-    copies = summary.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
-    joined = join_aggregate(summary, copies.where(F.col("n") > 1), "digest")
+    payloads = summary.groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.count("*").alias("copies")
+    )
+    joined = join_aggregate(summary, payloads.where(F.col("copies") > 1), "digest")
     return joined.where(F.col("page_id") != F.col("refers_to")).select("page_id", "refers_to")
 
 
@@ -181,7 +184,8 @@ def _write_shards(
         for page_id, group in groupby(rows, itemgetter("page_id")):
             *notes, page = group
             refers_to = notes[0]["refers_to"] if notes else None
-            yield page_id, compress(page_record(page_id, page["url"], page["payload"], refers_to, date))
+            record = page_record(page_id, page["url"], page["payload"], refers_to, date)
+            yield page_id, compress(record)
 
     def rolled(shard: int, rows: Iterable[dict]) -> Iterator[tuple[str, int | None, bytes]]:
         """Each gzip member of a shard, with its file and, unless it opens that file, its page."""
