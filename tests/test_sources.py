@@ -117,6 +117,21 @@ def test_an_upsert_table_keeps_the_latest_row_through_compactions(spark, rows, t
         table.upsert(rows(), -1)
 
 
+def test_a_lookup_in_a_split_table_opens_one_part_of_each_fold(spark, rows, tmp_path):
+    path = str(tmp_path / "odd [name] {1}")
+    table = UpsertTable(spark, path, PAIRS, ["key"], F.xxhash64("key"), 2, rows_per_part=4)
+    expected = {}
+    for batch, size in enumerate([40, 3, 3, 3, 9, 2]):
+        changes = dict.fromkeys([None, *map(str, range(size))], batch)
+        table.upsert(rows(*changes.items()), batch)
+        expected.update(changes)
+    assert_same_rows(table.read(), rows(*expected.items()))
+    assert len(table.read().inputFiles()) > 10
+    for key in (None, "7", "39"):
+        found = table.lookup(rows((key, 0)))
+        assert values(found, "value") == [expected[key]] and len(found.inputFiles()) <= 2
+
+
 def test_partitions_are_replaced_or_emptied_without_touching_others(spark, rows, failing, folder):
     table = PartitionedTable(spark, folder, PAIRS, "key")
     table.replace(rows(("a", 1), ("b", 2), ("c", 3), (None, 4)))
@@ -154,7 +169,8 @@ def test_running_totals_count_an_order_once_even_after_a_stop(spark, folder, mon
 
 
 def test_a_batch_reads_no_more_files_for_a_longer_history(spark, folder, monkeypatch):
-    totals = RunningTotals(spark, folder, "day date", "units bigint", compact_after=2)
+    layout = {"compact_after": 2, "rows_per_part": 1}
+    totals = RunningTotals(spark, folder, "day date", "units bigint", **layout)
     lookup, files_read = UpsertTable.lookup, []
 
     def counting_lookup(table, keys):

@@ -16,7 +16,7 @@ from tillbook.operators.ranges import RangeWindow
 from tillbook.operators.top import top_rows
 from tillbook.plans.performance import sales_by_month
 from tillbook.schemas import ITEM_ENTRIES, ORDER_UPDATES, ORDERS
-from tillbook.sources.stored import UpsertTable, hash_part
+from tillbook.sources.stored import UpsertTable
 from tillbook.sources.tables import read_shop, read_table
 from tillbook.workspace import output_folder, stage, store
 
@@ -44,7 +44,7 @@ class OrderTable:
     _SCHEMA = f"{ORDERS.schema}, change_type string, changed_at timestamp, update_id bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, self._SCHEMA, ["order_id"], hash_part("order_id"))
+        self._table = UpsertTable(spark, path, self._SCHEMA, ["order_id"], F.xxhash64("order_id"))
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the original orders, unless that has been done."""

@@ -19,12 +19,7 @@ from tillbook.operators.joins import join_null_safe, keys_of
 from tillbook.operators.top import top_rows
 
 _WRITE, _PART = "_write", "_part"
-_HASH_PARTS = 1024
-
-
-def hash_part(column: str) -> Column:
-    """A ``part`` for an :class:`UpsertTable` whose keys have no date to group them by."""
-    return F.pmod(F.xxhash64(column), F.lit(_HASH_PARTS))
+_MOST_PARTS = 1 << 16
 
 
 class _StoredTable:
@@ -80,8 +75,9 @@ class UpsertTable(_StoredTable):
     takes in those since the last such one, and so on upwards. The folders to read, the times a row
     is rewritten and the markers to probe thus all grow only with the logarithm of the history.
 
-    ``part`` is a whole number of bounded range that never changes for a key, such as its date.
-    Folded writes are split by it, and a lookup opens only the parts of the keys it is given.
+    ``part`` is a whole number that never changes for a key, such as its hash or its date. A large
+    fold is split by it into folders of about ``rows_per_part`` rows, and a lookup opens only the
+    folders of the keys it is given.
     """
 
     _MARKER = "_batch.json"
@@ -94,11 +90,13 @@ class UpsertTable(_StoredTable):
         key: Sequence[str],
         part: Column | None = None,
         compact_after: int = 8,
+        rows_per_part: int = 1_000_000,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._part = part
         self._compact_after = compact_after
+        self._rows_per_part = rows_per_part
 
     def last_batch(self) -> int | None:
         writes = self._count_writes()
@@ -121,14 +119,18 @@ class UpsertTable(_StoredTable):
         if self.has_applied(batch):
             return
         number = self._count_writes() + 1
-        rows, split_by = self._typed(rows).withColumn(_WRITE, _long(number)), []
+        rows, folder = self._typed(rows).withColumn(_WRITE, _long(number)), self._folder(number)
+        parts = 1
         if folded := [old for old in self._live(number - 1) if old not in self._live(number)]:
-            rows = self._latest(self._versions(folded).unionByName(rows))
-            if self._part is not None:
-                split_by = [_PART]
-                rows = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-        self._write(rows, self._folder(number), *split_by)
-        self._files.write_text(f"{self._folder(number)}/{self._MARKER}", json.dumps(batch))
+            earlier = self._versions(folded)
+            rows, parts = self._latest(earlier.unionByName(rows)), self._parts_for(earlier)
+        if parts > 1:
+            split = rows.withColumn(_PART, F.pmod(self._part, F.lit(parts)))
+            self._write(split.hint("rebalance", _PART), folder, _PART)
+        else:
+            self._write(rows, folder)
+        marker = json.dumps({"batch": batch, "parts": parts})
+        self._files.write_text(f"{folder}/{self._MARKER}", marker)
 
     def read(self, among: Column | str = "true") -> DataFrame:
         """The current rows, ``among`` those whose key meets a condition.
@@ -148,20 +150,20 @@ class UpsertTable(_StoredTable):
         ``keys`` holds some or all key columns, and those that ``part`` reads. The condition
         reaches the scan, where it can rule out whole files.
         """
-        live, parts = self._live(self._count_writes()), None
-        if any(map(self._is_split, live)):
-            parts = [part for (part,) in keys.select(self._part).distinct().collect()]
         given = [name for name in self.key if name in keys.columns]
-        versions = self._versions(live, parts).where(among)
+        versions = self._versions(self._live(self._count_writes()), keys).where(among)
         found = join_null_safe(versions, keys_of(keys, *given), given, "left_semi")
         return self._latest(found).drop(_WRITE)
 
     def _folder(self, write: int) -> str:
         return f"{self.path}/write_{write}"
 
-    def _batch_of(self, write: int) -> int:
+    def _marker(self, write: int) -> dict[str, int]:
         return json.loads(self._files.read_text(f"{self._folder(write)}/{self._MARKER}"))
 
+    def _batch_of(self, write: int) -> int:
+        return self._marker(write)["batch"]
+
     def _count_writes(self) -> int:
         def is_missing(write: int) -> bool:
             return not self._files.exists(f"{self._folder(write)}/{self._MARKER}")
@@ -181,15 +183,24 @@ class UpsertTable(_StoredTable):
             writes -= span
         return live[::-1]
 
-    def _is_split(self, write: int) -> bool:
-        return self._part is not None and write % self._compact_after == 0
-
-    def _versions(self, writes: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
-        pattern = f"{_PART}=*" if parts is None else f"{_PART}={{{','.join(map(str, parts))}}}"
+    def _parts_for(self, rows: DataFrame) -> int:
+        """A power of two, so that a key's place in a finer split tells its place in a coarser."""
+        if self._part is None:
+            return 1
+        return min(1 << (rows.count() // self._rows_per_part).bit_length(), _MOST_PARTS)
+
+    def _versions(self, writes: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some writes; with ``keys``, only those in the parts that may hold them."""
+        splits = {self._folder(write): self._marker(write)["parts"] for write in writes}
+        finest = max(splits.values(), default=1)
+        wanted: Collection[int] = range(finest)
+        if keys is not None and finest > 1:
+            places = keys.select(F.pmod(self._part, F.lit(finest))).distinct()
+            wanted = [place for (place,) in places.collect()]
         folders = []
-        for write in writes:
-            folder = self._folder(write)
-            folders += self._files.glob(folder, pattern) if self._is_split(write) else [folder]
+        for folder, parts in splits.items():
+            inside = sorted({f"{folder}/{_PART}={place % parts}" for place in wanted})
+            folders += filter(self._files.exists, inside) if parts > 1 else [folder]
         return self._read(folders, StructField(_WRITE, LongType())).drop(_PART)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

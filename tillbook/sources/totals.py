@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_null_safe
-from tillbook.sources.stored import UpsertTable, hash_part
+from tillbook.sources.stored import UpsertTable
 from tillbook.workspace import short_lived_scratch, stage
 
 
@@ -22,6 +22,7 @@ class RunningTotals:
 
     The ledger is filed by date, and a batch reads only the dates that it touches. ``dated_by``
     gives that date, which must never change for an entry; by default it is the first key column.
+    ``layout`` is passed on to the :class:`UpsertTable`.
     """
 
     def __init__(
@@ -32,17 +33,18 @@ class RunningTotals:
         figures: str,
         combine: Mapping[str, Callable[[str], Column]] | None = None,
         dated_by: Column | None = None,
-        compact_after: int = 8,
+        **layout: int,
     ):
         self._key = StructType.fromDDL(key).names
         self._figures = ["total_orders", *StructType.fromDDL(figures).names]
         self._combine = combine or {}
         day = F.unix_date(F.col(self._key[0]) if dated_by is None else dated_by)
-        self._ledger_part = F.coalesce(F.abs(day), F.lit(0))
-        self._totals_part = -1 - hash_part(self._key[0])
+        # Even parts for the ledger and odd ones for the totals keep the two in separate files.
+        self._ledger_part = 2 * F.coalesce(day, F.lit(0))
+        self._totals_part = F.xxhash64(*self._key).bitwiseOR(1)
         schema = f"{key}, order_id string, part bigint, total_orders bigint, {figures}"
         entry = [*self._key, "order_id"]
-        self._table = UpsertTable(spark, path, schema, entry, F.col("part"), compact_after)
+        self._table = UpsertTable(spark, path, schema, entry, F.col("part"), **layout)
 
     def last_batch(self) -> int | None:
         return self._table.last_batch()

@@ -11,7 +11,7 @@ from tillbook.files import Files, literal_path, read_parquet
 from tillbook.operators.batches import batch_limits, batch_number
 from tillbook.schemas import ITEMS, ORDER_UPDATES, ORDERS, RETURNS, Table
 from tillbook.session import runs_on_one_machine, temporary_defaults
-from tillbook.sources.stored import UpsertTable, hash_part
+from tillbook.sources.stored import UpsertTable
 from tillbook.sources.tables import read_table
 from tillbook.workspace import scratch_folder, short_lived_scratch
 
@@ -73,7 +73,7 @@ class StreamingJob(ABC):
 
     def keyed_table(self, name: str, schema: str, *key: str) -> UpsertTable:
         """A stored table of the job's, in which rows are found by their first key column."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, hash_part(key[0]))
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, F.xxhash64(key[0]))
 
     def inbox(self, table: Table) -> str:
         return f"{self.folder}/inbox/{table.name}"
