@@ -12,7 +12,6 @@ from tillbook.functions.money import ratio_or_zero
 from tillbook.plans.marts import build_marts
 from tillbook.report import measures as m
 from tillbook.report.calendar import Calendar
-from tillbook.report.details import customer_detail
 from tillbook.report.evaluation import evaluate
 from tillbook.report.feed import read_feed, read_feed_tables, write_feed
 from tillbook.report.model import ReportModel, Slicers, read_model, star_model, store_model
@@ -217,12 +216,13 @@ def test_a_year_slicer_does_not_hide_last_year_from_a_page(spark, odd_source, pa
         assert_same_rows(sliced.where(F.col("year_slicer") == choice).drop("year_slicer"), expected)
 
 
-def test_no_slicer_is_ignored_where_customers_are_shown(spark, model):
+def test_no_slicer_is_ignored_where_customers_are_shown(model, capsys):
     page = customer_page(model, Slicers(order_year=[2024], region=["Coast"]))
     segments = page.where("visual = 'segment' AND tier_slicer = 'All'")
     assert values(segments, "label", "value") == [("Corporate", 150)]
-    with pytest.raises(ValueError, match="order_year selects sales"):
-        customer_detail(spark, "unused", IN_2024)
+    with pytest.raises(SystemExit):
+        main(["run", "customer_detail", "--source", "unused", "--slice", "order_year=2024"])
+    assert "order_year selects sales" in capsys.readouterr().err
 
 
 def test_product_names_do_not_come_from_the_order_lines(spark, odd_source):

@@ -20,7 +20,7 @@ from tillbook.jobs.refresh import EXPORT_FOLDER, import_snapshot, refresh
 from tillbook.jobs.reporting import write_report
 from tillbook.plans.customers import RECENCY_DATE
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
-from tillbook.report.model import Slicers
+from tillbook.report.model import SlicerError, Slicers
 from tillbook.session import start_session
 from tillbook.sources.database import Database
 from tillbook.sources.snapshots import SnapshotError, SnapshotFolder
@@ -176,5 +176,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(tillbook.__name__).setLevel(logging.INFO)
     try:
         options.action(options)
-    except (UsageError, SnapshotError) as problem:
+    except (UsageError, SlicerError, SnapshotError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

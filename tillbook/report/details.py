@@ -7,7 +7,7 @@ from tillbook.functions.money import money_sum, pct_or_zero
 from tillbook.operators.top import top_rows
 from tillbook.report.calendar import REPORT_CALENDAR, Calendar
 from tillbook.report.choices import Choices
-from tillbook.report.model import EVERYTHING, ReportModel, Slicers, read_model
+from tillbook.report.model import EVERYTHING, ReportModel, SlicerError, Slicers, read_model
 from tillbook.report.pages import TOP_LIST_LENGTH
 
 # The selection that the drill-through opens with.
@@ -124,7 +124,7 @@ def customer_detail(
 ) -> DataFrame:
     """Give the rows of the customer table and of the frequency-against-spend chart."""
     if of_sales := slicers.picked.keys() - slicers.of_customers().picked.keys():
-        raise ValueError(f"{min(of_sales)} selects sales; use customer_drill_through for that")
+        raise SlicerError(f"{min(of_sales)} selects sales; use customer_drill_through for that")
     behaviour = ["recency_days", "frequency", "monetary", "rfm_segment"]
     customers = read_model(spark, source, calendar).selected_customers(slicers)
     return customers.select(*_CUSTOMER_COLUMNS, *behaviour)

@@ -46,6 +46,10 @@ CALENDAR_LOOKUPS = {
 }
 
 
+class SlicerError(ValueError):
+    """A slicer cannot be obeyed by the report that it was given to."""
+
+
 @dataclass(frozen=True)
 class Slicers:
     """The values picked in each slicer. A row must match one value of every slicer that is set.
