@@ -79,6 +79,10 @@ def test_staged_tables_are_removed_once_they_are_superseded(spark, rows):
     assert not folder_of(on_the_way[0]).exists() and folder_of(second).exists()
 
 
+def test_a_column_with_a_dot_in_its_name_can_be_staged(rows):
+    assert stage(rows(("a", 1)).toDF("a.b", "c")).first().asDict() == {"a.b": "a", "c": 1}
+
+
 def test_a_dataset_is_replaced_only_by_a_whole_one_and_never_deleted(spark, rows, failing, folder):
     path = f"{folder}/data"
     store(rows(("a", 1)), path)

@@ -59,7 +59,8 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     """Write rows as a Parquet dataset, superseding an earlier one, and return them as stored."""
     spark = rows.sparkSession
     Files(spark).publish(path, rows.write.partitionBy(*partition_by).parquet)
-    return read_parquet(spark, rows.schema, path).select(*rows.columns)
+    stored = read_parquet(spark, rows.schema, path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def store_all(datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
