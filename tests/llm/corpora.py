@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id long, text string"
 
-# Names that the operators use for their own working columns.
-CLASHING = "words spans start count row hash candidates fingerprint score runs anchor".split()
+# Names that the operators use for their own working columns, and one that reads like a field.
+CLASHING = "words spans start count row hash candidates fingerprint score anchor row.text".split()
 
 ODD_TEXTS = [None, "", " \t\n", "one", "Ünï Çödé 😀 a\u00a0b", "\ufeffmark\x00nul\x1cfile\x85next"]
 

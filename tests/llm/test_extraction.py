@@ -30,7 +30,7 @@ CASES = {
     ),
     "references and white space": (
         "<p> a &amp;amp;\n\t b&nbsp;&#x1F600; &lt;p&gt; &am <b>bo</b>ld<br>next 1 < 2 </p><p> </p>",
-        "a &amp; b 😀 <p> &am bold next 1 < 2",
+        "a &amp; b 😀 <p> &am bold\nnext 1 < 2",
     ),
     "markup inside scripts, comments and attributes": (
         '<script>var t="</p><p>no";</script><!-- <p>no --><P title="a>b">yes<STYLE>p{}</STYLE>',
@@ -42,6 +42,20 @@ CASES = {
         <div>x</div>""",
         f"{STORY}\none\ntwo\na\nb\nc\n{OTHER} {OTHER}\nsource\ntail",
     ),
+    "a layout table": (
+        f"<table><tr><td><p>About us</td><td><p>{STORY}<p>End.</td><td>Imprint</td></table>",
+        f"{STORY}\nEnd.",
+    ),
+    "a headline above the body, among unnamed boxes": (
+        f"""<div><p>Welcome</div><div><h1>Title</h1><div><p>{STORY}</div></div>
+        <div><div><p>{prose(3, 30)}</div><div><p>Me too</div></div>""",
+        f"Title\n{STORY}",
+    ),
+    "instalments": (
+        f"<div class=text><p>{STORY}</div><div class=x><p>Buy</div><div class=text><p>End.</div>",
+        f"{STORY}\nEnd.",
+    ),
+    "divisions as paragraphs": (f"<div><div>{STORY}</div><div>End.</div></div>", f"{STORY}\nEnd."),
     "a page inside one form": (f"<form><nav>x</nav><main><p>{STORY}</main></form>", STORY),
     "no article": (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
     "no markup": ("just text", "just text"),
@@ -67,7 +81,7 @@ def test_any_markup_gives_trimmed_blocks(parts):
 
 def test_a_host_outvotes_a_page_whose_discussion_outweighs_its_article(spark, as_on_a_cluster):
     def page(number, article, discussion):
-        return f'<div class="k{number} odd"><p>{article}</div><div class="z"><p>{discussion}</div>'
+        return f'<div class="k{number:04} odd"><p>{article}</div><div class=z><p>{discussion}</div>'
 
     misleading = page(9, "Brief.", OTHER)
     rows = [(n, f"https://News.example.org:80/{n}", page(n, STORY, "ok")) for n in range(6)]

@@ -26,7 +26,13 @@ LEAST_VOTES = 2
 LEAST_SHARE = 0.25
 
 # How much of a container's score counts for the container around it.
-_HANDED_UP = 0.6
+_HANDED_UP = 0.5
+
+# The container that holds the headline counts this much more, which just outweighs its own body.
+_HEADLINE_FACTOR = 2.1
+
+# Names of containers of which an article may have several.
+_INSTALMENT = re.compile(r"article|body|chapter|content|entry|para|part|post|story|text")
 
 # Containers that are a part of a text and never the whole of one.
 _PARTS_OF_TEXT = frozenset("blockquote dl figure ol ul".split())
@@ -36,6 +42,7 @@ _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]{2,}|[^\S\x1c-\x20]")
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of each page, without what surrounds it, as blocks joined by line breaks.
 
+    A block ends at a block-level tag or a ``br``, and white space inside it becomes one space.
     Takes ``page_id``, ``url`` and ``html``. Returns ``page_id``, ``url``, ``text``, the ``path``
     that the text came from, and whether that path was chosen ``by_consensus``. A page that has no
     host, or none of its host's paths, uses its own best container; of equals, the first. Null
@@ -98,9 +105,9 @@ def main_text(html: str, host_paths: Sequence[str] | None = None) -> tuple[str,
     agreed = next((path for path in host_paths or () if path in present), None)
     path = _best_path(scores) if agreed is None else agreed
 
-    inside: set[Element] = set()
+    inside = _containers_at(path, scores, outline)
     for element in outline.content:
-        if element.parent in inside or (element in scores and element.path == path):
+        if element.parent in inside:
             inside.add(element)
     blocks = ("".join(text for owner, text in block if owner in inside) for block in outline.blocks)
     lines = (_WHITE_SPACE.sub(" ", block).strip(" ") for block in blocks)
@@ -114,7 +121,28 @@ def _scored(outline: Outline) -> dict[Element, float]:
         if element.parent:
             share = _HANDED_UP if _is_candidate(element) else 1
             scores[element.parent] += share * scores[element]
-    return {element: score for element, score in scores.items() if _is_candidate(element)}
+    headed = {each.parent for each in scores if each.tag == "h1" and each.depth > 1}
+    return {
+        element: score * (_HEADLINE_FACTOR if element in headed else 1)
+        for element, score in scores.items()
+        if _is_candidate(element)
+    }
+
+
+def _containers_at(path: str | None, scores: dict[Element, float], page: Outline) -> set[Element]:
+    """The best container with a path, and its like if they are instalments or mere paragraphs.
+
+    A path alone does not tell unnamed siblings apart, such as the cells of a layout table.
+    """
+    alike = [container for container in scores if container.path == path]
+    if len(alike) < 2:
+        return set(alike)
+    best = max(alike, key=scores.get)
+    if _INSTALMENT.search(path.rpartition("/")[2].partition(".")[2]):
+        return set(alike)
+    holders = {each.parent for each in page.content if each.block is each}
+    paragraphs = {each for each in alike if each.parent is best.parent and each not in holders}
+    return paragraphs if best in paragraphs and best.tag == "div" else {best}
 
 
 def _is_candidate(element: Element) -> bool:

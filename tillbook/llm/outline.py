@@ -16,7 +16,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DIGITS = re.compile(r"\d+")
+
+# A long number in a class or id names a post. A short one, as in col-8, belongs to the template.
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 
 # Classes that tell a state or a topic, and so neither what an element is nor where it stands.
 _MODIFIER = re.compile(
@@ -81,13 +83,13 @@ class Element:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's path step without numbers and modifiers, its naming words, and if it hides."""
+    """An element's generalised path step, the words that name it, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _MODIFIER.match(name)]
     # A heading's id usually repeats its text, and says nothing of its purpose.
     own_id = "" if tag in _HEADINGS else values.get("id", "")
     names = " ".join([*classes, own_id, values.get("role", "")])
-    labels = {_DIGITS.sub("", name.lower()) for name in classes or own_id.split()}
+    labels = {_SERIAL_NUMBER.sub("", name.lower()) for name in classes or own_id.split()}
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
@@ -130,11 +132,9 @@ class Outline:
             self._current.links += size > 0
 
     def _add_tag(self, tag: str, attributes: str, closing: bool) -> None:
-        if tag in _BLOCKS and self.blocks[-1]:
+        if (tag in _BLOCKS or tag == "br") and self.blocks[-1]:
             self.blocks.append([])
-        if tag == "br":
-            self._add_text(" ")
-        elif closing:
+        if closing:
             self._close(tag)
         elif tag not in _IMPLIED:
             self._close_implied(tag)
