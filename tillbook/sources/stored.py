@@ -92,6 +92,8 @@ class UpsertTable(_StoredTable):
         compact_after: int = 8,
         rows_per_part: int = 1_000_000,
     ):
+        if compact_after < 2:
+            raise ValueError("compact_after must be at least 2")
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._part = part
