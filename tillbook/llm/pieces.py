@@ -138,6 +138,15 @@ def spans_to_remove(
     return suspects.join(acquitted, "doc_id", "left").select("doc_id", covered.alias("spans"))
 
 
+def with_spans(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Give every text its ``spans`` to remove, which may be none.
+
+    They grow with the corpus and take many times their stored size, so they are never broadcast.
+    """
+    joined = texts.join(repeats.hint("merge"), "doc_id", "left")
+    return joined.withColumn("spans", spans.or_no_spans("spans"))
+
+
 def _cut_pieces(texts_with_runs: DataFrame, windows: Windows) -> DataFrame:
     def cut(units: Column) -> Column:
         return F.transform(

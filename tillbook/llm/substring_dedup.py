@@ -26,6 +26,7 @@ from tillbook.llm.pieces import (
     anchored_runs,
     gram_hashes,
     spans_to_remove,
+    with_spans,
 )
 from tillbook.llm.rows import document_texts, frugal_staging
 from tillbook.workspace import stage, stage_outcome
@@ -62,9 +63,7 @@ def remove_repeated_windows(
 
     with frugal_staging(spark):
         repeats = stage_outcome(spark, find)
-    worded = texts.join(repeats, "doc_id", "left").select(
-        "doc_id", _words(F.col("text")).alias("words"), spans.or_no_spans("spans").alias("spans")
-    )
+    worded = with_spans(texts, repeats).withColumn("words", _words(F.col("text")))
     return worded.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),

@@ -27,6 +27,7 @@ from tillbook.llm.pieces import (
     gram_hashes,
     spans_to_remove,
     windows_of,
+    with_spans,
 )
 from tillbook.llm.rows import document_texts, frugal_staging
 from tillbook.operators.joins import join_aggregate
@@ -62,11 +63,11 @@ def remove_repeated_bytes(
 
     with frugal_staging(spark):
         repeats = stage_outcome(spark, find)
-    removed = spans.or_no_spans("spans")
-    return texts.join(repeats, "doc_id", "left").select(
+    removed = F.col("spans")
+    return with_spans(texts, repeats).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        removed.alias("spans"),
+        removed,
         spans.let(_as_bytes(F.col("text")), lambda whole: _without(whole, removed)).alias("kept"),
     )
 
