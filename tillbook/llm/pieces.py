@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import spans
 from tillbook.llm.batches import opens_group, place_in_group, whole_groups
 from tillbook.llm.rows import split_crowded
-from tillbook.workspace import stage
+from tillbook.workspace import stage, stage_outcome
 
 RUNS = "doc_id long, start int, windows int, anchor long"
 
@@ -106,7 +106,7 @@ def windows_of(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def spans_to_remove(
     texts: DataFrame,
-    suspects: DataFrame,
+    find_suspects: Callable[[], DataFrame],
     windows: Windows,
     acquit: Callable[[pa.RecordBatch], np.ndarray],
     bucket_pieces: int = BUCKET_PIECES,
@@ -115,22 +115,24 @@ def spans_to_remove(
 
     ``acquit`` is given whole buckets of distinct pieces, each with the number of its ``copies``
     and the ``doc_id`` and ``start`` of the earliest. It says for each window whether it may stay
-    in that earliest copy. Later copies never stay, so no verdict is joined back on a hot key.
+    in that earliest copy. Later copies never stay, so nothing is joined back on a hot key.
     """
-    run = F.struct("start", "windows", "anchor")
-    suspects = stage(suspects.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs")))
+    runs = F.sort_array(F.collect_list(F.struct("start", "windows", "anchor"))).alias("runs")
+    spark = texts.sparkSession
+    # Whatever it took to find the suspects is freed here, before the texts are shuffled.
+    suspects = stage_outcome(spark, lambda: find_suspects().groupBy("doc_id").agg(runs))
     pieces = stage(_fold_copies(_cut_pieces(texts.join(suspects, "doc_id"), windows)))
     bounded, crowded = split_crowded(pieces, ["anchor"], bucket_pieces)
     buckets = bounded.unionByName(_fold_copies(_single_windows(crowded, windows)))
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, ["anchor"]):
             yield _acquitted_runs(batch, acquit(batch))
 
     acquitted = (
         buckets.repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(judge, "doc_id long, start int, end int")
+        .mapInArrow(compare, "doc_id long, start int, end int")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("acquitted"))
     )
@@ -171,12 +173,13 @@ def _single_windows(pieces: DataFrame, windows: Windows) -> DataFrame:
     """Make each window a piece of its own, anchored by its whole text."""
 
     def cut(units: Column) -> Column:
-        offsets = F.sequence(F.lit(0), F.col("windows") - 1)
-        return F.transform(offsets, lambda offset: windows.cut(units, offset, F.lit(windows.length)))
+        offsets, length = F.sequence(F.lit(0), F.col("windows") - 1), F.lit(windows.length)
+        return F.transform(offsets, lambda offset: windows.cut(units, offset, length))
 
     each = F.posexplode(spans.let(windows.split(F.col("piece")), cut)).alias("offset", "piece")
+    start = F.col("start") + F.col("offset")
     return pieces.select("doc_id", "start", "copies", each).withColumns(
-        {"start": F.col("start") + F.col("offset"), "windows": F.lit(1), "anchor": F.xxhash64("piece")}
+        {"start": start, "windows": F.lit(1), "anchor": F.xxhash64("piece")}
     )
 
 

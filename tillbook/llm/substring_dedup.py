@@ -9,6 +9,7 @@ The second pass cuts out just the windows estimated to repeat and groups them by
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -53,14 +54,9 @@ def remove_repeated_windows(
         raise ValueError("a window needs at least one word")
     spark, texts = documents.sparkSession, document_texts(documents)
     windows = Windows(length, _words, _cut)
-
-    def find() -> DataFrame:
-        runs = stage(_runs(texts, length))
-        suspects = count_keys(runs, "anchor", keys_per_block).estimated_repeated(runs, "anchor")
-        return spans_to_remove(
-            texts, suspects, windows, lambda batch: _occurs_once(batch, length), bucket_pieces
-        )
-
+    suspects = partial(_runs_estimated_to_repeat, texts, length, keys_per_block)
+    acquit = partial(_occurs_once, length=length)
+    find = partial(spans_to_remove, texts, suspects, windows, acquit, bucket_pieces)
     with frugal_staging(spark):
         repeats = stage_outcome(spark, find)
     worded = with_spans(texts, repeats).withColumn("words", _words(F.col("text")))
@@ -80,7 +76,7 @@ def _cut(words: Column, start: Column, size: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, size), " ")
 
 
-def _runs(texts: DataFrame, length: int) -> DataFrame:
+def _runs_estimated_to_repeat(texts: DataFrame, length: int, keys_per_block: float) -> DataFrame:
     gram = max(1, length // 3)
 
     def hash_grams(words: np.ndarray) -> np.ndarray:
@@ -96,7 +92,8 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
             words = np.concatenate(hashed)
             yield from anchored_runs(ids, bounds, words, hash_grams, gram, length)
 
-    return texts.mapInArrow(anchor, RUNS)
+    runs = stage(texts.mapInArrow(anchor, RUNS))
+    return count_keys(runs, "anchor", keys_per_block).estimated_repeated(runs, "anchor")
 
 
 def _occurs_once(buckets: pa.RecordBatch, length: int) -> np.ndarray:

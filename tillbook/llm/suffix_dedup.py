@@ -11,6 +11,7 @@ the shortest string that counts as a repeat.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +55,9 @@ def remove_repeated_bytes(
         raise ValueError("a repeat must be at least 8 bytes long")
     spark, texts = documents.sparkSession, document_texts(documents)
     windows = Windows(length, _as_bytes, _cut)
-
-    def find() -> DataFrame:
-        suspects = stage_outcome(spark, lambda: _runs_with_company(texts, length))
-        return spans_to_remove(
-            texts, suspects, windows, lambda batch: _first_occurrences(batch, length), bucket_pieces
-        )
-
+    suspects = partial(_runs_with_company, texts, length)
+    acquit = partial(_first_occurrences, length=length)
+    find = partial(spans_to_remove, texts, suspects, windows, acquit, bucket_pieces)
     with frugal_staging(spark):
         repeats = stage_outcome(spark, find)
     removed = F.col("spans")
