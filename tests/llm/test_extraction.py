@@ -57,6 +57,36 @@ CASES = {
     ),
     "divisions as paragraphs": (f"<div><div>{STORY}</div><div>End.</div></div>", f"{STORY}\nEnd."),
     "a page inside one form": (f"<form><nav>x</nav><main><p>{STORY}</main></form>", STORY),
+    "a wrapper named after the sidebar that it also holds": (
+        f"""<div class="site fixed-header"><div class="content-sidebar-wrap">
+        <main><p>{STORY}</main><div class=sidebar><p>{OTHER}</div></div></div>""",
+        STORY,
+    ),
+    "an article named after its open discussion": (
+        f"""<header><h1>Site</h1></header><div class="nav-closed">
+        <article class="post comments-open"><h1>Title</h1><p>{STORY}
+        <div class=comments><article><h1>Re</h1><p>{OTHER}</article></div></article></div>""",
+        f"Title\n{STORY}",
+    ),
+    "a teaser with a headline of its own": (
+        f"""<div><h1>Title</h1><p>{STORY}
+        <div class=related><article><h1>Next</h1><p>{OTHER}</article></div></div>""",
+        f"Title\n{STORY}",
+    ),
+    "a hidden main element": (f"<div hidden><main>{OTHER}</main></div><p>{STORY}", STORY),
+    "a heading closed by another level's tag": (
+        f"<article><h1>Title</h1><h3 class=share>Share</h4>{STORY}</article>",
+        f"Title\n{STORY}",
+    ),
+    "an inline tag closed inside a later block": (
+        f"<font><article><h1>Title</h1></font><p>{STORY}<p>End.</article><div>Imprint</div>",
+        f"Title\n{STORY}\nEnd.",
+    ),
+    "a link left open before a menu": (
+        f"<article><p>{STORY}</p><a name=end><nav>{LINKS}</nav></article>",
+        STORY,
+    ),
+    "a bookmark left open above the text": (f"<div><a name=top><p>{STORY}</div>", STORY),
     "no article": (f"<nav>{LINKS}</nav><footer>{OTHER}</footer>", ""),
     "no markup": ("just text", "just text"),
     "stray and unfinished tags": ("</div></p><p>kept</i></p><p>too<a href='", "kept\ntoo"),

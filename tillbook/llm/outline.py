@@ -1,7 +1,7 @@
 """A page's containers and blocks of text, read in one forgiving pass over its markup."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from operator import add
 
@@ -35,6 +35,9 @@ _BLOCKS = _PARAGRAPHS | _CONTAINERS
 _CHILDLESS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _IMPLIED = frozenset(["html", "head", "body"])
 
+# Tags that mark up a stretch of text. A misplaced end of one does not end a container.
+_PHRASES = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
@@ -61,30 +64,40 @@ _PATH_STEPS = 40
 
 
 class Element:
-    """An element with its generalised ``path``, and counts of the text directly inside it."""
+    """An element with its generalised ``path``, and counts of the text directly inside it.
+
+    It ``is_furniture`` by its tag or by being hidden. Being ``named_furniture`` is weaker evidence.
+    """
 
     def __init__(self, tag: str, attributes: str = "", parent: "Element | None" = None):
         self.tag, self.parent = tag, parent
         self.characters = self.linked_characters = self.links = 0
         if parent is None:
-            self.depth, self.block, self.path, self.article = 0, self, "", None
-            self.is_container, self.is_furniture = True, False
+            self.depth, self.path, self.article, self.is_container = 0, "", None, True
+            self.block = self.container = self
+            self.is_furniture = self.in_furniture = self.named_furniture = False
             return
 
         step, words, hidden = _describe(tag, attributes) if attributes else (tag, set(), False)
         self.depth = parent.depth + 1
         self.block = self if tag in _BLOCKS else parent.block
+        self.container = self if tag in _CONTAINERS else parent.container
         self.is_container = tag in _CONTAINERS and self.depth <= _PATH_STEPS
         self.path = f"{parent.path}/{step}" if self.is_container else parent.path
         self.article = self if tag == "article" and self.is_container else parent.article
         heads_page = not self.article and tag not in _HEADINGS and "header" in (tag, *words)
-        named = tag != "main" and not _FURNITURE_WORDS.isdisjoint(words)
-        self.is_furniture = hidden or heads_page or named or tag in _FURNITURE_TAGS
+        self.is_furniture = hidden or tag in _FURNITURE_TAGS or (heads_page and tag == "header")
+        self.in_furniture = self.is_furniture or parent.in_furniture
+        self.named_furniture = heads_page or not _FURNITURE_WORDS.isdisjoint(words)
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's generalised path step, the words that name it, and whether it is hidden."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    values = _attribute_values(attributes)
     classes = [name for name in values.get("class", "").split() if not _MODIFIER.match(name)]
     # A heading's id usually repeats its text, and says nothing of its purpose.
     own_id = "" if tag in _HEADINGS else values.get("id", "")
@@ -109,7 +122,8 @@ class Outline:
     def __init__(self, html: str):
         self._elements = [Element("")]
         self.blocks: list[list[tuple[Element, str]]] = [[]]
-        self._current, self._open = self._elements[0], Counter()
+        self._current, self._in_link = self._elements[0], False
+        self._open: dict[str, list[Element]] = defaultdict(list)
         position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -127,7 +141,7 @@ class Outline:
         self.blocks[-1].append((self._current, text))
         size = len(text.strip())
         self._current.characters += size
-        if self._open["a"]:
+        if self._in_link:
             self._current.linked_characters += size
             self._current.links += size > 0
 
@@ -140,7 +154,8 @@ class Outline:
             self._close_implied(tag)
             if tag not in _CHILDLESS and (tag in _BLOCKS or not _closes_itself(attributes)):
                 self._current = Element(tag, attributes, self._current)
-                self._open[tag] += 1
+                self._in_link |= tag == "a" and not _is_bookmark(attributes)
+                self._open[tag].append(self._current)
                 self._elements.append(self._current)
 
     def _close_implied(self, tag: str) -> None:
@@ -154,20 +169,44 @@ class Outline:
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of a tag, and everything inside it."""
-        open_before = self._open[tag]
-        while open_before and self._open[tag] == open_before:
-            self._open[self._current.tag] -= 1
-            self._current = self._current.parent
+        if tag in _HEADINGS and self._current.block.tag in _HEADINGS:
+            tag = self._current.block.tag
+        if not self._open[tag]:
+            return
+        ended = self._open[tag][-1]
+        if tag not in _PHRASES or ended.container is self._current.container:
+            while self._current is not ended.parent:
+                self._current = self._open[self._current.tag].pop().parent
+        self._in_link &= tag != "a" and bool(self._open["a"])
+
+
+def _is_bookmark(attributes: str) -> bool:
+    """Whether an ``a`` tag only names a place in the page, and leads nowhere."""
+    names = _attribute_values(attributes).keys() if "name" in attributes.lower() else ()
+    return "name" in names and "href" not in names
 
 
 def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
+def _declared_article(elements: list[Element]) -> set[Element]:
+    """The main element, the article with the first headline, and everything around them.
+
+    Their names tell of the layout, as ``content-sidebar-wrap`` does, and not what they are.
+    """
+    headed = (each.article for each in elements if each.tag == "h1" and not each.in_furniture)
+    declared = {next(headed, None), *(each for each in elements if each.tag == "main")}
+    for element in reversed(elements):
+        if element in declared:
+            declared.add(element.parent)
+    return declared - {None}
+
+
 def _without_furniture(elements: list[Element]) -> list[Element]:
     """Judge elements by what they hold, children first, and drop furniture with all inside it."""
     held = {each: [each.characters, each.linked_characters, each.links] for each in elements}
-    around_article, dropped = set(), set()
+    declared, around_article, dropped = _declared_article(elements), set(), set()
     for element in reversed(elements[1:]):
         characters, linked, links = held[element]
         if element.tag in ("article", "main") or element in around_article:
@@ -177,7 +216,7 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
         else:
             is_menu = links >= _MENU_LINKS and linked >= _MENU_LINK_SHARE * characters
             is_furniture = element.is_furniture or (element.is_container and is_menu)
-        if is_furniture:
+        if is_furniture or (element.named_furniture and element not in declared):
             dropped.add(element)
         else:
             held[element.parent] = list(map(add, held[element.parent], held[element]))
