@@ -9,6 +9,7 @@ out rows without a ``doc_id`` and take rows that share one as one document.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.files import Files, literal_path
 from tillbook.llm.decontamination import drop_contaminated
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.pii import default_detector, redact
@@ -58,13 +59,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next.
 
-    With an ``output`` folder every result is kept there, under the name of its stage.
+    With an ``output`` folder every result is kept there, under the name of its stage. To carry on
+    after a stop, pass the same source and folder with ``resume``: work then starts at the first
+    stage that has no whole result there. Give each corpus a folder of its own for that.
     """
+    if resume and not output:
+        raise ValueError("only a run with an output folder can be resumed")
     docs, relay = read_corpus_table(spark, sf_dir, "documents"), Relay()
     for name, apply_stage in STAGES:
-        result = apply_stage(spark, docs, sf_dir)
-        docs = store(result, f"{output}/{name}") if output else relay.stage(result)
+        path = f"{output}/{name}"
+        resume = resume and Files(spark).exists(f"{path}/_SUCCESS")
+        if resume:
+            docs = spark.read.parquet(literal_path(path))
+        else:
+            result = apply_stage(spark, docs, sf_dir)
+            docs = store(result, path) if output else relay.stage(result)
     return docs
