@@ -61,3 +61,28 @@ def test_a_whole_run(spark, folder, texts):
     packed = corpus_pipeline.run(spark, folder, f"{folder}/stages").collect()
     assert spark.read.parquet(f"{folder}/stages/pii_redaction").count() == len(packed)
     assert sorted(row.doc_id for row in packed) == sorted(texts.keys() - JUNK.keys())
+
+
+def test_a_resumed_run_starts_at_the_stage_that_failed(spark, folder, monkeypatch):
+    write_source(spark, folder, CLEAN)
+    started, broken = [], {"second"}
+
+    def dropping(name, doc_id):
+        def apply_stage(spark, docs, source):
+            started.append(name)
+            kept = docs.where(F.col("doc_id") != doc_id)
+            failure = F.raise_error("the write stops").cast("string")
+            return kept.withColumn("text", failure) if name in broken else kept
+
+        return name, apply_stage
+
+    stages = [dropping("first", 10), dropping("second", 11), dropping("third", 12)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="the write stops"):
+        corpus_pipeline.run(spark, folder, f"{folder}/stages")
+    broken.clear()
+    result = corpus_pipeline.run(spark, folder, f"{folder}/stages", resume=True)
+    assert started == ["first", "second", "second", "third"]
+    assert by_id(result).keys() == CLEAN.keys() - {10, 11, 12}
+    with pytest.raises(ValueError, match="output folder"):
+        corpus_pipeline.run(spark, folder, resume=True)
