@@ -1,9 +1,11 @@
-"""Watching how many rows Spark shuffles."""
+"""Watching what Spark shuffles."""
 
+import io
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -21,3 +23,11 @@ def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
     before, counts = max(stages(), default=-1), []
     yield counts
     counts += [rows for stage, rows in stages().items() if stage > before]
+
+
+def columns_shuffled(rows: DataFrame) -> set[str]:
+    """The names of the columns that enter any shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
