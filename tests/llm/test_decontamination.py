@@ -12,6 +12,7 @@ from tests.llm.corpora import (
     prose,
     run_corpus_sql,
 )
+from tests.shuffles import columns_shuffled
 from tillbook.llm import decontamination
 from tillbook.llm.decontamination import (
     drop_contaminated,
@@ -119,6 +120,11 @@ def test_empty_tables(spark, benchmark):
     assert drop_contaminated(documents(spark, {1: QUESTION}), benchmark.limit(0)).count() == 1
 
 
+def test_counting_hits_shuffles_no_text(spark, small_source, as_on_a_cluster):
+    shuffled = columns_shuffled(benchmark_contamination(spark, small_source))
+    assert "doc_id" in shuffled and "text" not in shuffled
+
+
 def test_the_query_equals_its_sql(spark, small_source):
     expected = run_corpus_sql(statement("benchmark_contamination"), small_source)
     assert any(expected["contaminated"].to_pylist())

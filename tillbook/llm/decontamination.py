@@ -56,10 +56,12 @@ def remove_benchmark_spans(
     opening = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
     words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     remainder = F.concat(opening, F.array_join(spans.elements_outside(words, F.col("spans")), ""))
-    return texts.join(found, "doc_id", "left").select(
+    # Counted before the join, so that a caller who wants only the figures shuffles no text.
+    counted = texts.withColumn("n_words", F.regexp_count("text", F.lit(_WORD)).cast("long"))
+    return counted.join(found, "doc_id", "left").select(
         "doc_id",
         F.when(F.col("spans").isNull(), F.col("text")).otherwise(remainder).alias("text"),
-        F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"),
+        "n_words",
         spans.or_no_spans("spans").alias("spans"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
