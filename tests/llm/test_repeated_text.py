@@ -20,6 +20,7 @@ from tests.llm.corpora import (
     sample_table,
 )
 from tillbook.llm.count_min import count_keys
+from tillbook.llm.pieces import anchored_runs, gram_hashes
 from tillbook.llm.queries import repeated_bytes, repeated_windows
 from tillbook.llm.substring_dedup import remove_repeated_windows
 from tillbook.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
@@ -106,6 +107,35 @@ def test_very_long_texts_are_searched_to_their_end(spark):
     assert by_id(remove_repeated_windows(corpus)) == plain_window_removal(texts, 35)
 
 
+@pytest.mark.parametrize("period", [1, 2, 7])
+def test_the_pieces_of_periodic_text_are_short_and_hardly_outweigh_it(period):
+    units = np.arange(200_000, dtype=np.uint64) % period
+    batches = anchored_runs(
+        np.array([1]), np.array([0, len(units)]), units, lambda u: gram_hashes(u, 1, 32), 32, 100
+    )
+    windows = np.concatenate([batch["windows"].to_numpy() for batch in batches])
+    assert windows.sum() == len(units) - 99 and windows.max() < 400
+    assert (windows + 99).sum() < 1.5 * len(units)
+
+
+@pytest.mark.parametrize("bucket_pieces", [1024, 2])
+def test_periodic_texts_equal_brute_force(spark, bucket_pieces):
+    draw = random.Random(bucket_pieces)
+
+    def stretch():
+        own = prose(draw.getrandbits(32), draw.randint(1, 12))
+        unit = draw.choice(["=", "a ", "a b ", "é- ", f"{own} ", f"{own[:3]} "])
+        return unit * draw.choice([1, 3, 17, 18, 35, 36, 37, 50, 100, 101, 102, 300, 700])
+
+    texts = {number: "".join(stretch() for _ in range(number % 3 + 1)) for number in range(90)}
+    texts[90] = "z " * 70_000
+    corpus = documents(spark, texts)
+    bytes_left = remove_repeated_bytes(corpus, bucket_pieces=bucket_pieces)
+    assert by_id(bytes_left) == plain_byte_removal(texts, 100)
+    words_left = remove_repeated_windows(corpus, bucket_pieces=bucket_pieces)
+    assert by_id(words_left) == plain_window_removal(texts, 35)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_windows])
 def test_an_empty_table(spark, remove):
     assert remove(documents(spark, {})).count() == 0

@@ -5,6 +5,10 @@ so equal windows have equal anchors. Neighbouring windows mostly share one occur
 form a *run*, and the text that a run covers is a *piece*. Comparing the pieces of each anchor,
 its *bucket*, therefore compares all windows that can be equal.
 
+In periodic text, such as a long rule of dashes, the anchor recurs at every step. The runs after its
+first occurrence are then joined, so pieces add up to little more than the text. Only a joined run
+can repeat a window within itself, and the first run always keeps it company in its bucket.
+
 The operators on repeated text differ in how they pick the runs that may repeat and in how they
 compare a bucket's windows. This module is the path between those two steps. Hashes only route
 windows; whether two are equal is always decided on their text.
@@ -29,6 +33,7 @@ RUNS = "doc_id long, start int, windows int, anchor long"
 BUCKET_PIECES = 1024
 
 _STRIDE = 1 << 16
+_JOINED_WINDOWS = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -77,16 +82,27 @@ def anchored_runs(
 
         starts = base + np.flatnonzero(opens)
         owners = np.searchsorted(bounds, starts, "right") - 1
+        starts, owners, keys = _join_periodic(starts, owners, hashes[anchors[opens]])
         ends = np.minimum(np.append(starts[1:], base + len(opens)), bounds[owners + 1] - length + 1)
         runs = {
             "doc_id": doc_ids[owners],
             "start": (starts - bounds[owners]).astype(np.int32),
             "windows": (ends - starts).astype(np.int32),
-            "anchor": hashes[anchors[opens]].view(np.int64),
+            "anchor": keys.view(np.int64),
         }
         yield pa.record_batch({name: values[ends > starts] for name, values in runs.items()})
 
 
+def _join_periodic(
+    starts: np.ndarray, owners: np.ndarray, anchors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of consecutive runs with equal anchors, join all but the first into runs of bounded size."""
+    place = place_in_group(opens_group(owners, anchors))
+    from_first = starts - starts[np.arange(len(starts)) - place]
+    opens = (place < 2) | opens_group(from_first // _JOINED_WINDOWS)
+    return starts[opens], owners[opens], anchors[opens]
+
+
 def _lowest_in_window(hashes: np.ndarray, size: int) -> np.ndarray:
     """For each ``size`` consecutive hashes, the index of the first whose upper half is lowest."""
     lowest = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)

@@ -2,7 +2,8 @@
 
 The first pass counts every window in a sketch, under the hash of its anchor (see
 :mod:`tillbook.llm.pieces`). The windows of one run hold the anchor at different offsets, so they
-differ from each other and one increment counts them all. An estimate can only be too high.
+differ from each other and one increment counts them all; periodic text gives at least two runs,
+and counters stop there. An estimate can therefore only be too high.
 
 The second pass cuts out just the windows estimated to repeat and groups them by their words.
 """
