@@ -18,6 +18,9 @@ from tillbook.llm.packing import (
 from tillbook.llm.queries import packed_sequences
 from tillbook.llm.tokens import read_vocabulary
 
+# The usual statement of how byte-level BPE splits a text.
+PLAIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -63,6 +66,20 @@ def test_counting_by_words_equals_tokenizing_whole_texts(vocabulary):
     check()
 
 
+def test_white_space_is_split_as_by_the_plain_pattern(vocabulary, monkeypatch):
+    encode = vocabulary.encoding().encode_ordinary
+    monkeypatch.setattr("tillbook.llm.tokens._PATTERN", PLAIN_PATTERN)
+    plain = vocabulary.encoding().encode_ordinary
+    for size in (1, 2, 255, 256, 257, 258, 511, 512, 513, 514):
+        for text in ("a" + space * size + end for space in " \n" for end in ("", "b", " b")):
+            assert encode(text) == plain(text)
+
+
+def test_millions_of_one_character_are_counted(vocabulary):
+    texts = [" " * 2_000_000, "x" + "\n" * 2_000_001 + "y", "a" * 2_000_000]
+    assert vocabulary.counter()(pa.array(texts)).tolist() == [2_000_000, 1_000_003, 500_000]
+
+
 def test_pools_are_packed_tightly_and_alike_under_any_partitioning(spark):
     draw = random.Random(0)
     lengths = {number: int(draw.lognormvariate(6.3, 1.2)) + 1 for number in range(3000)}

@@ -15,10 +15,14 @@ from tillbook.llm.batches import joined_bytes
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE splits a text before it merges bytes.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before it merges bytes. Taking white space in blocks changes no
+# match, and keeps a run of millions from overflowing the matcher's stack.
+_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"
+)
 
-_REMEMBERED_WORDS = 1 << 18
+# Long words are not remembered: in a script without spaces, one may be a whole document.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1 << 18, 64
 
 
 class Vocabulary(NamedTuple):
@@ -38,7 +42,10 @@ class Vocabulary(NamedTuple):
     def counter(self) -> Callable[[pa.Array], np.ndarray]:
         """A function that counts each text's tokens exactly, tokenizing a recurring word once."""
         encode = self.encoding().encode_ordinary
-        size_of = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encode(word)))
+        remembered = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encode(word)))
+
+        def size_of(word: str) -> int:
+            return remembered(word) if len(word) <= _REMEMBERED_LENGTH else len(encode(word))
 
         def count(texts: pa.Array) -> np.ndarray:
             words, bounds = _independent_words(texts)
