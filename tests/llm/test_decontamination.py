@@ -107,6 +107,15 @@ def test_colliding_hashes_are_caught_by_verification(spark, benchmark, monkeypat
     assert by_id(find_contamination(documents(spark, texts), benchmark)).keys() == {2}
 
 
+def test_a_template_of_many_items_may_fill_a_long_document(spark, as_on_a_cluster):
+    template = "choose the right answer "
+    items = frame(spark, enumerate([template * 4] * 20_000), "item_id long, text string")
+    corpus = documents(spark, {1: template * 50_000, 2: prose(1, 30)})
+    (found,) = find_contamination(corpus, items).collect()
+    assert found == (1, [(0, 200_000)], sorted(map(str, range(20_000))))
+    assert by_id(drop_contaminated(corpus, items)).keys() == {2}
+
+
 def test_dropping_keeps_clean_documents_with_all_their_columns(spark, benchmark):
     corpus = awkward_documents(spark, TEXTS)
     kept = drop_contaminated(corpus, benchmark)

@@ -1,7 +1,8 @@
 """Benchmark decontamination by a broadcast set of n-gram hashes, in DataFrame functions only.
 
 Every window of the corpus is hashed and looked up where it is read, so only hits are shuffled.
-Each hit is then verified against the n-gram's words, which makes hash collisions harmless.
+Each hit is then verified against the n-gram's words, which makes hash collisions harmless. Items
+are looked up once per document and n-gram, however often it occurs, and only where they are listed.
 
 Texts are normalised by lower-casing A-Z; words are the runs of digits, letters and non-ASCII
 characters. An item shorter than a window is one n-gram, and a null or wordless item has none.
@@ -25,6 +26,7 @@ WINDOW_WORDS = 10
 # At most this many eight-byte hashes are broadcast at once. More take another scan each.
 BROADCAST_HASHES = 8_000_000
 
+_STRETCH_WORDS = 4096
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
 
@@ -72,30 +74,46 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents that hold no benchmark text, unchanged and with all their columns."""
     documents = one_row_per_id(documents, "doc_id", "text")
-    found = _contamination(documents, benchmark, window, BROADCAST_HASHES)
+
+    def find() -> DataFrame:
+        grams = stage(_benchmark_grams(benchmark, window))
+        return _verified_hits(documents, grams, BROADCAST_HASHES).select("doc_id").distinct()
+
+    found = stage_outcome(documents.sparkSession, find)
     return documents.join(found, documents["doc_id"] == found["doc_id"], "left_anti")
 
 
 def _contamination(texts: DataFrame, benchmark: DataFrame, window: int, limit: int) -> DataFrame:
     def find() -> DataFrame:
         grams = stage(_benchmark_grams(benchmark, window))
-        count, lengths = grams.agg(F.count("*"), F.collect_set("length")).first()
-        windows = _windows(texts.select("doc_id", _words()), F.lit(sorted(lengths) or [window]))
-        hits = union_all(
-            stage(_hits(windows, hashes)) for hashes in _hash_sets(grams, count, limit)
-        )
-        verified = hits.join(grams.select("gram", "item_id"), "gram")
-        hit = spans.span(F.col("start"), F.col("start") + F.col("length"))
-        found = verified.groupBy("doc_id").agg(
-            F.collect_set(hit).alias("hits"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        runs = spans.merged(F.col("hits.start"), F.col("hits.end"))
-        return found.select("doc_id", runs.alias("spans"), "item_ids")
+        hits = _verified_hits(texts, grams, limit)
+        quoted = hits.select("doc_id", "gram").distinct().join(grams, "gram")
+        item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        return _hit_spans(hits).join(quoted.groupBy("doc_id").agg(item_ids), "doc_id")
 
     return stage_outcome(texts.sparkSession, find)
 
 
+def _verified_hits(texts: DataFrame, grams: DataFrame, limit: int) -> DataFrame:
+    """``doc_id``, ``start``, ``end`` and ``gram`` of every window that is one of the n-grams."""
+    count, lengths = grams.agg(F.count("*"), F.collect_set("length")).first()
+    windows = _windows(texts.select("doc_id", _words()), F.lit(sorted(lengths) or [1]))
+    hits = union_all(stage(_hits(windows, hashes)) for hashes in _hash_sets(grams, count, limit))
+    return hits.join(grams, "gram", "left_semi")
+
+
+def _hit_spans(hits: DataFrame) -> DataFrame:
+    """Each document's maximal runs. Stretches are merged first, so no row holds all its hits."""
+
+    def merge(parts: DataFrame, *within: Column) -> DataFrame:
+        runs = spans.merged(F.col("starts"), F.col("ends")).alias("spans")
+        bounds = F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
+        return parts.groupBy("doc_id", *within).agg(*bounds).select("doc_id", runs)
+
+    stretches = merge(hits, F.floor(F.col("start") / _STRETCH_WORDS))
+    return merge(stretches.select("doc_id", F.inline("spans")))
+
+
 def _words() -> Column:
     lowered = F.translate(text_of("text"), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
@@ -136,4 +154,5 @@ def _hash_sets(grams: DataFrame, count: int, limit: int) -> list[DataFrame]:
 
 def _hits(windows: DataFrame, hashes: DataFrame) -> DataFrame:
     probable = windows.join(F.broadcast(hashes), "hash", "left_semi")
-    return probable.select("doc_id", "start", "length", _gram())
+    end = (F.col("start") + F.col("length")).alias("end")
+    return probable.select("doc_id", "start", end, _gram())
