@@ -54,8 +54,12 @@ def fit_detector(
 
     A candidate is right if it equals a true span. Texts that yield no candidates are refused.
     """
+
+    def example(match: Column, features: Column) -> Column:
+        return spans.span(match.start, match.end, kind=match.kind, features=features)
+
     texts = labelled.select(text_of("text").alias("text"), F.col("spans").alias("truth"))
-    proposed = scatter(texts).select("*", F.inline(candidates(F.col("text"))))
+    proposed = scatter(texts).select("*", F.inline(candidates(F.col("text"), example)))
     right = F.exists(
         "truth",
         lambda true: F.struct(true.start, true.end, true.kind) == F.struct("start", "end", "kind"),
@@ -130,18 +134,20 @@ def _with_spans(documents: DataFrame, detector: Detector) -> DataFrame:
     """Each input ``row`` as a struct, where no name can clash, with its ``text`` and ``spans``."""
     text = F.col("text")
     rows = documents.select(F.struct("*").alias("row"), text_of("text").alias("text"))
-    rows = rows.withColumn("candidates", candidates(text))
     margin = detector.forest.margin_sql("features")
     log_odds = f"{detector.slope:.17e} * {margin} + {detector.intercept:.17e}"
-    chances = F.expr(f"transform(candidates.features, features -> 1 / (1 + exp(-({log_odds}))))")
+    to_chance = F.expr(f"features -> 1 / (1 + exp(-({log_odds})))")
 
     def finding(match: Column, by_rule: bool, chance: Column) -> Column:
         labels = {"kind": match.kind, "by_rule": F.lit(by_rule), "chance": chance}
         return spans.span(match.start, match.end, **labels)
 
+    def scored(match: Column, features: Column) -> Column:
+        """Score a candidate at once, so that a long text never holds the features of them all."""
+        return finding(match, False, F.call_function("transform", F.array(features), to_chance)[0])
+
     needed = F.create_map(*(F.lit(part) for pair in detector.thresholds.items() for part in pair))
-    scored = F.zip_with("candidates", chances, lambda match, chance: finding(match, False, chance))
-    selected = F.filter(scored, lambda one: one.chance >= needed[one.kind])
+    selected = F.filter(candidates(text, scored), lambda one: one.chance >= needed[one.kind])
     certain = F.transform(find_all(text, RULES), lambda match: finding(match, True, F.lit(1.0)))
     found = spans.let(_widest_first(F.concat(certain, selected)), _without_contained_guesses)
     return rows.select("row", "text", found.alias("spans"))

@@ -134,19 +134,16 @@ def find_all(text: Column, patterns: tuple[Pattern, ...]) -> Column:
     return F.concat(*map(with_sign, dict.fromkeys(pattern.sign for pattern in patterns)))
 
 
-def candidates(text: Column) -> Column:
-    """The generators' proposals, as spans with their ``kind`` and ``features``."""
+def candidates(text: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """What ``describe`` makes of each of the generators' matches and its array of features."""
 
-    def describe(found: Column, indexed: Column) -> Column:
-        return F.transform(
-            found, lambda m: spans.span(m.start, m.end, kind=m.kind, features=_features(m, indexed))
+    def describe_all(found: Column) -> Column:
+        return spans.let(
+            F.when(F.size(found) > 0, spans.indexable(text)),
+            lambda indexed: F.transform(found, lambda m: describe(m, _features(m, indexed))),
         )
 
-    def describe_any(found: Column) -> Column:
-        indexed = F.when(F.size(found) > 0, spans.indexable(text))
-        return spans.let(indexed, lambda bound: describe(found, bound))
-
-    return spans.let(find_all(text, GENERATORS), describe_any)
+    return spans.let(find_all(text, GENERATORS), describe_all)
 
 
 def _features(match: Column, indexed: Column) -> Column:
