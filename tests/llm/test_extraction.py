@@ -109,6 +109,16 @@ def test_any_markup_gives_trimmed_blocks(parts):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+def test_a_huge_class_name_still_tells_paths_apart_without_being_copied_into_them():
+    def path_under(name):
+        text, path, _ = main_text(f"<div class={name}><article><p>{STORY}</article></div>")
+        assert text == STORY and len(path) < 100
+        return path
+
+    huge = "x" * 100_000
+    assert path_under(f"{huge}y") == path_under(f"{huge}y1234") != path_under(f"{huge}z")
+
+
 def test_a_host_outvotes_a_page_whose_discussion_outweighs_its_article(spark, as_on_a_cluster):
     def page(number, article, discussion):
         return f'<div class="k{number:04} odd"><p>{article}</div><div class=z><p>{discussion}</div>'

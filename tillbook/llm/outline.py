@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from hashlib import sha256
 from html import unescape
 from operator import add
 
@@ -62,6 +63,9 @@ _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 # Elements nested deeper than this keep their text, but add no step to a path.
 _PATH_STEPS = 40
 
+# A longer path is handed on to the containers inside it as a digest, so that none has to copy it.
+_STEM_LENGTH = 500
+
 
 class Element:
     """An element with its generalised ``path``, and counts of the text directly inside it.
@@ -75,6 +79,7 @@ class Element:
         if parent is None:
             self.depth, self.path, self.article, self.is_container = 0, "", None, True
             self.block = self.container = self
+            self._stem = ""
             self.is_furniture = self.in_furniture = self.named_furniture = False
             return
 
@@ -83,7 +88,8 @@ class Element:
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in _CONTAINERS else parent.container
         self.is_container = tag in _CONTAINERS and self.depth <= _PATH_STEPS
-        self.path = f"{parent.path}/{step}" if self.is_container else parent.path
+        self.path = f"{parent._stem}/{step}" if self.is_container else parent.path
+        self._stem = _abbreviated(self.path) if self.is_container else parent._stem
         self.article = self if tag == "article" and self.is_container else parent.article
         heads_page = not self.article and tag not in _HEADINGS and "header" in (tag, *words)
         self.is_furniture = hidden or tag in _FURNITURE_TAGS or (heads_page and tag == "header")
@@ -91,6 +97,10 @@ class Element:
         self.named_furniture = heads_page or not _FURNITURE_WORDS.isdisjoint(words)
 
 
+def _abbreviated(path: str) -> str:
+    return path if len(path) <= _STEM_LENGTH else f"#{sha256(path.encode()).hexdigest()}"
+
+
 def _attribute_values(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
 
