@@ -2,8 +2,10 @@
 
 import io
 import re
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,23 @@ def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
     counts += [rows for stage, rows in stages().items() if stage > before]
 
 
+@contextmanager
+def shuffle_files_left(spark: SparkSession) -> Iterator[set[Path]]:
+    """Give a set that, after the block, holds the shuffle files that it left on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, left = files(), set()
+    yield left
+    # Spark removes them in the background.
+    deadline = time.monotonic() + 3
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    left |= files() - before
+
+
 def columns_shuffled(rows: DataFrame) -> set[str]:
     """The names of the columns that enter any shuffle of a plan."""
     with redirect_stdout(io.StringIO()) as plan:

@@ -9,7 +9,9 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.shops import tables_of, write_tables
+from tests.shuffles import shuffle_files_left
 from tillbook.plans.cleaning import clean_fact
+from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.sources.snapshots import SnapshotFolder
 from tillbook.sources.tables import read_shop
 
@@ -50,3 +52,10 @@ def test_a_long_export_is_gzipped_and_reads_back_whole(spark, odd_source, folder
             rows += csv.DictReader(file)
     assert len(rows) == totals["n_rows"] == fact.count()
     assert_same_rows(snapshots.read_export("sales_fact", RUN_DATE), fact.replace("", None))
+
+
+@pytest.mark.parametrize("build", [build_marts, build_audited_marts])
+def test_building_the_marts_leaves_no_shuffle_files(spark, shop, build):
+    with shuffle_files_left(spark) as left:
+        build(shop)
+    assert not left
