@@ -10,6 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.shops import tables_of, write_tables
 from tests.shuffles import shuffle_files_left
+from tillbook.jobs.nightly import nightly_refresh
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.sources.snapshots import SnapshotFolder
@@ -59,3 +60,9 @@ def test_building_the_marts_leaves_no_shuffle_files(spark, shop, build):
     with shuffle_files_left(spark) as left:
         build(shop)
     assert not left
+
+
+def test_a_nightly_run_leaves_no_shuffle_files(spark, odd_source, folder):
+    with shuffle_files_left(spark) as left:
+        nightly_refresh(spark, odd_source, folder)
+    assert not left

@@ -27,7 +27,7 @@ from tillbook.schemas import (
     SHOP_TABLES,
     Table,
 )
-from tillbook.session import concurrently
+from tillbook.session import FREE_SHUFFLE_FILES, concurrently, temporary_defaults
 from tillbook.sources.snapshots import SnapshotFolder
 from tillbook.sources.stored import AppendTable
 from tillbook.sources.tables import Shop, read_shop, read_table
@@ -87,11 +87,12 @@ def nightly_refresh(
     folder = output_folder(spark, output)
     stored = StoredShop(spark, f"{folder}/tables")
     stored.start_from(read_shop(spark, source))
-    with short_lived_scratch():
-        for feed in stored.apply_feeds(source):
-            log.info("applied %s", feed.name)
-    shop, snapshots = stored.read(), SnapshotFolder(spark, f"{folder}/{EXPORT_FOLDER}")
-    refresh(shop, snapshots, run_date, as_of)
+    with temporary_defaults(spark, FREE_SHUFFLE_FILES):
+        with short_lived_scratch():
+            for feed in stored.apply_feeds(source):
+                log.info("applied %s", feed.name)
+        shop, snapshots = stored.read(), SnapshotFolder(spark, f"{folder}/{EXPORT_FOLDER}")
+        refresh(shop, snapshots, run_date, as_of)
 
     tables = union_all(
         shop.rows_of(table).agg(F.lit(table.name).alias("name"), F.count("*").alias("n_rows"))
