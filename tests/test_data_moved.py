@@ -8,13 +8,17 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.shops import tables_of, write_tables
-from tests.shuffles import shuffle_files_left
+from tests.shops import frame, tables_of, values, write_tables
+from tests.shuffles import rows_shuffled, shuffle_files_left
+from tillbook.jobs.fact_upkeep import monthly_raw_fact, open_fact_table, restate_fact
 from tillbook.jobs.nightly import nightly_refresh
+from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
+from tillbook.schemas import ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
 from tillbook.sources.tables import read_shop
+from tillbook.workspace import stage
 
 
 LINES = 600
@@ -66,3 +70,22 @@ def test_a_nightly_run_leaves_no_shuffle_files(spark, odd_source, folder):
     with shuffle_files_left(spark) as left:
         nightly_refresh(spark, odd_source, folder)
     assert not left
+
+
+def test_restating_an_order_does_not_shuffle_its_month(spark, shop, folder):
+    fact = stage(monthly_raw_fact(shop))
+    change = {"update_id": 1, "order_id": "O1", "change_type": "delete"}
+    with rows_shuffled(spark) as stages:
+        table = open_fact_table(fact, folder)
+        restate_fact(table, shop, frame(spark, ORDER_UPDATES, [change]))
+    assert max(stages) < LINES / 10
+    assert_same_rows(table.read(), fact.where("order_id != 'O1'"))
+
+
+def test_an_overfull_key_filter_loses_and_adds_no_row(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.joins.FILTER_WORDS", 1)
+    rows, few = spark.range(500).selectExpr("nullif(id, 499) AS id"), spark.range(30)
+    candidates, others = split_by_keys(rows, few, "id")
+    assert candidates.count() > 30
+    assert_same_rows(candidates.union(others), rows)
+    assert values(matching_rows(rows, few, "id"), "id") == list(range(30))

@@ -13,7 +13,7 @@ from tillbook.functions.dates import month_label
 from tillbook.functions.money import money_sum, or_zero
 from tillbook.jobs.orders import is_delete, latest_changes
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import with_match_flag
+from tillbook.operators.joins import matching_rows, split_by_keys, with_match_flag
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.fact import RETURNED, raw_fact
 from tillbook.schemas import ORDER_UPDATES, ORDERS
@@ -33,7 +33,8 @@ class MergedReturns(NamedTuple):
 
 def open_fact_table(starting_rows: DataFrame, path: str) -> PartitionedTable:
     """The fact table at ``path``, which is filled with ``starting_rows`` if it is new."""
-    table = PartitionedTable(starting_rows.sparkSession, path, starting_rows.schema, MONTH)
+    spark = starting_rows.sparkSession
+    table = PartitionedTable(spark, path, starting_rows.schema, MONTH, gather=False)
     if not table.batches():
         table.replace(starting_rows)
     return table
@@ -51,17 +52,19 @@ def restate_fact(table: PartitionedTable, shop: Shop, changes: DataFrame) -> Dat
     """
     latest = stage(latest_changes(changes))
     orders = latest.where(~is_delete()).select(*ORDERS.columns)
-    items = shop.items.join(orders, "order_id", "left_semi")
-    new = stage(monthly_raw_fact(shop._replace(orders=orders, items=items)))
+    items = matching_rows(shop.items, orders, "order_id")
+    customers = matching_rows(shop.customers, orders, "customer_id")
+    new = stage(monthly_raw_fact(shop._replace(customers=customers, orders=orders, items=items)))
 
     # One column of the whole table tells which months have to be read in full.
-    stored_orders = table.read().select(MONTH, "order_id").distinct()
-    held_in = table.partitions_of(stored_orders.join(latest, "order_id", "left_semi"))
-    old = table.read(held_in).join(latest, "order_id", "left_semi")
+    held_in = table.partitions_of(matching_rows(table.read(), latest, "order_id"))
+    old = matching_rows(table.read(held_in), latest, "order_id")
     affected = stage(_unequal_rows(old, new).select(MONTH, "order_id").distinct())
 
     months = table.partitions_of(affected)
-    table.replace(table.read(months).join(latest, "order_id", "left_anti").unionByName(new), months)
+    candidates, others = split_by_keys(table.read(months), latest, "order_id")
+    unnamed = candidates.join(latest, "order_id", "left_anti")
+    table.replace(union_all([others, unnamed, new]), months)
     return affected
 
 

@@ -210,13 +210,25 @@ class UpsertTable(_StoredTable):
 
 
 class PartitionedTable(_BatchTable):
-    """A table split by a column of few values, such as months, that is changed part by part."""
+    """A table split by a column of few values, such as months, that is changed part by part.
+
+    With ``gather``, a write shuffles its rows so that a small partition gets one file. Without,
+    each task writes a file per partition, which suits long tables of wide rows.
+    """
 
     _MARKER = "_replaced.json"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        column: str,
+        gather: bool = True,
+    ):
         super().__init__(spark, path, schema)
         self.column = column
+        self._gather = gather
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions, as text, that ``rows`` fall in."""
@@ -233,9 +245,11 @@ class PartitionedTable(_BatchTable):
             if not partitions:
                 return
             rows, partitions = rows.where(self._is_in(partitions)), list(partitions)
-        folder = self._folder(self.next_batch())
-        # Rebalancing gives a small partition one file and still splits a large one.
-        self._write(self._typed(rows).hint("rebalance", self.column), folder, self.column)
+        rows, folder = self._typed(rows), self._folder(self.next_batch())
+        if self._gather:
+            # Rebalancing gives a small partition one file and still splits a large one.
+            rows = rows.hint("rebalance", self.column)
+        self._write(rows, folder, self.column)
         self._files.write_text(f"{folder}/{self._MARKER}", json.dumps(partitions))
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
