@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.shops import frame, tables_of, values, write_tables
 from tests.shuffles import rows_shuffled, shuffle_files_left
-from tillbook.jobs.fact_upkeep import monthly_raw_fact, open_fact_table, restate_fact
+from tillbook.jobs.fact_upkeep import merge_returns, monthly_raw_fact, open_fact_table, restate_fact
 from tillbook.jobs.nightly import nightly_refresh
 from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
@@ -89,3 +89,11 @@ def test_an_overfull_key_filter_loses_and_adds_no_row(spark, monkeypatch):
     assert candidates.count() > 30
     assert_same_rows(candidates.union(others), rows)
     assert values(matching_rows(rows, few, "id"), "id") == list(range(30))
+
+
+def test_merging_a_return_does_not_shuffle_its_month(spark, shop, folder):
+    table = open_fact_table(clean_fact(shop._replace(returns=shop.returns.limit(0))), folder)
+    with rows_shuffled(spark) as stages:
+        merge_returns(table, shop.returns)
+    assert max(stages) < LINES / 10
+    assert_same_rows(table.read(), clean_fact(shop))

@@ -78,22 +78,23 @@ def _unequal_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_returns(table: PartitionedTable, returns: DataFrame) -> MergedReturns:
     """Mark the orders of newly reported returns as returned in a stored clean fact."""
     counts = stage(returns.groupBy("order_id").agg(F.count("*").alias("n_returns")))
+    maybe_returned, _ = split_by_keys(table.read(), counts, "order_id")
     matched = stage(
-        table.read()
-        .join(counts, "order_id")
+        maybe_returned.join(counts, "order_id")
         .groupBy("order_id", "order_date", MONTH, "is_returned", "n_returns")
         .agg(F.count("*").alias("n_lines"), money_sum("revenue").alias("revenue"))
     )
     changed = matched.where(F.col("is_returned") == 0)
 
     months, came_back = table.partitions_of(changed), F.col("came_back")
-    updated = with_match_flag(table.read(months), changed, "order_id", "came_back").withColumns(
+    candidates, others = split_by_keys(table.read(months), changed, "order_id")
+    updated = with_match_flag(candidates, changed, "order_id", "came_back").withColumns(
         {
             "order_status": F.when(came_back, RETURNED).otherwise(F.col("order_status")),
             "is_returned": F.when(came_back, 1).otherwise(F.col("is_returned")),
         }
     )
-    table.replace(updated, months)
+    table.replace(union_all([others, updated]), months)
     return MergedReturns(
         changed_orders=changed.select("order_id", "order_date", "n_lines", "revenue", "n_returns"),
         unmatched_returns=returns.join(matched, "order_id", "left_anti").select(*returns.columns),
@@ -129,7 +130,7 @@ def late_returns_merge(
     shop, folder = read_shop(spark, source), output_folder(spark, output)
     was_known = (F.col("return_date") <= known_until).eqNullSafe(True)
     schema = SNAPSHOT_SCHEMAS["sales_fact"]
-    table = PartitionedTable(spark, f"{folder}/clean_sales_fact", schema, MONTH)
+    table = PartitionedTable(spark, f"{folder}/clean_sales_fact", schema, MONTH, gather=False)
     if not table.batches():
         with short_lived_scratch():
             table.replace(clean_fact(shop._replace(returns=shop.returns.where(was_known))))
