@@ -5,6 +5,7 @@ import gzip
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -12,6 +13,7 @@ from tests.shops import frame, tables_of, values, write_tables
 from tests.shuffles import rows_shuffled, shuffle_files_left
 from tillbook.jobs.fact_upkeep import merge_returns, monthly_raw_fact, open_fact_table, restate_fact
 from tillbook.jobs.nightly import nightly_refresh
+from tillbook.jobs.refresh import snapshot_import
 from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
@@ -97,3 +99,9 @@ def test_merging_a_return_does_not_shuffle_its_month(spark, shop, folder):
         merge_returns(table, shop.returns)
     assert max(stages) < LINES / 10
     assert_same_rows(table.read(), clean_fact(shop))
+
+
+def test_imported_marts_are_stored_compactly(spark, source, folder):
+    assert snapshot_import(spark, source, folder).count() == LINES
+    parts = [pq.read_metadata(path) for path in Path(folder).glob("imported/*/part-*")]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}

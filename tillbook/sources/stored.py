@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillbook.files import Files, read_parquet
+from tillbook.files import Files, parquet_writer, read_parquet
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_null_safe, keys_of
 from tillbook.operators.top import top_rows
@@ -33,8 +33,9 @@ class _StoredTable:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
     def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        self._files.publish(folder, writer.partitionBy(*partition_by).parquet)
+        writer = parquet_writer(rows).partitionBy(*partition_by)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        self._files.publish(folder, writer.parquet)
 
     def _read(self, folders: Sequence[str], *extra_fields: StructField) -> DataFrame:
         return read_parquet(self._spark, StructType([*self.schema, *extra_fields]), *folders)
