@@ -10,7 +10,8 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.shops import frame, tables_of, values, write_tables
-from tests.shuffles import rows_shuffled, shuffle_files_left
+from tests.shuffles import columns_shuffled, rows_shuffled, shuffle_files_left
+from tillbook.jobs.extracts import analyst_extracts
 from tillbook.jobs.fact_upkeep import merge_returns, monthly_raw_fact, open_fact_table, restate_fact
 from tillbook.jobs.nightly import nightly_refresh
 from tillbook.jobs.refresh import snapshot_import
@@ -105,3 +106,8 @@ def test_imported_marts_are_stored_compactly(spark, source, folder):
     assert snapshot_import(spark, source, folder).count() == LINES
     parts = [pq.read_metadata(path) for path in Path(folder).glob("imported/*/part-*")]
     assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
+
+
+def test_the_fact_extract_is_sorted_without_its_derived_columns(shop):
+    shuffled = columns_shuffled(analyst_extracts(shop)["sales_fact"])
+    assert "order_date" in shuffled and shuffled.isdisjoint({"revenue", "profit", "month_name"})
