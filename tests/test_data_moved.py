@@ -19,6 +19,8 @@ from tillbook.operators.frames import cluster_unless_hot
 from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
+from tillbook.report.calendar import Calendar
+from tillbook.report.model import star_model
 from tillbook.schemas import ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
 from tillbook.sources.tables import read_shop
@@ -128,3 +130,8 @@ def test_clustered_tasks_grow_in_number_and_never_take_a_hot_key(spark):
     rows = spark.range(2000).selectExpr("id", "least(id, 1000) AS hot")
     assert cluster_unless_hot(rows, "id", rows_per_task=100).rdd.getNumPartitions() == 20
     assert cluster_unless_hot(rows, "hot", rows_per_task=100) is rows
+
+
+def test_storing_the_model_shuffles_the_lines_twice(spark, source, as_on_a_cluster):
+    one_year = Calendar(2024, 2024)
+    assert times_all_lines_move(spark, lambda: star_model(spark, source, calendar=one_year)) == 2
