@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.shops import frame, tables_of, values, write_tables
+from tests.shops import arrow_table, frame, tables_of, values, write_tables
 from tests.shuffles import columns_shuffled, rows_shuffled, shuffle_files_left
 from tillbook.jobs.extracts import analyst_extracts
 from tillbook.jobs.fact_upkeep import merge_returns, monthly_raw_fact, open_fact_table, restate_fact
@@ -21,9 +21,10 @@ from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.report.calendar import Calendar
 from tillbook.report.model import star_model
-from tillbook.schemas import ORDER_UPDATES
+from tillbook.schemas import ITEMS, ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
 from tillbook.sources.tables import read_shop
+from tillbook.streaming.lines import LiveSalesFact
 from tillbook.workspace import stage
 
 
@@ -135,3 +136,15 @@ def test_clustered_tasks_grow_in_number_and_never_take_a_hot_key(spark):
 def test_storing_the_model_shuffles_the_lines_twice(spark, source, as_on_a_cluster):
     one_year = Calendar(2024, 2024)
     assert times_all_lines_move(spark, lambda: star_model(spark, source, calendar=one_year)) == 2
+
+
+def test_the_live_fact_drops_later_copies_without_state_per_line(spark, shop, folder):
+    job = LiveSalesFact(spark, folder, shop)
+    line = {"order_id": "O1", "product_id": "P1", "unit_price": 5, "discount": 0}
+    Path(job.inbox(ITEMS)).mkdir(parents=True)
+    for delivery, quantities in enumerate([(1, 1), (1, 2)]):
+        lines = arrow_table(ITEMS, [{**line, "quantity": quantity} for quantity in quantities])
+        pq.write_table(lines, f"{job.inbox(ITEMS)}/{delivery}.parquet")
+        job.catch_up()
+    assert values(job.result(), "quantity") == [1, 2]
+    assert not Path(folder, "checkpoint", "state").exists()

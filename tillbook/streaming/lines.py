@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import EXACT_AMOUNT, to_money
 from tillbook.insights.reconciliation import KEPT, with_outcome
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import keys_of
+from tillbook.operators.joins import keys_of, split_by_keys
 from tillbook.plans.cleaning import LINE_COLUMNS, keep_valid_lines, tidy_fact
 from tillbook.plans.performance import order_sales
 from tillbook.schemas import ITEMS
 from tillbook.sources.stored import AppendTable
 from tillbook.sources.tables import Shop, read_shop
 from tillbook.sources.totals import RunningTotals
-from tillbook.streaming.job import StreamingJob, first_copies
+from tillbook.streaming.job import StreamingJob
 from tillbook.workspace import output_folder
 
 
 class LiveSalesFact(StreamingJob):
     """Appends valid lines to the fact, and all others to a quarantine with their reason.
 
-    Of equal lines only the first reaches the fact, however long ago it came. The fact leaves out
-    the columns that need a median or a percentile of all rows.
+    Of equal lines only the first reaches the fact, however long ago it came. The fact itself
+    tells which have come, so the stream keeps no state per line. It leaves out the columns that
+    need a median or a percentile of all rows.
     """
 
     inputs = (ITEMS,)
@@ -40,12 +41,15 @@ class LiveSalesFact(StreamingJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", refused)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        new_lines = first_copies(lines.select(*LINE_COLUMNS))
-        return union_all([new_lines.withColumn("is_first_copy", F.lit(True)), lines])
+        return lines
+
+    def prepare_batch(self, rows: DataFrame) -> DataFrame:
+        distinct = rows.select(*LINE_COLUMNS).distinct()
+        return union_all([distinct.withColumn("is_first_copy", F.lit(True)), rows])
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         shop = self._shop.behind(rows)
-        with_new_lines = shop._replace(items=rows.where("is_first_copy"))
+        with_new_lines = shop._replace(items=self._not_stored(rows.where("is_first_copy")))
         self._fact.append(keep_valid_lines(tidy_fact(with_new_lines)), batch)
 
         checked = with_outcome(rows.where(F.col("is_first_copy").isNull()), shop)
@@ -54,6 +58,14 @@ class LiveSalesFact(StreamingJob):
     def result(self) -> DataFrame:
         return self._fact.read()
 
+    def _not_stored(self, lines: DataFrame) -> DataFrame:
+        """The lines that the fact lacks. No stored line has a null among the compared columns."""
+        if not self._fact.batches():
+            return lines
+        stored = self._fact.read().withColumnRenamed("selling_price", "unit_price")
+        of_these_orders, _ = split_by_keys(stored, lines, "order_id")
+        return lines.join(of_these_orders, LINE_COLUMNS, "left_anti")
+
 
 class LiveDailyRevenue(StreamingJob):
     """Adds lines to the totals of their order's day, however old that day is."""
