@@ -15,6 +15,7 @@ from tillbook.jobs.extracts import analyst_extracts
 from tillbook.jobs.fact_upkeep import merge_returns, monthly_raw_fact, open_fact_table, restate_fact
 from tillbook.jobs.nightly import nightly_refresh
 from tillbook.jobs.refresh import snapshot_import
+from tillbook.learning.recommendations import recommend, recommend_most_bought
 from tillbook.operators.frames import cluster_unless_hot
 from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
@@ -148,3 +149,29 @@ def test_the_live_fact_drops_later_copies_without_state_per_line(spark, shop, fo
         job.catch_up()
     assert values(job.result(), "quantity") == [1, 2]
     assert not Path(folder, "checkpoint", "state").exists()
+
+
+@pytest.fixture(scope="module")
+def owned(spark):
+    """The purchases of thirty customers, who own from one to about fifty products each."""
+    product = "pmod(hash(id), 150)"
+    rows = spark.range(900).selectExpr(
+        "bigint(sqrt(id)) AS customer_id",
+        f"string({product}) AS product_id",
+        f"string({product} % 7) AS category",
+        "int(sqrt(id)) % 3 AS days_ago",
+    )
+    return stage(rows.distinct())
+
+
+def test_the_candidates_of_ordinary_customers_are_not_shuffled(spark, owned):
+    with rows_shuffled(spark) as stages:
+        assert len(recommend(owned).collect()) == 300
+    assert max(stages) <= owned.count()
+
+
+@pytest.mark.parametrize("choose", [recommend, recommend_most_bought])
+def test_recommendations_are_the_same_beyond_the_fronts_of_the_shelves(owned, monkeypatch, choose):
+    from_the_fronts = choose(owned).toArrow()
+    monkeypatch.setattr("tillbook.learning.recommendations.FRONT_PLACES", 25)
+    assert_same_rows(choose(owned), from_the_fronts)

@@ -6,15 +6,15 @@ near the top of the *shelf* of a category they have bought from or of the shelf
 so only those tops are read, and the result equals scoring every product for every customer.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.learning.outlook import CUT_OFF
 from tillbook.learning.quality import report_quality
-from tillbook.operators.frames import scatter
-from tillbook.operators.joins import join_aggregate
+from tillbook.operators.frames import cluster_unless_hot, scatter
 from tillbook.operators.ranges import RANGE, RangeWindow
 from tillbook.operators.top import top_rows
 from tillbook.plans.cleaning import read_report_fact
@@ -30,7 +30,11 @@ HALF_LIFE_DAYS = 365
 # A customer's taste starts as if they had bought this many products in the shop's usual mix.
 TASTE_PRIOR = 10
 
+# Most customers read no shelf beyond this place. Those who do are served from the whole shelves.
+FRONT_PLACES = 200
+
 _ALL_PRODUCTS = "*"
+_PURCHASES_PER_TASK = 100_000
 _PLACES_PER_ROW = 10_000
 _PURCHASE = ["customer_id", "product_id"]
 
@@ -51,29 +55,33 @@ def purchases(fact: DataFrame, cut_off: date) -> DataFrame:
 def recommend(owned: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The ``n`` best new products of each customer, from their purchases up to the cut-off."""
     own_shelf = F.concat_ws(":", F.lit("category"), "category")
-    shelved = owned.withColumn("shelf", F.explode(F.array(own_shelf, F.lit(_ALL_PRODUCTS))))
+    shelf = F.explode(F.array(own_shelf, F.lit(_ALL_PRODUCTS)))
+    shelved = owned.withColumn("shelf", shelf)
     points = F.floor(PURCHASE_POINTS * 0.5 ** (F.col("days_ago") / HALF_LIFE_DAYS))
     demand = F.sum(F.greatest(points, F.lit(1))).alias("demand")
     shelves = _in_shelf_order(shelved.groupBy("shelf", "product_id").agg(demand))
 
-    shelf_demand = shelves.groupBy("shelf").agg(F.sum("demand").alias("shelf_demand"))
+    shelf_demand = stage(shelves.groupBy("shelf").agg(F.sum("demand").alias("shelf_demand")))
     on_all = F.col("shelf") == _ALL_PRODUCTS
     all_demand = shelf_demand.where(on_all).select("shelf_demand").scalar()
     own_taste = F.when(on_all, 0).otherwise(F.col("n_owned") / F.col("shelf_demand"))
     liking = own_taste + TASTE_PRIOR / all_demand
-    visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("n_owned"))
-    visits = join_aggregate(visits, shelf_demand, "shelf").withColumn("liking", liking)
-    return _best_new_products(visits, shelves, owned, n)
+
+    def with_liking(visits: DataFrame) -> DataFrame:
+        return visits.join(shelf_demand, "shelf").withColumn("liking", liking)
+
+    return _best_new_products(owned, shelf, with_liking, shelves, n)
 
 
 def recommend_most_bought(owned: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The baseline: the ``n`` products with the most buyers that each customer lacks."""
-    shelved = owned.withColumn("shelf", F.lit(_ALL_PRODUCTS))
-    buyers = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("demand"))
-    visits = shelved.groupBy("customer_id", "shelf").agg(
-        F.count("*").alias("n_owned"), F.lit(1.0).alias("liking")
-    )
-    return _best_new_products(visits, _in_shelf_order(buyers), owned, n)
+    shelf = F.lit(_ALL_PRODUCTS)
+    buyers = owned.groupBy(shelf.alias("shelf"), "product_id").agg(F.count("*").alias("demand"))
+
+    def with_liking(visits: DataFrame) -> DataFrame:
+        return visits.withColumn("liking", F.lit(1.0))
+
+    return _best_new_products(owned, shelf, with_liking, _in_shelf_order(buyers), n)
 
 
 def _in_shelf_order(demand: DataFrame) -> DataFrame:
@@ -82,9 +90,50 @@ def _in_shelf_order(demand: DataFrame) -> DataFrame:
 
 
 def _best_new_products(
-    visits: DataFrame, shelves: DataFrame, owned: DataFrame, n: int
+    owned: DataFrame,
+    shelf: Column,
+    with_liking: Callable[[DataFrame], DataFrame],
+    shelves: DataFrame,
+    n: int,
 ) -> DataFrame:
     """Read each shelf as deep as the customer owns products on it, plus ``n``; keep the best."""
+
+    def visits(rows: DataFrame, *more: Column) -> DataFrame:
+        per_shelf = rows.withColumn("shelf", shelf).groupBy("customer_id", "shelf")
+        return with_liking(per_shelf.agg(F.count("*").alias("n_owned"), *more))
+
+    accounts = owned.groupBy("customer_id").count()
+    large = stage(accounts.where(F.col("count") + n > FRONT_PLACES).select("customer_id"))
+    many, few = (owned.join(large, "customer_id", how) for how in ("left_semi", "left_anti"))
+    few = cluster_unless_hot(few, "customer_id", rows_per_task=_PURCHASES_PER_TASK)
+    near = _read_fronts(visits(few, F.collect_list("product_id").alias("own")), shelves, n)
+    far = _read_deep(visits(many), shelves, many, n)
+    return _best(near, n).unionByName(_best(far, n))
+
+
+def _best(scored: DataFrame, n: int) -> DataFrame:
+    return top_rows(scored, n, ["customer_id"], [F.desc("score"), "product_id"])
+
+
+def _read_fronts(visits: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """Score new products for visits that list the customer's ``own`` products on the shelf.
+
+    The fronts of the shelves don't grow with the catalogue. Where Spark finds them small enough
+    to broadcast, a customer's candidates are made and ranked in one task and never shuffled.
+    """
+    fronts = stage(shelves.where(F.col("place") <= FRONT_PLACES))
+    offers = (
+        visits.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_owned") + n)))
+        .join(fronts, ["shelf", "place"])
+        .where(~F.array_contains("own", F.col("product_id")))
+        .select(*_PURCHASE, (F.col("demand") * F.col("liking")).alias("score"))
+    )
+    # A product is on two shelves at most, so twice as many offers hold the best ``n`` products.
+    return _best(offers, 2 * n).groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
+
+
+def _read_deep(visits: DataFrame, shelves: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    """Score new products for the visits of customers who own any number of products."""
     depth, first = F.col("n_owned") + n, F.col("first_place")
     stretches = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
     last = F.least(depth, first + _PLACES_PER_ROW - 1)
@@ -94,13 +143,12 @@ def _best_new_products(
         .transform(scatter, "customer_id", "first_place")
         .withColumn("place", F.explode(F.sequence(first, last)))
     )
-    candidates = (
+    return (
         places.join(shelves, ["shelf", "place"])
         .groupBy(*_PURCHASE)
         .agg(F.max(F.col("demand") * F.col("liking")).alias("score"))
         .join(owned, _PURCHASE, "left_anti")
     )
-    return top_rows(candidates, n, ["customer_id"], [F.desc("score"), "product_id"])
 
 
 def with_outcome(recommendations: DataFrame, bought: DataFrame) -> DataFrame:
