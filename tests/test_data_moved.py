@@ -21,7 +21,8 @@ from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.report.calendar import Calendar
-from tillbook.report.model import star_model
+from tillbook.report.feed import feed_rows
+from tillbook.report.model import read_model, star_model
 from tillbook.schemas import ITEMS, ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
 from tillbook.sources.tables import read_shop
@@ -175,3 +176,11 @@ def test_recommendations_are_the_same_beyond_the_fronts_of_the_shelves(owned, mo
     from_the_fronts = choose(owned).toArrow()
     monkeypatch.setattr("tillbook.learning.recommendations.FRONT_PLACES", 25)
     assert_same_rows(choose(owned), from_the_fronts)
+
+
+def test_the_feed_repeats_sums_for_each_choice_only_after_their_shuffle(spark, tmp_path):
+    sales = [{"customer_id": n, "product_id": f"P{n}", "region": "Coast"} for n in range(LINES)]
+    model = read_model(spark, write_tables(tmp_path, tables_of(sales)))
+    with rows_shuffled(spark) as stages:
+        feed_rows(model, stage(model.sales())).collect()
+    assert max(stages) < 2 * LINES
