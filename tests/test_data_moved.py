@@ -22,6 +22,7 @@ from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.report.calendar import Calendar
 from tillbook.report.feed import feed_rows
+from tillbook.report.kpis import top_measures_by_name
 from tillbook.report.model import read_model, star_model
 from tillbook.schemas import ITEMS, ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
@@ -184,3 +185,7 @@ def test_the_feed_repeats_sums_for_each_choice_only_after_their_shuffle(spark, t
     with rows_shuffled(spark) as stages:
         feed_rows(model, stage(model.sales())).collect()
     assert max(stages) < 2 * LINES
+
+
+def test_top_measures_take_one_shuffle_for_each_kind_of_name(spark, source, as_on_a_cluster):
+    assert times_all_lines_move(spark, lambda: top_measures_by_name(spark, source).collect()) == 4
