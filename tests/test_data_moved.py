@@ -21,7 +21,7 @@ from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.report.calendar import Calendar
-from tillbook.report.feed import feed_rows
+from tillbook.report.feed import feed_rows, web_dashboard_tables
 from tillbook.report.kpis import top_measures_by_name
 from tillbook.report.model import read_model, star_model
 from tillbook.schemas import ITEMS, ORDER_UPDATES
@@ -189,3 +189,11 @@ def test_the_feed_repeats_sums_for_each_choice_only_after_their_shuffle(spark, t
 
 def test_top_measures_take_one_shuffle_for_each_kind_of_name(spark, source, as_on_a_cluster):
     assert times_all_lines_move(spark, lambda: top_measures_by_name(spark, source).collect()) == 4
+
+
+def test_the_product_table_is_not_shuffled_once_per_choice(spark, tmp_path):
+    sales = [{"product_id": f"P{n}", "region": "Coast"} for n in range(LINES)]
+    with rows_shuffled(spark) as stages:
+        tables = web_dashboard_tables(spark, write_tables(tmp_path, tables_of(sales)))
+    assert max(stages) < 2 * LINES
+    assert tables.where("visual = 'product_table'").count() == 4 * LINES
