@@ -197,3 +197,14 @@ def test_the_product_table_is_not_shuffled_once_per_choice(spark, tmp_path):
         tables = web_dashboard_tables(spark, write_tables(tmp_path, tables_of(sales)))
     assert max(stages) < 2 * LINES
     assert tables.where("visual = 'product_table'").count() == 4 * LINES
+
+
+def test_cleaning_shuffles_the_lines_twice(spark, shop):
+    assert times_all_lines_move(spark, lambda: clean_fact(shop)) == 2
+
+
+def test_the_clean_fact_is_staged_without_its_derived_columns(spark, shop):
+    fact = clean_fact(shop)
+    staged = spark.read.parquet(*fact.inputFiles())
+    assert {"revenue", "profit", "month_name"} <= set(fact.columns) - set(staged.columns)
+    assert values(fact.distinct(), "revenue", "month_name") == [(10, "June")] * LINES
