@@ -16,6 +16,7 @@ from tillbook.jobs.fact_upkeep import merge_returns, monthly_raw_fact, open_fact
 from tillbook.jobs.nightly import nightly_refresh
 from tillbook.jobs.refresh import snapshot_import
 from tillbook.learning.recommendations import recommend, recommend_most_bought
+from tillbook.learning.return_risk import return_risk_scores
 from tillbook.operators.frames import cluster_unless_hot
 from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
@@ -208,3 +209,7 @@ def test_the_clean_fact_is_staged_without_its_derived_columns(spark, shop):
     staged = spark.read.parquet(*fact.inputFiles())
     assert {"revenue", "profit", "month_name"} <= set(fact.columns) - set(staged.columns)
     assert values(fact.distinct(), "revenue", "month_name") == [(10, "June")] * LINES
+
+
+def test_scoring_return_risk_shuffles_the_lines_twice(spark, source, as_on_a_cluster):
+    assert times_all_lines_move(spark, lambda: return_risk_scores(spark, source)) == 2

@@ -9,7 +9,7 @@ from tillbook.learning.quality import probability_quality, report_quality
 from tillbook.learning.regression import predict, train
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_aggregate
-from tillbook.plans.cleaning import report_fact
+from tillbook.plans.cleaning import report_fact, with_lines_by_product
 from tillbook.report.calendar import REPORT_CALENDAR
 from tillbook.sources.tables import read_shop
 from tillbook.workspace import output_folder, stage, store
@@ -97,7 +97,8 @@ def return_risk_scores(
 ) -> DataFrame:
     """Predict which of a year's orders will be returned, beside what happened."""
     shop, folder = read_shop(spark, source), f"{output_folder(spark, output)}/return_risk"
-    scores = score_return_risk(report_fact(shop), shop.returns, f"{folder}/model", year)
+    fact = report_fact(with_lines_by_product(shop))
+    scores = score_return_risk(fact, shop.returns, f"{folder}/model", year)
     scores = store(scores, f"{folder}/scores")
     report_quality(probability_quality(scores, "is_returned", "return_probability"), folder)
     return scores
