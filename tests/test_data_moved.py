@@ -23,7 +23,7 @@ from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.report.calendar import Calendar
 from tillbook.report.feed import feed_rows, web_dashboard_tables
-from tillbook.report.kpis import top_measures_by_name
+from tillbook.report.kpis import measure_cards, top_measures_by_name
 from tillbook.report.model import read_model, star_model
 from tillbook.schemas import ITEMS, ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
@@ -213,3 +213,7 @@ def test_the_clean_fact_is_staged_without_its_derived_columns(spark, shop):
 
 def test_scoring_return_risk_shuffles_the_lines_twice(spark, source, as_on_a_cluster):
     assert times_all_lines_move(spark, lambda: return_risk_scores(spark, source)) == 2
+
+
+def test_the_cards_shuffle_the_lines_twice(spark, source, as_on_a_cluster):
+    assert times_all_lines_move(spark, lambda: measure_cards(spark, source).collect()) == 2
