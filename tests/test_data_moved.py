@@ -17,6 +17,7 @@ from tillbook.jobs.nightly import nightly_refresh
 from tillbook.jobs.refresh import snapshot_import
 from tillbook.learning.recommendations import recommend, recommend_most_bought
 from tillbook.learning.return_risk import return_risk_scores
+from tillbook.operators.constraints import check_rows
 from tillbook.operators.frames import cluster_unless_hot
 from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
@@ -217,3 +218,11 @@ def test_scoring_return_risk_shuffles_the_lines_twice(spark, source, as_on_a_clu
 
 def test_the_cards_shuffle_the_lines_twice(spark, source, as_on_a_cluster):
     assert times_all_lines_move(spark, lambda: measure_cards(spark, source).collect()) == 2
+
+
+def test_rows_are_checked_against_keys_and_parents_without_being_shuffled(spark, shop):
+    faults = [{"item_id": 1}, {"item_id": None}, {"item_id": -1, "order_id": "unknown"}]
+    checked = check_rows(shop.items.union(frame(spark, ITEMS, faults)), ITEMS, shop.rows_of)
+    assert "unit_price" not in columns_shuffled(checked)
+    assert values(checked.where("invalid IS NOT NULL"), "item_id") == [None, 1, 1]
+    assert values(checked.where("orphaned IS NOT NULL"), "item_id") == [-1]

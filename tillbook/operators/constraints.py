@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import join_aggregate, with_match_flag
+from tillbook.operators.joins import keys_of, with_match_flag
 from tillbook.operators.ranges import ordinal_rank
 from tillbook.schemas import Table
+from tillbook.workspace import stage
 
 PRIMARY_KEY, FOREIGN_KEY = "primary_key", "foreign_key"
 
@@ -46,16 +47,24 @@ def check_rows(rows: DataFrame, table: Table, parents: Callable[[Table], DataFra
     """Add ``invalid``, the value and key rules a row breaks, and ``orphaned``, the foreign keys.
 
     ``parents`` gives the accepted rows of a parent table. All rows that share a key are invalid.
+
+    The offending values are found first, each from its own column. While they are few, the rows
+    themselves are not shuffled.
     """
+
+    def marked(rows: DataFrame, offenders: DataFrame, column: str, flag: str) -> DataFrame:
+        return with_match_flag(rows, keys_of(stage(offenders.select(column)), column), column, flag)
+
     shared = _rows_per_value(rows, table.key).where(F.col("_rows") > 1)
-    checked = join_aggregate(rows, shared, table.key, "left")
-    key_rule = Rule(table.key, PRIMARY_KEY, F.col(table.key).isNull() | (F.col("_rows") > 1))
+    checked = marked(rows, shared, table.key, "_shared")
+    key_rule = Rule(table.key, PRIMARY_KEY, F.col(table.key).isNull() | F.col("_shared"))
 
     links = []
     for field in table.foreign_keys:
-        found = f"_found_{field.name}"
-        checked = with_match_flag(checked, parents(field.parent), field.name, found)
-        links.append(Rule(field.name, FOREIGN_KEY, F.col(field.name).isNotNull() & ~F.col(found)))
+        values, flag = rows.select(field.name).dropna().distinct(), f"_dangling_{field.name}"
+        dangling = values.join(parents(field.parent), field.name, "left_anti")
+        checked = marked(checked, dangling, field.name, flag)
+        links.append(Rule(field.name, FOREIGN_KEY, F.col(flag)))
     return checked.select(
         *table.columns,
         broken_rules([key_rule, *value_rules(table)]).alias("invalid"),
