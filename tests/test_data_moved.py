@@ -22,6 +22,7 @@ from tillbook.operators.frames import cluster_unless_hot
 from tillbook.operators.joins import matching_rows, split_by_keys
 from tillbook.plans.cleaning import clean_fact
 from tillbook.plans.marts import build_audited_marts, build_marts
+from tillbook.plans.performance import sales_by_category
 from tillbook.report.calendar import Calendar
 from tillbook.report.feed import feed_rows, web_dashboard_tables
 from tillbook.report.kpis import measure_cards, top_measures_by_name
@@ -226,3 +227,7 @@ def test_rows_are_checked_against_keys_and_parents_without_being_shuffled(spark,
     assert "unit_price" not in columns_shuffled(checked)
     assert values(checked.where("invalid IS NOT NULL"), "item_id") == [None, 1, 1]
     assert values(checked.where("orphaned IS NOT NULL"), "item_id") == [-1]
+
+
+def test_category_sums_per_order_are_built_only_where_the_order_is_whole(spark, shop):
+    assert times_all_lines_move(spark, lambda: sales_by_category(shop).collect()) == 2
