@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from datetime import date
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.plans.performance import sales_by_category
 from tillbook.report.calendar import Calendar
 from tillbook.report.feed import feed_rows, web_dashboard_tables
-from tillbook.report.kpis import measure_cards, top_measures_by_name
+from tillbook.report.kpis import kpi_measures, measure_cards, top_measures_by_name
 from tillbook.report.model import read_model, star_model
 from tillbook.schemas import ITEMS, ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
@@ -231,3 +232,10 @@ def test_rows_are_checked_against_keys_and_parents_without_being_shuffled(spark,
 
 def test_category_sums_per_order_are_built_only_where_the_order_is_whole(spark, shop):
     assert times_all_lines_move(spark, lambda: sales_by_category(shop).collect()) == 2
+
+
+def test_the_kpi_cube_takes_more_tasks_for_more_lines(spark, source, monkeypatch, capsys):
+    monkeypatch.setattr("tillbook.report.kpis._CUBED_LINES_PER_TASK", 50)
+    kpi_measures(spark, source).explain()
+    shuffles = re.findall(r"hashpartitioning\(customer_id#\w+, (\w+)", capsys.readouterr().out)
+    assert shuffles == [str(LINES // 50)]
