@@ -26,7 +26,7 @@ from tillbook.plans.marts import build_audited_marts, build_marts
 from tillbook.plans.performance import sales_by_category
 from tillbook.report.calendar import Calendar
 from tillbook.report.feed import feed_rows, web_dashboard_tables
-from tillbook.report.kpis import kpi_measures, measure_cards, top_measures_by_name
+from tillbook.report.kpis import kpi_cube, kpi_measures, measure_cards, top_measures_by_name
 from tillbook.report.model import read_model, star_model
 from tillbook.schemas import ITEMS, ORDER_UPDATES
 from tillbook.sources.snapshots import SnapshotFolder
@@ -239,3 +239,14 @@ def test_the_kpi_cube_takes_more_tasks_for_more_lines(spark, source, monkeypatch
     kpi_measures(spark, source).explain()
     shuffles = re.findall(r"hashpartitioning\(customer_id#\w+, (\w+)", capsys.readouterr().out)
     assert shuffles == [str(LINES // 50)]
+
+
+def test_the_kpi_cube_deals_out_a_large_account_by_order(spark, source, monkeypatch, capsys):
+    by_customer = kpi_measures(spark, source)
+    monkeypatch.setattr("tillbook.report.kpis._CUBED_LINES_PER_TASK", 60)
+    one_account = read_model(spark, source).sales().replace(list(range(30)), 0, "customer_id")
+    cube = kpi_cube(one_account)
+    cube.explain()
+    assert re.search(r"hashpartitioning\(order_id#\w+, 10\)", capsys.readouterr().out)
+    assert_same_rows(cube.drop("total_customers"), by_customer.drop("total_customers"))
+    assert set(values(cube, "total_customers")) == {1}
