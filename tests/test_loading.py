@@ -1,11 +1,16 @@
 """Loads set refused rows aside with their reason, and can be run again."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.shops import frame, shop_of, values, write_tables
+from tests.shuffles import rows_shuffled
 from tillbook.jobs.intake import Intake, customer_intake_load, item_intake_load
 from tillbook.jobs.loading import audit_constraints, load_shop
+from tillbook.operators.constraints import check_rows
 from tillbook.schemas import CUSTOMER_INTAKE, CUSTOMERS, ITEM_INTAKE, ITEMS, PRODUCTS
 from tillbook.sources.catalog import ShopCatalog
 from tillbook.sources.tables import read_table
@@ -42,6 +47,37 @@ def test_shared_and_null_keys_and_missing_names_are_caught(spark, folder):
     assert catalog.read(ITEMS).isEmpty()
 
 
+def test_a_load_writes_the_rows_once_and_compactly(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr("tillbook.workspace.shared_folder", lambda _: str(tmp_path))
+    load_shop(shop_of(spark, [{}] * 20), ShopCatalog(spark, "once"), folder)
+    parts = [pq.read_metadata(path) for path in tmp_path.rglob("part-*")]
+    assert sum(part.num_rows for part in parts if "unit_price" in part.schema.names) == 20
+    parts = [pq.read_metadata(path) for path in Path(folder).glob("once-*/*/part-*")]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
+
+
+def test_sound_rows_stay_put_when_offenders_are_too_many_to_broadcast(
+    spark, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr("tillbook.operators.joins.BROADCAST_KEY_BYTES", 0)
+    shop = shop_of(spark, [{}] * 300)
+    faults = [
+        {"item_id": 1},
+        {"item_id": None},
+        {"item_id": -1, "order_id": "unknown"},
+        {"item_id": -2, "order_id": "unknown", "product_id": "unknown"},
+    ]
+    checked = check_rows(shop.items.union(frame(spark, ITEMS, faults)), ITEMS, shop.rows_of)
+    with rows_shuffled(spark) as stages:
+        assert len(checked.collect()) == 304
+    assert max(stages) < 30
+    assert values(checked.where("invalid IS NOT NULL"), "item_id") == [None, 1, 1]
+    assert values(checked.where("orphaned IS NOT NULL"), "item_id", "orphaned") == [
+        (-2, "order_id: foreign_key; product_id: foreign_key"),
+        (-1, "order_id: foreign_key"),
+    ]
+
+
 def test_a_later_customer_intake_adds_only_new_forms(spark, tmp_path, folder):
     existing = [{"customer_id": 40, "customer_name": "Old"}]
     forms = [

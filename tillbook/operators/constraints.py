@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import union_all
-from tillbook.operators.joins import keys_of, with_match_flag
+from tillbook.operators.frames import cluster_unless_hot, union_all
+from tillbook.operators.joins import flag_rare_matches
 from tillbook.operators.ranges import ordinal_rank
 from tillbook.schemas import Table
 from tillbook.workspace import stage
@@ -48,21 +48,23 @@ def check_rows(rows: DataFrame, table: Table, parents: Callable[[Table], DataFra
 
     ``parents`` gives the accepted rows of a parent table. All rows that share a key are invalid.
 
-    The offending values are found first, each from its own column. While they are few, the rows
-    themselves are not shuffled.
+    The offending values are found first, each from its own column. Bare keys compress so well that
+    Spark would put more of them in a task than its memory holds, so those tasks are sized by rows.
+    Of the rows themselves, at most those that may hold an offending value are shuffled.
     """
 
     def marked(rows: DataFrame, offenders: DataFrame, column: str, flag: str) -> DataFrame:
-        return with_match_flag(rows, keys_of(stage(offenders.select(column)), column), column, flag)
+        return flag_rare_matches(rows, stage(offenders.select(column)), column, flag)
 
-    shared = _rows_per_value(rows, table.key).where(F.col("_rows") > 1)
+    keys = cluster_unless_hot(rows.select(table.key).dropna(), table.key)
+    shared = _rows_per_value(keys, table.key).where(F.col("_rows") > 1)
     checked = marked(rows, shared, table.key, "_shared")
     key_rule = Rule(table.key, PRIMARY_KEY, F.col(table.key).isNull() | F.col("_shared"))
 
     links = []
     for field in table.foreign_keys:
-        values, flag = rows.select(field.name).dropna().distinct(), f"_dangling_{field.name}"
-        dangling = values.join(parents(field.parent), field.name, "left_anti")
+        flag = f"_dangling_{field.name}"
+        dangling = _dangling_values(rows, parents(field.parent), field.name)
         checked = marked(checked, dangling, field.name, flag)
         links.append(Rule(field.name, FOREIGN_KEY, F.col(flag)))
     return checked.select(
@@ -111,5 +113,13 @@ def with_generated_ids(
     return ordinal_rank(rows, order_by, key).withColumn(key, F.col(key) + largest)
 
 
+def _dangling_values(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values that ``parent`` lacks. Both sides count in sizing the tasks."""
+    used = rows.select(column).dropna().withColumn("_known", F.lit(False))
+    known = parent.select(column).withColumn("_known", F.lit(True))
+    values = cluster_unless_hot(used.union(known), column).groupBy(column)
+    return values.agg(F.bool_or("_known").alias("_known")).where(~F.col("_known"))
+
+
 def _rows_per_value(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("_rows"))

@@ -36,7 +36,7 @@ class ShopCatalog:
             location = Files(self._spark).make_folder(f"{generation}/{table.name}")
             self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self._name(table)])
             schema = StructType.fromDDL(table.schema)
-            catalog.createTable(self._name(table), location, "parquet", schema)
+            catalog.createTable(self._name(table), location, "parquet", schema, compression="zstd")
 
     def load_rows(self, rows: DataFrame, table: Table) -> None:
         """Append rows. Omitted columns take their default, and an omitted numeric key counts on."""
