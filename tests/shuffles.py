@@ -3,16 +3,25 @@
 import io
 import re
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-@contextmanager
-def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Give a list that, after the block, holds the rows that each of its stages shuffled."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`rows_shuffled`, in bytes."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, measure: Callable) -> Iterator[list[int]]:
     context = spark.sparkContext
 
     def stages() -> dict[int, int]:
@@ -20,7 +29,7 @@ def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
         no_quantiles = context._gateway.new_array(context._jvm.double, 0)
         listed = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
         found = context._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
-        return {stage.stageId(): stage.shuffleWriteRecords() for stage in found}
+        return {stage.stageId(): measure(stage) for stage in found}
 
     before, counts = max(stages(), default=-1), []
     yield counts
